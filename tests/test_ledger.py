@@ -1,0 +1,27 @@
+import os
+
+import pytest
+
+from ledgerloom import jobs
+from ledgerloom.operators import ledger_sql
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+CASES = [
+    ("trade_ledger", ledger_sql.TRADE_LEDGER_SQL),
+    ("convert_trades", ledger_sql.CONVERT_TRADES_SQL),
+    ("reconcile_journals", ledger_sql.RECONCILE_JOURNALS_SQL),
+    ("merge_cross_listed", ledger_sql.MERGE_CROSS_LISTED_SQL),
+    ("mark_prices", ledger_sql.MARK_PRICES_SQL),
+    ("symbol_returns", ledger_sql.SYMBOL_RETURNS_SQL),
+    ("rank_profits", ledger_sql.RANK_PROFITS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, sf, name, sql):
+    folder = data_dir(sf)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} not present")
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
