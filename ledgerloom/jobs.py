@@ -75,3 +75,154 @@ def symbol_returns(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 def rank_profits(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Symbols per account ranked by profit."""
     return returns.rank_profits(symbol_returns(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- holdings and balances
+
+from ledgerloom.defaults import BENCH_MEMBERS, BENCH_START, EXPECTED_RATE, WEEK_AFTER  # noqa: E402
+from ledgerloom.operators import holdings, performance, transfers  # noqa: E402
+from ledgerloom.sources import snapshots  # noqa: E402
+
+
+def _holdings(t: Landed) -> DataFrame:
+    return holdings.position_snapshot(t.position_snapshots, t.balance_snapshots, t.fx_rates)
+
+
+def read_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings per account and snapshot day in listing currency."""
+    return snapshots.read_positions(Landed(spark, folder).position_snapshots)
+
+
+def read_balances(spark: SparkSession, folder: str, kind: str = "all", currency: str = "all") -> DataFrame:
+    """Balances of all kinds as one long table."""
+    return snapshots.read_balances(Landed(spark, folder).balance_snapshots, kind, currency)
+
+
+def implied_fx_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate implied by start-of-day balances per account and day."""
+    return holdings.implied_fx_rate(Landed(spark, folder).balance_snapshots)
+
+
+def daily_exchange_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """One rate per date: the median implied rate across accounts."""
+    return holdings.daily_exchange_rate(Landed(spark, folder).balance_snapshots)
+
+
+def value_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Open holdings valued in CAD."""
+    t = Landed(spark, folder)
+    return holdings.value_positions(t.position_snapshots, t.fx_rates)
+
+
+def position_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily holdings with one cash row per account and day."""
+    return _holdings(Landed(spark, folder))
+
+
+def daily_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Total value per account and day."""
+    return holdings.daily_value(_holdings(Landed(spark, folder)))
+
+
+def portfolio_allocation(spark: SparkSession, folder: str, date=AS_OF, exact: bool = False) -> DataFrame:
+    """Holdings and weights on a date or the latest snapshot before it."""
+    return holdings.portfolio_allocation(_holdings(Landed(spark, folder)), date, exact)
+
+
+# ---------------------------------------------------------------- transfers and performance
+
+
+def _transfers(t: Landed) -> DataFrame:
+    return transfers.cumulative_transfers(t.activities)
+
+
+def cumulative_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Deposits and withdrawals with running net deposits."""
+    return _transfers(Landed(spark, folder))
+
+
+def balance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and day: cash, market value, equity, implied rate, net deposits."""
+    t = Landed(spark, folder)
+    return transfers.balance_snapshot(t.balance_snapshots, _transfers(t))
+
+
+def actual_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Total equity minus net deposits per balance day."""
+    return transfers.actual_returns(balance_snapshot(spark, folder))
+
+
+def recent_balances(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
+    """The latest balance rows per account."""
+    return transfers.recent_balances(balance_snapshot(spark, folder), n)
+
+
+def expected_return(spark: SparkSession, folder: str, as_of=AS_OF, rate: float = EXPECTED_RATE) -> DataFrame:
+    """Deposits grown at a simple annual rate."""
+    return transfers.expected_return(_transfers(Landed(spark, folder)), as_of, rate)
+
+
+def account_metrics(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Value, net deposits and net profit per account."""
+    t = Landed(spark, folder)
+    return performance.account_metrics(holdings.daily_value(_holdings(t)), _transfers(t), as_of)
+
+
+def trailing_profit(spark: SparkSession, folder: str, as_of=AS_OF, horizons=(365, 30)) -> DataFrame:
+    """Change in net profit over the trailing year and month."""
+    t = Landed(spark, folder)
+    return performance.trailing_profit(holdings.daily_value(_holdings(t)), _transfers(t), as_of, horizons)
+
+
+def profit_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily value minus net deposits."""
+    t = Landed(spark, folder)
+    return performance.profit_by_date(holdings.daily_value(_holdings(t)), _transfers(t))
+
+
+def profit_by_position(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Trade cash flows plus held value per symbol, ranked."""
+    t = Landed(spark, folder)
+    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
+    return performance.profit_by_position(led, _holdings(t), as_of)
+
+
+def weekly_summary(spark: SparkSession, folder: str, as_of=AS_OF, after=WEEK_AFTER) -> DataFrame:
+    """Last seven daily totals with counts of new trades and transfers."""
+    t = Landed(spark, folder)
+    return performance.weekly_summary(holdings.daily_value(_holdings(t)), t.activities, as_of, after)
+
+
+def dashboard_metrics(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Dashboard figures per account."""
+    t = Landed(spark, folder)
+    return performance.dashboard_metrics(_holdings(t), _transfers(t), as_of)
+
+
+def benchmark_index(spark: SparkSession, folder: str, members=BENCH_MEMBERS, start=BENCH_START, end=AS_OF) -> DataFrame:
+    """Equal-weight index of rebased member series."""
+    return performance.benchmark_index(Landed(spark, folder).candles, members, start, end)
+
+
+def benchmark_return(spark: SparkSession, folder: str, members=BENCH_MEMBERS, start=BENCH_START, end=AS_OF) -> DataFrame:
+    """Profit had every deposit bought the benchmark index."""
+    t = Landed(spark, folder)
+    index = performance.benchmark_index(t.candles, members, start, end)
+    return performance.benchmark_return(_transfers(t), index)
+
+
+def return_ratios(spark: SparkSession, folder: str, as_of=AS_OF, members=BENCH_MEMBERS, start=BENCH_START) -> DataFrame:
+    """Actual and benchmark profit ratios per account."""
+    t = Landed(spark, folder)
+    tr = _transfers(t)
+    actual = transfers.actual_returns(transfers.balance_snapshot(t.balance_snapshots, tr))
+    bench = performance.benchmark_return(tr, performance.benchmark_index(t.candles, members, start, as_of))
+    return performance.return_ratios(actual, tr, bench, as_of)
+
+
+def performance_report(spark: SparkSession, folder: str, as_of=AS_OF, members=BENCH_MEMBERS, start=BENCH_START) -> DataFrame:
+    """Deposits against expected return, benchmark and actual profit."""
+    t = Landed(spark, folder)
+    tr = _transfers(t)
+    bench = performance.benchmark_return(tr, performance.benchmark_index(t.candles, members, start, as_of))
+    return performance.performance_report(t.balance_snapshots, tr, bench, as_of, EXPECTED_RATE)
