@@ -18,3 +18,8 @@ EXPECTED_RATE = 0.02
 LOAD_CUTOFF = "2024-07-01 00:00:00"
 # Symbols first seen on or before this date form the first dimension batch.
 DIMENSION_CUTOFF = dt.date(2024, 1, 1)
+# Intrabar move (percent) that counts as a signal for daily bars.
+SIGNAL_CHANGE = -3
+# Time range (local, end excluded) for reading executions and orders.
+PAYLOAD_START = "2024-07-01 00:00:00"
+PAYLOAD_END = "2025-07-01 00:00:00"

@@ -83,5 +83,5 @@ def yyyymmdd(d: Column | str) -> Column:
 
 
 def month_of(d: Column | str) -> Column:
-    """Partition label of a date: its month as yyyy-MM."""
-    return F.date_format(col_of(d), "yyyy-MM")
+    """Partition label of a date: its month as the number yyyyMM."""
+    return F.date_format(col_of(d), "yyyyMM").cast("int")

@@ -9,14 +9,32 @@ below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerloom.operators import ledger, returns
+from pyspark.sql import functions as F
+
+from ledgerloom.defaults import (
+    AS_OF,
+    BENCH_MEMBERS,
+    DIMENSION_CUTOFF,
+    LOAD_CUTOFF,
+    PAYLOAD_END,
+    PAYLOAD_START,
+    BENCH_START,
+    EXPECTED_RATE,
+    SIGNAL_CHANGE,
+    TA_END,
+    TA_INTERVAL,
+    TA_START,
+    WEEK_AFTER,
+)
+from ledgerloom.functions.columns import clean_symbol, iso_day
+from ledgerloom.operators import holdings, ledger, masking, performance, returns, technical, transfers
+from ledgerloom.plans import warehouse
 from ledgerloom.session import run_folder
+from ledgerloom.sources import accounts, market, payloads, snapshots, storage
 from ledgerloom.sources import activities as act
+from ledgerloom.streaming import ingest
 from ledgerloom.sources.tables import Landed
 
-from ledgerloom.defaults import AS_OF
-
 
 def _where(spark: SparkSession, location: str | None, name: str) -> str:
     return location or run_folder(spark, name)
@@ -79,10 +97,6 @@ def rank_profits(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- holdings and balances
 
-from ledgerloom.defaults import BENCH_MEMBERS, BENCH_START, EXPECTED_RATE, WEEK_AFTER  # noqa: E402
-from ledgerloom.operators import holdings, performance, transfers  # noqa: E402
-from ledgerloom.sources import snapshots  # noqa: E402
-
 
 def _holdings(t: Landed) -> DataFrame:
     return holdings.position_snapshot(t.position_snapshots, t.balance_snapshots, t.fx_rates)
@@ -226,3 +240,295 @@ def performance_report(spark: SparkSession, folder: str, as_of=AS_OF, members=BE
     tr = _transfers(t)
     bench = performance.benchmark_return(tr, performance.benchmark_index(t.candles, members, start, as_of))
     return performance.performance_report(t.balance_snapshots, tr, bench, as_of, EXPECTED_RATE)
+
+
+# ---------------------------------------------------------------- price series
+
+
+def _prepared(spark: SparkSession, folder: str, interval: str, start, end) -> DataFrame:
+    return technical.prepare_candles(Landed(spark, folder).candles, interval, start, end)
+
+
+def read_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbol master from the latest snapshot."""
+    return market.read_symbols(Landed(spark, folder).symbols)
+
+
+def read_candles(spark: SparkSession, folder: str, interval: str = TA_INTERVAL) -> DataFrame:
+    """Clean bars of one interval."""
+    return market.read_candles(Landed(spark, folder).candles, interval)
+
+
+def prepare_candles(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END) -> DataFrame:
+    """Bars in range with the open-close midpoint."""
+    return _prepared(spark, folder, interval, start, end)
+
+
+def filter_lookback(spark: SparkSession, folder: str, interval: str = "OneWeek", as_of="2025-06-30 16:00:00",
+                    years=2, months=0, weeks=0, days=0, hours=0) -> DataFrame:
+    """Bars of a trailing look-back window."""
+    return technical.filter_lookback(Landed(spark, folder).candles, interval, as_of, years, months, weeks, days, hours)
+
+
+def big_moves(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END, change=SIGNAL_CHANGE) -> DataFrame:
+    """Bars with a large intrabar move."""
+    return technical.big_moves(_prepared(spark, folder, interval, start, end), change)
+
+
+def signal_outcomes(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END,
+                    change=SIGNAL_CHANGE, delta=8) -> DataFrame:
+    """Outcome of each big move some days later."""
+    return technical.signal_outcomes(_prepared(spark, folder, interval, start, end), change, delta)
+
+
+def signal_success_rate(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END,
+                        change=SIGNAL_CHANGE, delta=8) -> DataFrame:
+    """Share of successful signals per series."""
+    return technical.signal_success_rate(signal_outcomes(spark, folder, interval, start, end, change, delta))
+
+
+def segment_extrema(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END, periods=4) -> DataFrame:
+    """Extrema of equal runs of each series."""
+    return technical.segment_extrema(_prepared(spark, folder, interval, start, end), periods)
+
+
+def trendlines(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END, periods=4) -> DataFrame:
+    """Trend lines through segment maxima and minima."""
+    return technical.trendlines(segment_extrema(spark, folder, interval, start, end, periods))
+
+
+def moving_average(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END,
+                   column="mid_oc", n=3) -> DataFrame:
+    """Trailing mean of the last n bars."""
+    return technical.moving_average(_prepared(spark, folder, interval, start, end), column, n)
+
+
+def ema(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END, column="mid_oc", span=10) -> DataFrame:
+    """Exponentially weighted moving average."""
+    return technical.ema(_prepared(spark, folder, interval, start, end), column, span)
+
+
+def volume_momentum(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END, span=10) -> DataFrame:
+    """Scaled volume-weighted momentum."""
+    return technical.volume_momentum(_prepared(spark, folder, interval, start, end), span)
+
+
+def rebase_prices(spark: SparkSession, folder: str, interval=TA_INTERVAL, start=TA_START, end=TA_END) -> DataFrame:
+    """Closes as a ratio to the first close in range."""
+    return technical.rebase_prices(_prepared(spark, folder, interval, start, end))
+
+
+def resample_candles(spark: SparkSession, folder: str, source="OneDay", target="OneWeek") -> DataFrame:
+    """Coarser bars from finer bars."""
+    return technical.resample_candles(Landed(spark, folder).candles, source, target)
+
+
+def analyze_symbols(spark: SparkSession, folder: str, start=TA_START, end=TA_END, periods=4, change=-5, delta=8,
+                    span=10, span_volume=10) -> DataFrame:
+    """Per-bar technical analysis of every series."""
+    return technical.analyze_symbols(Landed(spark, folder).candles, start, end, periods, change, delta, span, span_volume)
+
+
+# ---------------------------------------------------------------- accounts, symbols and payloads
+
+
+def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with their listing position."""
+    return accounts.read_accounts(Landed(spark, folder).accounts)
+
+
+def lookup_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Watchlist names resolved to the symbol master."""
+    t = Landed(spark, folder)
+    return accounts.lookup_symbols(t.watchlist_entries, t.symbols)
+
+
+def read_executions(spark: SparkSession, folder: str, start=PAYLOAD_START, end=PAYLOAD_END) -> DataFrame:
+    """Typed fills within a time range."""
+    return payloads.read_executions(Landed(spark, folder).executions, start, end)
+
+
+def read_orders(spark: SparkSession, folder: str, start=PAYLOAD_START, end=PAYLOAD_END, state_filter="All",
+                open_states=payloads.OPEN_STATES, order_id=None) -> DataFrame:
+    """Current state of each order in a creation range."""
+    return payloads.read_orders(Landed(spark, folder).order_payloads, start, end, state_filter, open_states, order_id)
+
+
+# ---------------------------------------------------------------- storage of flat tables
+
+
+def _flat_tables(t: Landed, as_of) -> dict[str, DataFrame]:
+    tr = transfers.cumulative_transfers(t.activities)
+    return {
+        "positions": _holdings(t),
+        "balances": transfers.balance_snapshot(t.balance_snapshots, tr),
+        "trades": ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of),
+        "returns": returns.symbol_returns(t.activities, t.symbol_pairs, t.fx_rates, t.symbols, t.candles, as_of),
+        "transfers": tr,
+    }
+
+
+def export_tables(spark: SparkSession, folder: str, as_of=AS_OF, after="2000-01-01", location: str | None = None) -> DataFrame:
+    """Append the five flat tables dated after a cut-off; rows appended per table."""
+    t = Landed(spark, folder)
+    return storage.export_tables(spark, _flat_tables(t, as_of), _where(spark, location, "export_tables"), after)
+
+
+def load_tables(spark: SparkSession, folder: str, as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Export the flat tables, read them back with their fixed schemas, and summarise each:
+    rows and date span as stored."""
+    where = _where(spark, location, "load_tables")
+    storage.export_tables(spark, _flat_tables(Landed(spark, folder), as_of), where)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .select(F.lit(name).alias("table_name"), "rows", "first_date", "last_date")
+        for name, df in storage.load_tables(spark, where).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def snapshot_tables(spark: SparkSession, folder: str, as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Dated copy of the landed account tables; rows written per table."""
+    t = Landed(spark, folder)
+    tables = {
+        "position_snapshots": t.position_snapshots,
+        "balance_snapshots": t.balance_snapshots,
+        "activities": t.activities,
+    }
+    return storage.snapshot_tables(spark, tables, _where(spark, location, "snapshot_tables"), as_of)
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def position_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
+    """Daily holdings of chosen accounts (all when empty) up to a date."""
+    return warehouse.history_filter(_holdings(Landed(spark, folder)), accounts_, as_of).select(
+        "account_id", "date", "symbol", "value"
+    )
+
+
+def trade_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
+    """Ledger trades of chosen accounts up to a date."""
+    t = Landed(spark, folder)
+    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
+    return warehouse.history_filter(led, accounts_, as_of).select(
+        "account_id", "response_seq", "item_no", "date", "symbol", "quantity", F.col("total_cost").alias("value")
+    )
+
+
+def transfer_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
+    """Deposits of chosen accounts up to a date with running totals."""
+    tr = transfers.cumulative_transfers(Landed(spark, folder).activities)
+    return warehouse.history_filter(tr, accounts_, as_of).select(
+        "account_id", "response_seq", "item_no", "date", F.col("added").alias("deposit"),
+        F.col("cumulative").alias("cum_deposit"),
+    )
+
+
+def upsert_dimensions(spark: SparkSession, folder: str, cutoff=DIMENSION_CUTOFF) -> DataFrame:
+    """Symbol and date dimensions with stable ids."""
+    t = Landed(spark, folder)
+    return warehouse.upsert_dimensions(t.activities, t.position_snapshots, cutoff)
+
+
+def resolve_fact_keys(spark: SparkSession, folder: str, as_of=AS_OF, cutoff=DIMENSION_CUTOFF) -> DataFrame:
+    """Trades fact with dimension ids."""
+    t = Landed(spark, folder)
+    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
+    dims = warehouse.symbol_dimension(t.activities, t.position_snapshots, cutoff)
+    facts, _ = warehouse.resolve_fact_keys(led, dims, t.accounts)
+    return facts
+
+
+def high_water_marks(spark: SparkSession, folder: str, cutoff=LOAD_CUTOFF) -> DataFrame:
+    """Latest stored date per account and fact."""
+    t = Landed(spark, folder)
+    return warehouse.high_water_marks(t.activities, t.position_snapshots, cutoff)
+
+
+def incremental_rows(spark: SparkSession, folder: str, cutoff=LOAD_CUTOFF, mode: str = "date") -> DataFrame:
+    """New activity records to load after a cut-off."""
+    return warehouse.incremental_rows(Landed(spark, folder).activities, cutoff, mode)
+
+
+def append_history(spark: SparkSession, folder: str, cutoff=LOAD_CUTOFF) -> DataFrame:
+    """Stored history (a few columns) with newly landed rows appended by name."""
+    a = Landed(spark, folder).activities
+    cut = F.lit(cutoff).cast("timestamp")
+    history = a.where(F.col("landed_at") <= cut).select(
+        "account_id", "response_seq", "item_no", "trade_date", "type", "net_amount"
+    )
+    new = a.where(~(F.col("landed_at") <= cut))
+    return warehouse.append_history(history, new).select(
+        "account_id", "response_seq", "item_no", "trade_date", "type", "net_amount", "symbol", "quantity"
+    )
+
+
+def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Constraint violations per rule in the landed tables."""
+    t = Landed(spark, folder)
+    return warehouse.check_integrity(
+        t.accounts, t.symbols, t.activities, t.position_snapshots, t.balance_snapshots, t.fx_rates
+    )
+
+
+def _star_input(t: Landed, as_of=None) -> warehouse.FlatTables:
+    pos, bal, acts = t.position_snapshots, t.balance_snapshots, t.activities
+    if as_of is not None:
+        day = F.lit(as_of).cast("date")
+        pos, bal, acts = (df.where(F.col("snapshot_date") <= day) for df in (pos, bal, acts))
+    run_as_of = as_of or AS_OF
+    names = market.latest_symbols(t.symbols).groupBy(clean_symbol("symbol").alias("symbol")).agg(
+        F.max_by("description", "symbol_id").alias("name")
+    )
+    return warehouse.FlatTables(
+        positions=holdings.position_snapshot(pos, bal, t.fx_rates),
+        trades=ledger.trade_ledger(acts, t.symbol_pairs, t.fx_rates, run_as_of),
+        transfers=transfers.cumulative_transfers(acts),
+        rates=holdings.daily_exchange_rate(bal).select("date", "rate"),
+        symbol_names=names,
+    )
+
+
+def load_warehouse(spark: SparkSession, folder: str, as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Daily warehouse load of snapshots up to as_of; returns the stored positions fact."""
+    where = _where(spark, location, "load_warehouse")
+    warehouse.load_star(spark, _star_input(Landed(spark, folder), as_of), where)
+    return warehouse.stored_positions(spark, where)
+
+
+def migrate_flat_to_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bulk migration of the whole flat history into the star schema; rows per star table."""
+    where = _where(spark, location, "migrate_flat_to_star")
+    warehouse.load_star(spark, _star_input(Landed(spark, folder)), where)
+    star = warehouse.read_star(spark, where)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in star.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- streaming and masking
+
+
+def ingest_activity_stream(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Stream the activity files of ``folder`` into the clean table; returns it once all are processed."""
+    where = _where(spark, location, "ingest_activity_stream")
+    return ingest.ingest_activity_stream(
+        spark, folder, f"{where}/table", f"{where}/checkpoint", file_glob="activities*.parquet"
+    )
+
+
+def mask_numeric(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """Activity records with money columns disguised for demos."""
+    recs = act.distinct_records(Landed(spark, folder).activities)
+    recs = recs.withColumn("trade_day", iso_day("trade_date"))
+    recs = recs.withColumn("_day", F.coalesce("trade_day", F.lit("0001-01-01").cast("date")))
+    masked = masking.mask_numeric(recs, "account_id", ["response_seq", "item_no"], "_day",
+                                  ["response_seq", "item_no"], seed)
+    return masked.drop("_day")
