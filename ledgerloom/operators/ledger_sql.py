@@ -70,7 +70,8 @@ ledger_all AS (
   FROM merged),
 """
 
-_LEDGER_CTES = "WITH " + _RECORDS + _RATE_AT + _LEDGER + _RECONCILE + _MERGED
+LEDGER_PARTS = _RECORDS + _RATE_AT + _LEDGER + _RECONCILE + _MERGED
+_LEDGER_CTES = "WITH " + LEDGER_PARTS
 
 TRADE_LEDGER_SQL = _LEDGER_CTES + "done AS (SELECT 1)\nSELECT * FROM ledger_all"
 
@@ -150,6 +151,6 @@ FROM per_symbol p LEFT JOIN marks_cad m ON p.symbol = m.symbol"""
 RANK_PROFITS_SQL = f"""
 WITH r AS ({SYMBOL_RETURNS_SQL})
 SELECT account_id, symbol,
-  CAST(row_number() OVER (PARTITION BY account_id ORDER BY net_profit DESC NULLS LAST, symbol ASC) AS INTEGER) AS rank,
+  CAST(row_number() OVER (PARTITION BY account_id ORDER BY net_profit DESC NULLS LAST, symbol ASC NULLS FIRST) AS INTEGER) AS rank,
   net_profit, CASE WHEN status = 'open' THEN net_profit END AS open_profit
 FROM r"""

@@ -7,7 +7,7 @@ jobs with it row by row.
 
 from __future__ import annotations
 
-from ledgerloom.operators import ledger_sql
+from ledgerloom.operators import holdings_sql, ledger_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -20,4 +20,30 @@ def reference_sql() -> dict[str, str]:
         "mark_prices": ledger_sql.MARK_PRICES_SQL,
         "symbol_returns": ledger_sql.SYMBOL_RETURNS_SQL,
         "rank_profits": ledger_sql.RANK_PROFITS_SQL,
+        "read_positions": holdings_sql.READ_POSITIONS_SQL,
+        "read_balances": holdings_sql.READ_BALANCES_SQL,
+        "implied_fx_rate": holdings_sql.IMPLIED_FX_RATE_SQL,
+        "daily_exchange_rate": holdings_sql.DAILY_EXCHANGE_RATE_SQL,
+        "value_positions": holdings_sql.VALUE_POSITIONS_SQL,
+        "position_snapshot": holdings_sql.POSITION_SNAPSHOT_SQL,
+        "daily_value": holdings_sql.DAILY_VALUE_SQL,
+        "position_history": holdings_sql.POSITION_HISTORY_SQL,
+        "cumulative_transfers": holdings_sql.CUMULATIVE_TRANSFERS_SQL,
+        "transfer_history": holdings_sql.TRANSFER_HISTORY_SQL,
+        "balance_snapshot": holdings_sql.BALANCE_SNAPSHOT_SQL,
+        "actual_returns": holdings_sql.ACTUAL_RETURNS_SQL,
+        "recent_balances": holdings_sql.RECENT_BALANCES_SQL,
+        "expected_return": holdings_sql.EXPECTED_RETURN_SQL,
+        "profit_by_date": holdings_sql.PROFIT_BY_DATE_SQL,
+        "account_metrics": holdings_sql.ACCOUNT_METRICS_SQL,
+        "trailing_profit": holdings_sql.TRAILING_PROFIT_SQL,
+        "portfolio_allocation": holdings_sql.PORTFOLIO_ALLOCATION_SQL,
+        "dashboard_metrics": holdings_sql.DASHBOARD_METRICS_SQL,
+        "weekly_summary": holdings_sql.WEEKLY_SUMMARY_SQL,
+        "benchmark_index": holdings_sql.BENCHMARK_INDEX_SQL,
+        "benchmark_return": holdings_sql.BENCHMARK_RETURN_SQL,
+        "return_ratios": holdings_sql.RETURN_RATIOS_SQL,
+        "performance_report": holdings_sql.PERFORMANCE_REPORT_SQL,
+        "profit_by_position": holdings_sql.PROFIT_BY_POSITION_SQL,
+        "trade_history": holdings_sql.TRADE_HISTORY_SQL,
     }
