@@ -7,7 +7,7 @@ jobs with it row by row.
 
 from __future__ import annotations
 
-from ledgerloom.operators import holdings_sql, ledger_sql
+from ledgerloom.operators import holdings_sql, ledger_sql, technical_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -46,4 +46,18 @@ def reference_sql() -> dict[str, str]:
         "performance_report": holdings_sql.PERFORMANCE_REPORT_SQL,
         "profit_by_position": holdings_sql.PROFIT_BY_POSITION_SQL,
         "trade_history": holdings_sql.TRADE_HISTORY_SQL,
+        "read_candles": technical_sql.READ_CANDLES_SQL,
+        "prepare_candles": technical_sql.PREPARE_CANDLES_SQL,
+        "filter_lookback": technical_sql.FILTER_LOOKBACK_SQL,
+        "big_moves": technical_sql.BIG_MOVES_SQL,
+        "signal_outcomes": technical_sql.SIGNAL_OUTCOMES_SQL,
+        "signal_success_rate": technical_sql.SIGNAL_SUCCESS_RATE_SQL,
+        "segment_extrema": technical_sql.SEGMENT_EXTREMA_SQL,
+        "trendlines": technical_sql.TRENDLINES_SQL,
+        "moving_average": technical_sql.MOVING_AVERAGE_SQL,
+        "ema": technical_sql.EMA_SQL,
+        "volume_momentum": technical_sql.VOLUME_MOMENTUM_SQL,
+        "rebase_prices": technical_sql.REBASE_PRICES_SQL,
+        "resample_candles": technical_sql.RESAMPLE_CANDLES_SQL,
+        "analyze_symbols": technical_sql.ANALYZE_SYMBOLS_SQL,
     }

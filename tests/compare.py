@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -26,6 +27,8 @@ def duck_rows(folder: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -35,11 +38,19 @@ def _norm(v):
     return v
 
 
+def _exact(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _key(row):
     return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
 
 
-def _close(a, b, rel=1e-7, abs_tol=1e-7):
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -64,6 +75,6 @@ def assert_same_rows(spark_df, folder: str, sql: str, float_cols=()):
     exp_sorted = sorted(expected, key=sort_key)
     bad = []
     for g, e in zip(got_sorted, exp_sorted):
-        if not all(_close(_norm(a), _norm(b)) for a, b in zip(g, e)):
+        if not all(_close(_exact(a), _exact(b)) for a, b in zip(g, e)):
             bad.append((g, e))
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
