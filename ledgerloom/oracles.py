@@ -8,6 +8,7 @@ jobs with it row by row.
 from __future__ import annotations
 
 from ledgerloom.operators import holdings_sql, ledger_sql, technical_sql
+from ledgerloom.sources import sources_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -60,4 +61,20 @@ def reference_sql() -> dict[str, str]:
         "rebase_prices": technical_sql.REBASE_PRICES_SQL,
         "resample_candles": technical_sql.RESAMPLE_CANDLES_SQL,
         "analyze_symbols": technical_sql.ANALYZE_SYMBOLS_SQL,
+        "read_accounts": sources_sql.READ_ACCOUNTS_SQL,
+        "read_symbols": sources_sql.READ_SYMBOLS_SQL,
+        "lookup_symbols": sources_sql.LOOKUP_SYMBOLS_SQL,
+        "read_executions": sources_sql.READ_EXECUTIONS_SQL,
+        "read_orders": sources_sql.READ_ORDERS_SQL,
+        "classify_activities": sources_sql.CLASSIFY_ACTIVITIES_SQL,
+        "land_activities": sources_sql.LAND_ACTIVITIES_SQL,
+        "ingest_activity_stream": sources_sql.INGEST_ACTIVITY_STREAM_SQL,
+        "check_integrity": sources_sql.CHECK_INTEGRITY_SQL,
+        "upsert_dimensions": sources_sql.UPSERT_DIMENSIONS_SQL,
+        "high_water_marks": sources_sql.HIGH_WATER_MARKS_SQL,
+        "incremental_rows": sources_sql.INCREMENTAL_ROWS_SQL,
+        "append_history": sources_sql.APPEND_HISTORY_SQL,
+        "load_warehouse": sources_sql.LOAD_WAREHOUSE_SQL,
+        "snapshot_tables": sources_sql.SNAPSHOT_TABLES_SQL,
+        "export_tables": sources_sql.EXPORT_TABLES_SQL,
     }
