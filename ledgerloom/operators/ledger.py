@@ -22,21 +22,18 @@ from ledgerloom.functions.columns import (
 )
 from ledgerloom.functions.fx import rate_at
 from ledgerloom.functions.plan import bounded_broadcast
-from ledgerloom.sources.activities import RECORD_KEY, distinct_records
+from ledgerloom.sources.activities import distinct_records
 
 # Cross-listed pairs form a short reference list.
 MAX_PAIRS = 100_000
 
 
-def ledger_rows(activities: DataFrame) -> DataFrame:
-    """Trades and dividends (quantity 0) as signed cash flows:
-    (account_id, response_seq, item_no, date, symbol, quantity, total_cost, currency)."""
-    a = activities.where(F.col("type").isin("Trades", "Dividends")).select(
-        "account_id", "response_seq", "item_no", "trade_date", "type", "symbol", "quantity", "net_amount", "currency"
-    )
-    a = distinct_records(a)
+_LEDGER_FIELDS = ["account_id", "response_seq", "item_no", "trade_date", "type", "symbol", "quantity", "net_amount", "currency"]
+
+
+def _ledger_shape(records: DataFrame) -> DataFrame:
     sym = clean_symbol("symbol")
-    return a.select(
+    return records.where(F.col("type").isin("Trades", "Dividends")).select(
         "account_id",
         "response_seq",
         "item_no",
@@ -48,6 +45,13 @@ def ledger_rows(activities: DataFrame) -> DataFrame:
     )
 
 
+def ledger_rows(activities: DataFrame) -> DataFrame:
+    """Trades and dividends (quantity 0) as signed cash flows:
+    (account_id, response_seq, item_no, date, symbol, quantity, total_cost, currency)."""
+    recs = distinct_records(activities.where(F.col("type").isin("Trades", "Dividends")).select(*_LEDGER_FIELDS))
+    return _ledger_shape(recs)
+
+
 def _pair_symbols(pairs: DataFrame) -> DataFrame:
     """Each pair listed under both of its symbols, with the role of that symbol."""
     alias = pairs.select(F.col("alias_symbol").alias("symbol"), "alias_symbol", "canonical_symbol", F.lit("alias").alias("role"))
@@ -55,14 +59,10 @@ def _pair_symbols(pairs: DataFrame) -> DataFrame:
     return alias.unionByName(canon)
 
 
-def reconcile_journals(activities: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per account and cross-listed pair, over all history:
-    u = USD journal quantity of the alias, c = CAD journal quantity of the canonical,
-    q = traded quantity of the alias; status matched / partial / unconverted."""
-    a = activities.select("account_id", "response_seq", "item_no", "type", "symbol", "currency", "quantity")
-    a = a.withColumn("symbol", clean_symbol("symbol"))
+def _journal_status(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """u, c, q and status per account and pair from distinct records (cleaned symbols)."""
     ps = bounded_broadcast(_pair_symbols(pairs), 2 * MAX_PAIRS)
-    rows = a.join(ps, "symbol", "inner").distinct()
+    rows = records.join(ps, "symbol", "inner")
     zero = F.lit(0).cast(MONEY)
     is_alias = F.col("role") == "alias"
     u = F.when((F.col("type") == "Other") & is_alias & (F.col("currency") == FOREIGN_CURRENCY), F.col("quantity"))
@@ -81,9 +81,30 @@ def reconcile_journals(activities: DataFrame, pairs: DataFrame) -> DataFrame:
     return sums.withColumn("status", status)
 
 
-def _merge_pairs(ledger: DataFrame, activities: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Ledger rows with reconciled alias rows moved to the canonical listing at the pair rate."""
-    moved = reconcile_journals(activities, pairs).where(F.col("status").isin("matched", "partial"))
+def reconcile_journals(activities: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per account and cross-listed pair, over all history:
+    u = USD journal quantity of the alias, c = CAD journal quantity of the canonical,
+    q = traded quantity of the alias; status matched / partial / unconverted. One row per
+    account and pair where the account has any record of either symbol."""
+    a = activities.select("account_id", "response_seq", "item_no", "type", "symbol", "currency", "quantity")
+    recs = distinct_records(a.withColumn("symbol", clean_symbol("symbol")))
+    return _journal_status(recs, pairs)
+
+
+def _merge_pairs(activities: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Ledger rows with reconciled alias rows moved to the canonical listing at the pair rate.
+
+    One de-duplicated scan of trades, dividends and journals feeds both the ledger
+    and the reconciliation: an account with ledger rows of an alias has a status
+    from these types alone, so other types are not needed here."""
+    recs = distinct_records(
+        activities.where(F.col("type").isin("Trades", "Dividends", "Other")).select(*_LEDGER_FIELDS)
+    )
+    ledger = _ledger_shape(recs)
+    journal_recs = recs.select(
+        "account_id", "response_seq", "item_no", "type", clean_symbol("symbol").alias("symbol"), "currency", "quantity"
+    )
+    moved = _journal_status(journal_recs, pairs).where(F.col("status").isin("matched", "partial"))
     moved = moved.select("account_id", F.col("alias_symbol").alias("symbol"), F.lit(True).alias("_moved"))
     pair_rates = bounded_broadcast(
         pairs.select(F.col("alias_symbol").alias("symbol"), "canonical_symbol", "pair_rate"), MAX_PAIRS
@@ -110,7 +131,7 @@ def _merge_pairs(ledger: DataFrame, activities: DataFrame, pairs: DataFrame) ->
 def merge_cross_listed(activities: DataFrame, pairs: DataFrame) -> DataFrame:
     """Ledger rows where alias trades of reconciled pairs (matched or partial) carry the
     canonical symbol, CAD, and total_cost times the pair rate."""
-    merged = _merge_pairs(ledger_rows(activities), activities, pairs)
+    merged = _merge_pairs(activities, pairs)
     return merged.select("account_id", "response_seq", "item_no", "symbol", "currency", "quantity", "total_cost")
 
 
@@ -130,7 +151,7 @@ def convert_trades(activities: DataFrame, fx: DataFrame, as_of) -> DataFrame:
 def trade_ledger(activities: DataFrame, pairs: DataFrame, fx: DataFrame, as_of, start=None, end=None) -> DataFrame:
     """The ledger in CAD: pairs merged by reconciliation over the whole history,
     remaining USD rows at the ``as_of`` rate, then ``start <= date <= end`` (either open)."""
-    merged = _merge_pairs(ledger_rows(activities), activities, pairs)
+    merged = _merge_pairs(activities, pairs)
     out = _to_base(merged, rate_at(fx, as_of))
     if start is not None:
         out = out.where(F.col("date") >= F.lit(start).cast("date"))

@@ -281,6 +281,15 @@ def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: li
 
 def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str, int]:
     """Write dimensions, then the four facts, idempotently. Returns months rewritten per fact."""
+    # Each input feeds a dimension and a fact: compute it once and cut the lineage
+    # (a reliable checkpoint survives the loss of executors).
+    flat = FlatTables(
+        positions=flat.positions.checkpoint(eager=True),
+        trades=flat.trades.checkpoint(eager=True),
+        transfers=flat.transfers.checkpoint(eager=True),
+        rates=flat.rates.checkpoint(eager=True),
+        symbol_names=flat.symbol_names,
+    )
     dims = {name: _path(location, f"dims/{name}") for name in ("accounts", "symbols", "dates")}
     facts = {name: _path(location, f"facts/{name}") for name in ("positions", "trades", "transfers", "exchange_rate")}
 

@@ -78,12 +78,28 @@ def reject_reason(trade_day: str = "trade_day", type_col: str = "type"):
     )
 
 
+def landable(trade_date: str = "trade_date", type_col: str = "type"):
+    """A row can be landed when its trade date reads as a date and its type is present."""
+    return iso_day(trade_date).isNotNull() & F.col(type_col).isNotNull()
+
+
+_LANDED_FIELDS = [
+    "account_id", "response_seq", "item_no", "trade_date", "type", "action", "symbol", "symbol_id", "currency",
+    "quantity", "price", "commission", "net_amount", "landed_at",
+]
+
+
 def split_landing(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean records, quarantined records with a reason). Clean records carry
-    ``seq``: their 1-based position in the account by (trade_day, response_seq, item_no)."""
-    recs = with_record_fields(distinct_records(activities)).withColumn("reject_reason", reject_reason())
-    quarantine = recs.where(F.col("reject_reason").isNotNull()).drop("trade_day")
-    good = recs.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    ``seq``: their 1-based position in the account by (trade_day, response_seq, item_no).
+
+    Copies of a record are identical, so the row test runs before de-duplication and
+    clean rows are de-duplicated over the kept columns only (free-text notes and
+    raw dates stay out of the shuffle)."""
+    ok = landable()
+    good = with_record_fields(distinct_records(activities.where(ok).select(*_LANDED_FIELDS)))
+    bad = with_record_fields(distinct_records(activities.where(~ok)))
+    quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day")
     # The position is computed day by day plus the count of earlier days, so one very
     # active account does not put all its history into one task.
     sequenced = ordinal(good, ["account_id"], "trade_day", ["response_seq", "item_no"], "seq")
@@ -97,37 +113,48 @@ class Landing:
     counts: DataFrame
 
 
+STATUS = "landing_status"
+MONTH = "trade_month"
+
+
 def land_activities(activities: DataFrame, location: str) -> Landing:
     """Land raw activities under ``location``.
 
-    Writes ``activities`` (partitioned by trade month), ``quarantine`` (rejected
-    records with a reason) and ``landing_counts`` (rows read, repeated,
-    rejected, written). Landing the same input again rewrites the same table.
-    Returns the stored tables read back.
+    Clean and rejected records are written in one pass to ``records``,
+    partitioned by ``landing_status`` (clean / rejected) and trade month, so the
+    de-duplication shuffle runs once. ``table`` is the clean partition (with
+    ``seq``), ``quarantine`` the rejected records with their reason and raw
+    fields; ``landing_counts`` holds rows read, repeated, rejected and written.
+    Landing the same input again rewrites the same table.
     """
     spark = activities.sparkSession
     clean, quarantine = split_landing(activities)
     base = location.rstrip("/")
+    records = clean.withColumn(STATUS, F.lit("clean")).unionByName(
+        quarantine.withColumn(STATUS, F.lit("rejected")), allowMissingColumns=True
+    )
     (
-        clean.withColumn("trade_month", month_of("trade_day"))
+        records.withColumn(MONTH, month_of("trade_day"))
         # Range partitioning on a fine-grained key keeps files few per task and
         # sizes even, even when one account or month is very large.
-        .repartitionByRange("trade_month", "account_id", "trade_day", "response_seq")
-        .sortWithinPartitions("trade_month", "account_id", "trade_day", "response_seq", "item_no")
+        .repartitionByRange(STATUS, MONTH, "account_id", "trade_day", "response_seq")
+        .sortWithinPartitions(STATUS, MONTH, "account_id", "trade_day", "response_seq", "item_no")
         .write.mode("overwrite")
-        .partitionBy("trade_month")
-        .parquet(f"{base}/activities")
+        .partitionBy(STATUS, MONTH)
+        .parquet(f"{base}/records")
     )
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    stored = spark.read.parquet(f"{base}/activities").select(*CLEAN_COLUMNS)
-    stored_q = spark.read.parquet(f"{base}/quarantine")
+    stored = spark.read.parquet(f"{base}/records")
+    table = stored.where(F.col(STATUS) == "clean").select(*CLEAN_COLUMNS)
+    rejected = stored.where(F.col(STATUS) == "rejected").select(*activities.columns, "reject_reason")
     n_read = activities.agg(F.count(F.lit(1))).scalar()
-    n_distinct = distinct_records(activities.select(*RECORD_KEY)).agg(F.count(F.lit(1))).scalar()
+    n_written = table.agg(F.count(F.lit(1))).scalar()
+    n_rejected = rejected.agg(F.count(F.lit(1))).scalar()
     counts = spark.range(1).select(
         n_read.alias("rows_read"),
-        (n_read - n_distinct).alias("rows_repeated"),
-        stored_q.agg(F.count(F.lit(1))).scalar().alias("rows_rejected"),
-        stored.agg(F.count(F.lit(1))).scalar().alias("rows_written"),
+        # Every distinct record is either written or rejected.
+        (n_read - n_written - n_rejected).alias("rows_repeated"),
+        n_rejected.alias("rows_rejected"),
+        n_written.alias("rows_written"),
     )
     counts.write.mode("overwrite").parquet(f"{base}/landing_counts")
-    return Landing(stored, stored_q, spark.read.parquet(f"{base}/landing_counts"))
+    return Landing(table, rejected, spark.read.parquet(f"{base}/landing_counts"))

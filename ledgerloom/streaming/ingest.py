@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import month_of
 from ledgerloom.session import path_exists
-from ledgerloom.sources.activities import distinct_records, reject_reason, with_record_fields
+from ledgerloom.sources.activities import distinct_records, landable, reject_reason, with_record_fields
 from ledgerloom.sources.tables import SCHEMAS
 
 STREAM_COLUMNS = [
@@ -30,13 +30,16 @@ MONTH = "trade_month"
 
 def _write_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id: int) -> None:
     base = location.rstrip("/")
-    recs = with_record_fields(distinct_records(batch)).withColumn("reject_reason", reject_reason())
-    quarantine = recs.where(F.col("reject_reason").isNotNull()).drop("trade_day").withColumn(BATCH, F.lit(batch_id))
+    ok = landable()
+    bad = with_record_fields(distinct_records(batch.where(~ok)))
+    quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day").withColumn(BATCH, F.lit(batch_id))
     (
         quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH).parquet(f"{base}/quarantine")
     )
-    good = recs.where(F.col("reject_reason").isNull()).select(*STREAM_COLUMNS).withColumn(MONTH, month_of("trade_day"))
+    fields = [c for c in STREAM_COLUMNS if c != "trade_day"] + ["trade_date"]
+    good = with_record_fields(distinct_records(batch.where(ok).select(*fields)))
+    good = good.select(*STREAM_COLUMNS).withColumn(MONTH, month_of("trade_day"))
     target = f"{base}/activities"
     if path_exists(spark, target):
         earlier = spark.read.parquet(target).where(F.col(BATCH) < batch_id).select(MONTH, "response_seq", "item_no")
