@@ -31,25 +31,29 @@ MAX_PAIRS = 100_000
 _LEDGER_FIELDS = ["account_id", "response_seq", "item_no", "trade_date", "type", "symbol", "quantity", "net_amount", "currency"]
 
 
-def _ledger_shape(records: DataFrame) -> DataFrame:
-    sym = clean_symbol("symbol")
+LEDGER_COLUMNS = ["account_id", "response_seq", "item_no", "date", "symbol", "quantity", "total_cost", "currency"]
+
+
+def _ledger_shape(records: DataFrame, keep=()) -> DataFrame:
+    """Trades and dividends of distinct records (symbols already cleaned) in ledger form."""
     return records.where(F.col("type").isin("Trades", "Dividends")).select(
         "account_id",
         "response_seq",
         "item_no",
         iso_day("trade_date").alias("date"),
-        sym.alias("symbol"),
+        "symbol",
         F.when(F.col("type") == "Dividends", F.lit(0).cast(MONEY)).otherwise(F.col("quantity")).alias("quantity"),
         F.col("net_amount").alias("total_cost"),
-        listing_currency(sym, "currency").alias("currency"),
+        listing_currency("symbol", "currency").alias("currency"),
+        *keep,
     )
 
 
 def ledger_rows(activities: DataFrame) -> DataFrame:
     """Trades and dividends (quantity 0) as signed cash flows:
     (account_id, response_seq, item_no, date, symbol, quantity, total_cost, currency)."""
-    recs = distinct_records(activities.where(F.col("type").isin("Trades", "Dividends")).select(*_LEDGER_FIELDS))
-    return _ledger_shape(recs)
+    a = activities.where(F.col("type").isin("Trades", "Dividends")).select(*_LEDGER_FIELDS)
+    return _ledger_shape(distinct_records(a.withColumn("symbol", clean_symbol("symbol"))))
 
 
 def _pair_symbols(pairs: DataFrame) -> DataFrame:
@@ -59,10 +63,16 @@ def _pair_symbols(pairs: DataFrame) -> DataFrame:
     return alias.unionByName(canon)
 
 
-def _journal_status(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """u, c, q and status per account and pair from distinct records (cleaned symbols)."""
+def _pair_records(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct records of pair symbols (cleaned), each tagged with its pair and role.
+    The broadcast join runs before de-duplication, so only pair rows are shuffled."""
     ps = bounded_broadcast(_pair_symbols(pairs), 2 * MAX_PAIRS)
-    rows = records.join(ps, "symbol", "inner")
+    cols = ["account_id", "response_seq", "item_no", "type", "symbol", "currency", "quantity"]
+    return distinct_records(records.select(*cols).join(ps, "symbol", "inner"))
+
+
+def _journal_status(rows: DataFrame) -> DataFrame:
+    """u, c, q and status per account and pair from tagged pair records."""
     zero = F.lit(0).cast(MONEY)
     is_alias = F.col("role") == "alias"
     u = F.when((F.col("type") == "Other") & is_alias & (F.col("currency") == FOREIGN_CURRENCY), F.col("quantity"))
@@ -87,31 +97,28 @@ def reconcile_journals(activities: DataFrame, pairs: DataFrame) -> DataFrame:
     q = traded quantity of the alias; status matched / partial / unconverted. One row per
     account and pair where the account has any record of either symbol."""
     a = activities.select("account_id", "response_seq", "item_no", "type", "symbol", "currency", "quantity")
-    recs = distinct_records(a.withColumn("symbol", clean_symbol("symbol")))
-    return _journal_status(recs, pairs)
+    return _journal_status(_pair_records(a.withColumn("symbol", clean_symbol("symbol")), pairs))
 
 
 def _merge_pairs(activities: DataFrame, pairs: DataFrame) -> DataFrame:
     """Ledger rows with reconciled alias rows moved to the canonical listing at the pair rate.
 
-    One de-duplicated scan of trades, dividends and journals feeds both the ledger
-    and the reconciliation: an account with ledger rows of an alias has a status
-    from these types alone, so other types are not needed here."""
-    recs = distinct_records(
-        activities.where(F.col("type").isin("Trades", "Dividends", "Other")).select(*_LEDGER_FIELDS)
-    )
-    ledger = _ledger_shape(recs)
-    journal_recs = recs.select(
-        "account_id", "response_seq", "item_no", "type", clean_symbol("symbol").alias("symbol"), "currency", "quantity"
-    )
-    moved = _journal_status(journal_recs, pairs).where(F.col("status").isin("matched", "partial"))
-    moved = moved.select("account_id", F.col("alias_symbol").alias("symbol"), F.lit(True).alias("_moved"))
+    Rows are tagged with their pair (a broadcast join on the cleaned symbol) before
+    de-duplication, so each branch shuffles only its own rows: ordinary ledger rows,
+    alias ledger rows, and journal or trade rows of pair symbols. An account with
+    ledger rows of an alias has its status from trades, dividends and journals alone."""
+    base = activities.where(F.col("type").isin("Trades", "Dividends", "Other")).select(*_LEDGER_FIELDS)
+    base = base.withColumn("symbol", clean_symbol("symbol"))
     pair_rates = bounded_broadcast(
         pairs.select(F.col("alias_symbol").alias("symbol"), "canonical_symbol", "pair_rate"), MAX_PAIRS
     )
+    tagged = base.join(pair_rates, "symbol", "left")
+    ledger_recs = distinct_records(tagged.where(F.col("type").isin("Trades", "Dividends")))
+    ledger = _ledger_shape(ledger_recs, keep=["canonical_symbol", "pair_rate"])
+    moved = _journal_status(_pair_records(base, pairs)).where(F.col("status").isin("matched", "partial"))
+    moved = moved.select("account_id", F.col("alias_symbol").alias("symbol"), F.lit(True).alias("_moved"))
     # Only alias rows need the per-account status; other rows (hot symbols included) skip that shuffle.
-    flagged = ledger.join(pair_rates, "symbol", "left")
-    alias_rows = flagged.where(F.col("pair_rate").isNotNull()).join(moved, ["account_id", "symbol"], "left")
+    alias_rows = ledger.where(F.col("pair_rate").isNotNull()).join(moved, ["account_id", "symbol"], "left")
     alias_rows = alias_rows.select(
         "account_id",
         "response_seq",
@@ -124,7 +131,7 @@ def _merge_pairs(activities: DataFrame, pairs: DataFrame) -> DataFrame:
         ),
         F.when(F.col("_moved"), F.lit(BASE_CURRENCY)).otherwise(F.col("currency")).alias("currency"),
     )
-    other_rows = flagged.where(F.col("pair_rate").isNull()).select(*ledger.columns)
+    other_rows = ledger.where(F.col("pair_rate").isNull()).select(*LEDGER_COLUMNS)
     return other_rows.unionByName(alias_rows)
 
 
