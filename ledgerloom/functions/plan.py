@@ -1,9 +1,9 @@
 """Plan-building helpers that keep hot keys from landing in one task.
 
 * ``running_sum`` / ``ordinal``: a running total (or 1-based position) inside a
-  key, computed as the total of earlier *blocks* (for instance days) plus a
-  running total inside the block. A key holding a third of all rows is then
-  spread over one task per block instead of one task for the whole key.
+  key, computed as the total of earlier *blocks* (days, then responses within a
+  day) plus a running total inside the finest block. A key holding a third of
+  all rows is then spread over one task per block instead of one task.
 * ``asof_backward`` / ``asof_forward``: as-of joins written as a union and a
   running ``last(..., ignorenulls=True)``; no inequality join, no pairs.
 * ``latest_per_key``: the newest version of each row by an ordering, as a
@@ -43,33 +43,48 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def running_sum(
     df: DataFrame,
     by: Sequence[str],
-    block: str,
+    blocks: str | Sequence[str],
     order: Sequence[Column | str],
     value: Column | str,
     out: str,
 ) -> DataFrame:
-    """Running sum of ``value`` within ``by`` ordered by ``(block, *order)``, current row included.
-
-    ``block`` must be a non-null column that is the leading part of the order
-    (a day for a time order, a text prefix for a text order). Block totals are
-    aggregated and prefix-summed in a window whose partitions hold one row per
-    block; rows are summed inside ``(by, block)`` partitions only.
+    """Running sum of ``value`` within ``by`` ordered by ``(*blocks, *order)``, current row included.
+
+    ``blocks`` are non-null columns, coarsest first, that form the leading part of the
+    order (a day, then a response within the day, ...). Totals per finest block are
+    aggregated once and rolled up to coarser blocks; at each level a window whose
+    partition holds one row per block (of one parent block) gives the total of earlier
+    blocks. The offsets are added up on these small tables, and rows are summed only
+    inside their finest block, so no task ever holds a whole key.
     """
     by = list(by)
-    blocks = df.groupBy(*by, block).agg(F.sum(value).alias("_block_total"))
-    w_blocks = Window.partitionBy(*by).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select(*by, block, F.sum("_block_total").over(w_blocks).alias("_prior"))
-    w_inside = Window.partitionBy(*by, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = [blocks] if isinstance(blocks, str) else list(blocks)
+    totals = [df.groupBy(*by, *blocks).agg(F.sum(value).alias("_t"))]
+    for i in range(len(blocks) - 1, 0, -1):
+        totals.insert(0, totals[0].groupBy(*by, *blocks[:i]).agg(F.sum("_t").alias("_t")))
+    offsets = None
+    for i, level in enumerate(totals):
+        parent = by + blocks[:i]
+        w = Window.partitionBy(*parent).orderBy(blocks[i]).rowsBetween(Window.unboundedPreceding, -1)
+        prior = level.select(*parent, blocks[i], F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_p"))
+        if offsets is None:
+            offsets = prior.withColumnRenamed("_p", "_off")
+        else:
+            offsets = prior.join(offsets, parent, "inner").select(
+                *parent, blocks[i], (F.col("_p") + F.col("_off")).alias("_off")
+            )
+    w_inside = Window.partitionBy(*by, *blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = df.withColumn("_inside", F.sum(value).over(w_inside))
-    joined = inside.join(prior, [*by, block], "inner")
-    total = F.coalesce(F.col("_prior"), F.lit(0).cast(joined.schema["_inside"].dataType)) + F.col("_inside")
-    return joined.withColumn(out, total).drop("_prior", "_inside").select(*df.columns, out)
+    joined = inside.join(offsets, [*by, *blocks], "inner")
+    return joined.withColumn(out, F.col("_off") + F.col("_inside")).drop("_off", "_inside").select(*df.columns, out)
 
 
-def ordinal(df: DataFrame, by: Sequence[str], block: str, order: Sequence[Column | str], out: str) -> DataFrame:
-    """1-based position of each row within ``by`` ordered by ``(block, *order)``;
+def ordinal(
+    df: DataFrame, by: Sequence[str], blocks: str | Sequence[str], order: Sequence[Column | str], out: str
+) -> DataFrame:
+    """1-based position of each row within ``by`` ordered by ``(*blocks, *order)``;
     the order must be total. Same block-wise plan as :func:`running_sum`."""
-    counted = running_sum(df.withColumn("_one", F.lit(1).cast("long")), by, block, order, "_one", out)
+    counted = running_sum(df.withColumn("_one", F.lit(1).cast("long")), by, blocks, order, "_one", out)
     return counted.drop("_one")
 
 

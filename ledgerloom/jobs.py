@@ -529,6 +529,6 @@ def mask_numeric(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     recs = act.distinct_records(Landed(spark, folder).activities)
     recs = recs.withColumn("trade_day", iso_day("trade_date"))
     recs = recs.withColumn("_day", F.coalesce("trade_day", F.lit("0001-01-01").cast("date")))
-    masked = masking.mask_numeric(recs, "account_id", ["response_seq", "item_no"], "_day",
-                                  ["response_seq", "item_no"], seed)
+    masked = masking.mask_numeric(recs, "account_id", ["response_seq", "item_no"], ["_day", "response_seq"],
+                                  ["item_no"], seed)
     return masked.drop("_day")

@@ -29,17 +29,17 @@ def _uniform(seed: int, key: Sequence[str], column: str):
 
 
 def mask_numeric(
-    df: DataFrame, by: str, key: Sequence[str], block: str, order: Sequence[str], seed: int = 0,
+    df: DataFrame, by: str, key: Sequence[str], blocks: Sequence[str], order: Sequence[str], seed: int = 0,
     skip: Sequence[str] = (),
 ) -> DataFrame:
     """Masks every numeric non-key column of ``df``. Positions are counted within ``by``
-    ordered by ``(block, *order)`` (block-wise, so a large account is not one task)."""
-    skipped = SKIPPED | set(skip) | set(key) | {by, block, *order}
+    ordered by ``(*blocks, *order)`` (block-wise, so a large account is not one task)."""
+    skipped = SKIPPED | set(skip) | set(key) | {by, *blocks, *order}
     numeric = [
         f.name for f in df.schema.fields
         if isinstance(f.dataType, (DecimalType, DoubleType, FloatType)) and f.name not in skipped
     ]
-    placed = ordinal(df, [by], block, order, "_pos")
+    placed = ordinal(df, [by], blocks, order, "_pos")
     stats = df.groupBy(by).agg(
         F.count(F.lit(1)).alias("_n"), *[F.max(c).cast("double").alias(f"_max_{c}") for c in numeric]
     )

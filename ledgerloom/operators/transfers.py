@@ -25,8 +25,8 @@ def cumulative_transfers(activities: DataFrame) -> DataFrame:
         "account_id", "response_seq", "item_no", iso_day("trade_date").alias("date"), F.col("net_amount").alias("added")
     )
     t = t.withColumn("_day", F.coalesce(F.col("date"), F.lit(_NO_DATE).cast("date")))
-    # Earlier days are summed per day first, so a very active account is split by day.
-    out = running_sum(t, ["account_id"], "_day", ["response_seq", "item_no"], "added", "cumulative")
+    # Earlier days and responses are summed per block first, so a very active account is split.
+    out = running_sum(t, ["account_id"], ["_day", "response_seq"], ["item_no"], "added", "cumulative")
     return out.select(
         "account_id", "response_seq", "item_no", "date", "added", F.col("cumulative").cast(MONEY).alias("cumulative")
     )

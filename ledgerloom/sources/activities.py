@@ -100,9 +100,9 @@ def split_landing(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = with_record_fields(distinct_records(activities.where(ok).select(*_LANDED_FIELDS)))
     bad = with_record_fields(distinct_records(activities.where(~ok)))
     quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day")
-    # The position is computed day by day plus the count of earlier days, so one very
-    # active account does not put all its history into one task.
-    sequenced = ordinal(good, ["account_id"], "trade_day", ["response_seq", "item_no"], "seq")
+    # Positions are counted per response, offset by earlier responses of the day and
+    # earlier days, so one very active account never lands in a single task.
+    sequenced = ordinal(good, ["account_id"], ["trade_day", "response_seq"], ["item_no"], "seq")
     return sequenced.select(*CLEAN_COLUMNS), quarantine
 
 
