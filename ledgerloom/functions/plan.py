@@ -9,6 +9,8 @@
 * ``latest_per_key``: the newest version of each row by an ordering, as a
   partial (map-side) aggregate.
 * ``bounded_broadcast``: a broadcast hint only after the row count is checked.
+* ``materialized``: a small derived table that several parts of one plan read,
+  written once to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import col_of
+from ledgerloom.session import run_folder
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -30,6 +33,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written as Parquet to a new folder under the session's
+    ``spark.checkpoint.dir`` and read back.
+
+    For small derived tables (a calendar, an index series) that one plan reads several
+    times: their bounds, size checks and joins then read the stored rows instead of
+    recomputing them from the large inputs; the stored size also gives the planner an
+    exact estimate, and the lineage is cut, so a lost executor does not send the work
+    back to the scans."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple. Runs as a partial
     aggregate, so repeated rows of a hot key are reduced before the shuffle."""

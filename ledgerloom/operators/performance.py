@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import CENTS, MONEY, iso_day
-from ledgerloom.functions.plan import asof_backward, bounded_broadcast
+from ledgerloom.functions.plan import asof_backward, bounded_broadcast, materialized
 from ledgerloom.operators.holdings import CASH, daily_value, portfolio_allocation
 from ledgerloom.operators.transfers import daily_transfers, deposits_asof, expected_return
 from ledgerloom.sources.activities import distinct_records
@@ -174,7 +174,9 @@ def benchmark_return(transfers: DataFrame, index: DataFrame) -> DataFrame:
     """Profit had each day's net transfer bought the index: I(t) x sum(a_i / I(d_i)) - sum(a_i)
     over transfers counted by t. A transfer on a day without an index value counts on the
     next index date; per account from its first counted transfer on."""
-    idx = bounded_broadcast(index.select("date", "index"), MAX_INDEX_DAYS)
+    # One row per index date: stored once, then its bounds, calendar and joins read it.
+    index = materialized(index.select("date", "index"), "benchmark_index")
+    idx = bounded_broadcast(index, MAX_INDEX_DAYS)
     first_day = index.agg(F.min("date")).scalar()
     last_day = index.agg(F.max("date")).scalar()
     # Every calendar day of the index span mapped to the next index date: one row per day.

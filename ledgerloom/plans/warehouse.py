@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import clean_symbol, iso_day, month_of, yyyymmdd
-from ledgerloom.functions.plan import ordinal
+from ledgerloom.functions.plan import bounded_broadcast, ordinal
 from ledgerloom.operators.holdings import CASH
 from ledgerloom.session import path_exists
 from ledgerloom.sources.activities import distinct_records
@@ -185,44 +185,50 @@ def check_integrity(
     balances: DataFrame,
     fx: DataFrame,
 ) -> DataFrame:
-    """Counts of rows breaking each key, reference or not-null rule (0 when none)."""
-    acct = accounts.select("account_id").distinct()
-    sym = symbols.select("symbol_id").distinct()
-
-    def count(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    def repeated(df: DataFrame, keys):
-        return df.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("_x")).agg(F.sum("_x")).scalar()
-
-    rules = [
-        ("activities_unknown_account", count(activities.join(acct, "account_id", "left_anti"))),
-        (
-            "activities_unknown_symbol",
-            count(activities.where(F.col("symbol_id") != 0).join(sym, "symbol_id", "left_anti")),
-        ),
-        ("activities_repeated", repeated(activities, ["response_seq", "item_no"])),
-        ("activities_null_currency", count(activities.where(F.col("currency").isNull()))),
-        ("positions_unknown_symbol", count(positions.join(sym, "symbol_id", "left_anti"))),
-        ("positions_null_value", count(positions.where(F.col("current_market_value").isNull()))),
-        (
-            "balances_zero_usd_sod_cash",
-            count(balances.where((F.col("kind") == "sodCombinedBalances") & (F.col("item_no") == 1) & (F.col("cash") == 0))),
-        ),
-        ("fx_null_rate", count(fx.where(F.col("cad_per_usd").isNull()))),
-        ("fx_repeated_date", repeated(fx, ["rate_date"])),
-        ("symbols_null_close", count(symbols.where(F.col("prev_day_close_price").isNull()))),
-    ]
-    spark = accounts.sparkSession
-    row = spark.range(1).select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(name).alias("rule"), F.coalesce(v, F.lit(0)).cast("long").alias("violations"))
-                for name, v in rules
-            ])
-        ).alias("r")
+    """Counts of rows breaking each key, reference or not-null rule (0 when none).
+
+    Each table is read once: its rules are conditional counts of one aggregate. Key
+    lookups are left joins to the (size-checked, broadcast) key lists, and repeats are
+    counted per key after a partial aggregate, so only one row per key is shuffled."""
+    acct = bounded_broadcast(accounts.select("account_id").distinct().withColumn("_acct", F.lit(True)))
+    sym = bounded_broadcast(symbols.select("symbol_id").distinct().withColumn("_sym", F.lit(True)))
+
+    def rules(totals: DataFrame) -> DataFrame:
+        names = totals.columns
+        cols = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
+        return totals.select(*cols).unpivot([], names, "rule", "violations")
+
+    a = activities.select("account_id", "symbol_id", "response_seq", "item_no", "currency")
+    a = a.join(acct, "account_id", "left").join(sym, "symbol_id", "left")
+    per_record = a.groupBy("response_seq", "item_no").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("_acct").isNull()).alias("_unknown_account"),
+        F.count_if((F.col("symbol_id") != 0) & F.col("_sym").isNull()).alias("_unknown_symbol"),
+        F.count_if(F.col("currency").isNull()).alias("_null_currency"),
+    )
+    activity_rules = rules(per_record.agg(
+        F.sum("_unknown_account").alias("activities_unknown_account"),
+        F.sum("_unknown_symbol").alias("activities_unknown_symbol"),
+        F.sum(F.col("_n") - 1).alias("activities_repeated"),
+        F.sum("_null_currency").alias("activities_null_currency"),
+    ))
+    position_rules = rules(positions.select("symbol_id", "current_market_value").join(sym, "symbol_id", "left").agg(
+        F.count_if(F.col("_sym").isNull()).alias("positions_unknown_symbol"),
+        F.count_if(F.col("current_market_value").isNull()).alias("positions_null_value"),
+    ))
+    sod_usd_zero = (F.col("kind") == "sodCombinedBalances") & (F.col("item_no") == 1) & (F.col("cash") == 0)
+    balance_rules = rules(balances.agg(F.count_if(sod_usd_zero).alias("balances_zero_usd_sod_cash")))
+    per_day = fx.groupBy("rate_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("cad_per_usd").isNull()).alias("_null")
+    )
+    fx_rules = rules(per_day.agg(F.sum("_null").alias("fx_null_rate"), F.sum(F.col("_n") - 1).alias("fx_repeated_date")))
+    symbol_rules = rules(symbols.agg(F.count_if(F.col("prev_day_close_price").isNull()).alias("symbols_null_close")))
+    return (
+        activity_rules.unionByName(position_rules)
+        .unionByName(balance_rules)
+        .unionByName(fx_rules)
+        .unionByName(symbol_rules)
     )
-    return row.select("r.rule", "r.violations")
 
 
 # ------------------------------------------------------------------ loading the star
