@@ -526,9 +526,9 @@ def ingest_activity_stream(spark: SparkSession, folder: str, location: str | Non
 
 def mask_numeric(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Activity records with money columns disguised for demos."""
-    recs = act.distinct_records(Landed(spark, folder).activities)
-    recs = recs.withColumn("trade_day", iso_day("trade_date"))
+    recs = Landed(spark, folder).activities.withColumn("trade_day", iso_day("trade_date"))
     recs = recs.withColumn("_day", F.coalesce("trade_day", F.lit("0001-01-01").cast("date")))
+    recs = act.records_by_response(recs, "_day")
     masked = masking.mask_numeric(recs, "account_id", ["response_seq", "item_no"], ["_day", "response_seq"],
                                   ["item_no"], seed)
     return masked.drop("_day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import MONEY, iso_day
 from ledgerloom.functions.plan import asof_backward, running_sum
 from ledgerloom.operators.holdings import implied_fx_rate
-from ledgerloom.sources.activities import distinct_records
+from ledgerloom.sources.activities import records_by_response
 from ledgerloom.sources.snapshots import latest_balances
 
 TRANSFER_TYPES = ("Deposits", "Withdrawals")
@@ -21,10 +21,11 @@ def cumulative_transfers(activities: DataFrame) -> DataFrame:
     t = activities.where(F.col("type").isin(*TRANSFER_TYPES)).select(
         "account_id", "response_seq", "item_no", "trade_date", "net_amount"
     )
-    t = distinct_records(t).select(
+    t = t.select(
         "account_id", "response_seq", "item_no", iso_day("trade_date").alias("date"), F.col("net_amount").alias("added")
     )
     t = t.withColumn("_day", F.coalesce(F.col("date"), F.lit(_NO_DATE).cast("date")))
+    t = records_by_response(t, "_day")
     # Earlier days and responses are summed per block first, so a very active account is split.
     out = running_sum(t, ["account_id"], ["_day", "response_seq"], ["item_no"], "added", "cumulative")
     return out.select(

@@ -53,6 +53,17 @@ def distinct_records(activities: DataFrame) -> DataFrame:
     return activities.distinct()
 
 
+def records_by_response(rows: DataFrame, day: str) -> DataFrame:
+    """One row per record, hash-partitioned by ``(account_id, day, response_seq)``.
+
+    Copies of a record are identical, so they meet in one partition and the
+    de-duplication needs no shuffle of its own; the per-response totals, the running
+    positions inside a response and the join back to response offsets that follow
+    (``functions.plan.running_sum``) use the same partitioning. A very active account is
+    spread over its responses. ``day`` must be a column of ``rows``."""
+    return rows.repartition("account_id", day, "response_seq").distinct()
+
+
 def with_record_fields(activities: DataFrame) -> DataFrame:
     """Adds ``trade_day`` (local date of trade_date) and cleans ``symbol``."""
     return activities.withColumn("trade_day", iso_day("trade_date")).withColumn("symbol", clean_symbol("symbol"))
@@ -94,10 +105,11 @@ def split_landing(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``seq``: their 1-based position in the account by (trade_day, response_seq, item_no).
 
     Copies of a record are identical, so the row test runs before de-duplication and
-    clean rows are de-duplicated over the kept columns only (free-text notes and
-    raw dates stay out of the shuffle)."""
+    clean rows are de-duplicated over the kept columns only (free-text notes stay out
+    of the shuffle), in the layout the sequence numbering reuses."""
     ok = landable()
-    good = with_record_fields(distinct_records(activities.where(ok).select(*_LANDED_FIELDS)))
+    good = activities.where(ok).select(*_LANDED_FIELDS).withColumn("trade_day", iso_day("trade_date"))
+    good = records_by_response(good, "trade_day").withColumn("symbol", clean_symbol("symbol"))
     bad = with_record_fields(distinct_records(activities.where(~ok)))
     quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day")
     # Positions are counted per response, offset by earlier responses of the day and
