@@ -6,7 +6,8 @@ Parquet enforces no keys and has no MERGE, so:
 
 * dimension ids never change: new values are appended with the next ids;
 * fact ids are hashes of natural keys, the same on every rerun;
-* a load computes the new rows, finds the months whose rows changed, stages
+* a load computes the new rows, finds the months whose rows changed (a per-month
+  fingerprint first, rows compared only where fingerprints differ), stages
   the merged rows of those months (a reliable checkpoint, which also cuts the
   plan's dependence on the files it will replace) and overwrites only them.
   A rerun over the same input changes no month and writes nothing.
@@ -264,17 +265,45 @@ def append_dimension(spark: SparkSession, path: str, candidates: DataFrame, valu
     return spark.read.parquet(path)
 
 
+def month_digest(df: DataFrame) -> DataFrame:
+    """(month, rows, two 64-bit row-hash sums) per month: an order-free fingerprint of a
+    month's rows, computed with partial aggregation (one small row per month and task
+    is shuffled). Null flags enter the hash, so a null cannot trade places with a value."""
+    cols = [F.col(c) for c in df.columns if c != MONTH]
+    fields = [*cols, *[c.isNull() for c in cols]]
+    h1 = F.xxhash64(*fields).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), *fields).cast("decimal(38,0)")
+    return df.groupBy(MONTH).agg(F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+
+
+def changed_months(new: DataFrame, existing: DataFrame) -> list:
+    """Months holding a ``new`` row that ``existing`` lacks.
+
+    Months whose fingerprints agree hold the same rows and are skipped without a
+    shuffle of their rows; only the others (the latest month of a daily load, or
+    months shared with another batch) are compared row by row."""
+    a, b = month_digest(new), month_digest(existing)
+    same = (F.col("a._n") == F.col("b._n")) & (F.col("a._h1") == F.col("b._h1")) & (F.col("a._h2") == F.col("b._h2"))
+    candidates = a.alias("a").join(b.alias("b"), MONTH, "left").where(~F.coalesce(same, F.lit(False))).select(MONTH)
+    months = [r[0] for r in candidates.collect()]
+    if not months:
+        return []
+    in_months = F.col(MONTH).isin(months)
+    differing = new.where(in_months).subtract(existing.where(in_months)).select(MONTH).distinct()
+    return [r[0] for r in differing.collect()]
+
+
 def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: list[str]) -> int:
     """Merge ``new`` rows (with a ``month`` column) into the fact at ``path``: in every
-    month where stored rows differ, stored rows sharing ``replace_key`` with a new row are
-    replaced. Only those months are rewritten. Returns the number of months rewritten."""
+    month where ``new`` holds rows not stored yet, stored rows sharing ``replace_key`` with
+    a new row are replaced. Only those months are rewritten. Returns the number of
+    months rewritten."""
     existing = _read(spark, path)
     if existing is None:
         new.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return new.select(MONTH).distinct().count()
     existing = existing.select(*new.columns)
-    changed_months = new.subtract(existing).select(MONTH).distinct()
-    months = [r[0] for r in changed_months.collect()]
+    months = changed_months(new, existing)
     if not months:
         return 0
     in_months = F.col(MONTH).isin(months)

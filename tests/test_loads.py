@@ -155,3 +155,17 @@ def test_unparseable_executions_are_kept_aside(spark, sf01):
     assert fills.count() + rejected.count() >= distinct.count() - fills.groupBy("execution_id").count().where("count > 1").count()
     assert rejected.where(F.col("payload").isNull()).count() == 0
     assert fills.select("execution_id").distinct().count() == fills.count()
+
+
+def test_changed_months_compares_rows_only_where_fingerprints_differ(spark):
+    schema = "k int, v string, w string, month int"
+    stored = spark.createDataFrame([(1, "a", None, 202401), (2, None, "b", 202401), (3, "c", "c", 202402)], schema)
+    new = spark.createDataFrame(
+        [(1, "a", None, 202401), (2, None, "b", 202401), (3, "x", "c", 202402), (4, "d", "d", 202403)], schema
+    )
+    assert sorted(warehouse.changed_months(new, stored)) == [202402, 202403]
+    # A batch holding only stored rows changes nothing, though its month fingerprint differs.
+    assert warehouse.changed_months(new.where(F.col("k") == 1), stored) == []
+    # A null moved to the other column is a different row.
+    swapped = spark.createDataFrame([(1, None, "a", 202401)], schema)
+    assert warehouse.changed_months(swapped, stored) == [202401]
