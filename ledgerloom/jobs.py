@@ -49,6 +49,21 @@ def land_activities(spark: SparkSession, folder: str, location: str | None = Non
     return act.land_activities(t.activities, _where(spark, location, "land_activities")).table
 
 
+def read_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, de-duplicated activity records with their position in the account (not written)."""
+    return act.split_landing(Landed(spark, folder).activities)[0]
+
+
+def normalize_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade records in ledger form, before any pair merge or conversion."""
+    return ledger.normalize_trades(Landed(spark, folder).activities)
+
+
+def dividends_as_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Dividend records in ledger form with quantity 0."""
+    return ledger.dividends_as_trades(Landed(spark, folder).activities)
+
+
 def classify_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Every activity record with its category."""
     return act.classify_activities(Landed(spark, folder).activities)
@@ -264,6 +279,13 @@ def prepare_candles(spark: SparkSession, folder: str, interval=TA_INTERVAL, star
     return _prepared(spark, folder, interval, start, end)
 
 
+def filter_date_range(spark: SparkSession, folder: str, interval: str = TA_INTERVAL, start="beginning", end="today",
+                      closed: str = "neither") -> DataFrame:
+    """Bars of one interval whose start lies in a date range (named bounds allowed)."""
+    bars = market.read_candles(Landed(spark, folder).candles, interval)
+    return technical.filter_date_range(bars, "bar_start", start, end, closed)
+
+
 def filter_lookback(spark: SparkSession, folder: str, interval: str = "OneWeek", as_of="2025-06-30 16:00:00",
                     years=2, months=0, weeks=0, days=0, hours=0) -> DataFrame:
     """Bars of a trailing look-back window."""
@@ -337,6 +359,11 @@ def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.read_accounts(Landed(spark, folder).accounts)
 
 
+def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Watchlist entries with the typed names read as symbols."""
+    return accounts.read_watchlist(Landed(spark, folder).watchlist_entries)
+
+
 def lookup_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Watchlist names resolved to the symbol master."""
     t = Landed(spark, folder)

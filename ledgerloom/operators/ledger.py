@@ -56,6 +56,16 @@ def ledger_rows(activities: DataFrame) -> DataFrame:
     return _ledger_shape(distinct_records(a.withColumn("symbol", clean_symbol("symbol"))))
 
 
+def normalize_trades(activities: DataFrame) -> DataFrame:
+    """Trade records in ledger form: signed quantity, total_cost = net amount, listing currency."""
+    return ledger_rows(activities.where(F.col("type") == "Trades"))
+
+
+def dividends_as_trades(activities: DataFrame) -> DataFrame:
+    """Dividend records in ledger form with quantity 0, so they add cash but no shares."""
+    return ledger_rows(activities.where(F.col("type") == "Dividends"))
+
+
 def _pair_symbols(pairs: DataFrame) -> DataFrame:
     """Each pair listed under both of its symbols, with the role of that symbol."""
     alias = pairs.select(F.col("alias_symbol").alias("symbol"), "alias_symbol", "canonical_symbol", F.lit("alias").alias("role"))

@@ -75,6 +75,12 @@ _LEDGER_CTES = "WITH " + LEDGER_PARTS
 
 TRADE_LEDGER_SQL = _LEDGER_CTES + "done AS (SELECT 1)\nSELECT * FROM ledger_all"
 
+_LEDGER_FORM = "SELECT account_id, response_seq, item_no, date, symbol, quantity, total_cost, currency FROM led"
+
+NORMALIZE_TRADES_SQL = "WITH " + _RECORDS + _LEDGER + "done AS (SELECT 1)\n" + _LEDGER_FORM + " WHERE type = 'Trades'"
+
+DIVIDENDS_AS_TRADES_SQL = "WITH " + _RECORDS + _LEDGER + "done AS (SELECT 1)\n" + _LEDGER_FORM + " WHERE type = 'Dividends'"
+
 CONVERT_TRADES_SQL = (
     "WITH " + _RECORDS + _RATE_AT + _LEDGER + """
 done AS (SELECT 1)

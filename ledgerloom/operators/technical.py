@@ -47,6 +47,40 @@ def prepare_candles(candles: DataFrame, interval: str, start, end) -> DataFrame:
     return prepare_bars(candles, start, end, [interval])
 
 
+# Named range bounds: when account history starts, a bound before any data, and next midnight.
+NAMED_BOUNDS = {"creation": dt.datetime(2018, 1, 1), "beginning": dt.datetime(2000, 1, 1)}
+CLOSED = ("both", "neither", "left", "right")
+
+
+def range_bound(value) -> dt.datetime:
+    """A bound as a local timestamp: a named bound ('creation', 'beginning', 'today' = the
+    next midnight), a date (its midnight) or a date-time."""
+    if isinstance(value, dt.datetime):
+        return value
+    if isinstance(value, dt.date):
+        return dt.datetime.combine(value, dt.time())
+    text = str(value).strip()
+    if text == "today":
+        return dt.datetime.combine(dt.date.today() + dt.timedelta(days=1), dt.time())
+    if text in NAMED_BOUNDS:
+        return NAMED_BOUNDS[text]
+    return dt.datetime.fromisoformat(text)
+
+
+def filter_date_range(df: DataFrame, column: str, start="creation", end="today", closed: str = "neither") -> DataFrame:
+    """Rows whose ``column`` lies between ``start`` and ``end``; ``closed`` says which bounds
+    are included (the candle analysis excludes both). The bounds are literals, so the
+    filter reaches the scan."""
+    if closed not in CLOSED:
+        raise ValueError(f"closed must be one of {CLOSED}")
+    lo = F.lit(range_bound(start)).cast("timestamp_ntz")
+    hi = F.lit(range_bound(end)).cast("timestamp_ntz")
+    c = F.col(column).cast("timestamp_ntz")
+    above = c >= lo if closed in ("both", "left") else c > lo
+    below = c <= hi if closed in ("both", "right") else c < hi
+    return df.where(above & below)
+
+
 def filter_lookback(
     candles: DataFrame, interval: str, as_of, years=0, months=0, weeks=0, days=0, hours=0
 ) -> DataFrame:

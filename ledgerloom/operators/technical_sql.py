@@ -55,6 +55,14 @@ READ_CANDLES_SQL = f"""WITH bars AS (
 SELECT symbol_id, symbol, {_LOCAL.format(c='start')} AS bar_start, {_LOCAL.format(c='"end"')} AS bar_end,
   open, high, low, close, volume, vwap FROM bars"""
 
+FILTER_DATE_RANGE_SQL = f"""WITH bars AS (
+  SELECT * FROM candles WHERE interval = {_ONE}
+  QUALIFY row_number() OVER (PARTITION BY symbol_id, interval, start ORDER BY snapshot_date DESC, response_seq DESC) = 1),
+b AS (SELECT symbol_id, symbol, {_LOCAL.format(c='start')} AS bar_start, {_LOCAL.format(c='"end"')} AS bar_end,
+  open, high, low, close, volume, vwap FROM bars)
+SELECT * FROM b
+WHERE bar_start > TIMESTAMP '2000-01-01 00:00:00' AND bar_start < CAST(current_date + 1 AS TIMESTAMP)"""
+
 PREPARE_CANDLES_SQL = _W1 + _DONE + "SELECT symbol_id, interval, bar_start, open, high, low, close, volume, vwap, mid_oc FROM prep"
 
 FILTER_LOOKBACK_SQL = f"""WITH bars AS (

@@ -16,6 +16,8 @@ def reference_sql() -> dict[str, str]:
     return {
         "trade_ledger": ledger_sql.TRADE_LEDGER_SQL,
         "convert_trades": ledger_sql.CONVERT_TRADES_SQL,
+        "normalize_trades": ledger_sql.NORMALIZE_TRADES_SQL,
+        "dividends_as_trades": ledger_sql.DIVIDENDS_AS_TRADES_SQL,
         "reconcile_journals": ledger_sql.RECONCILE_JOURNALS_SQL,
         "merge_cross_listed": ledger_sql.MERGE_CROSS_LISTED_SQL,
         "mark_prices": ledger_sql.MARK_PRICES_SQL,
@@ -50,6 +52,7 @@ def reference_sql() -> dict[str, str]:
         "read_candles": technical_sql.READ_CANDLES_SQL,
         "prepare_candles": technical_sql.PREPARE_CANDLES_SQL,
         "filter_lookback": technical_sql.FILTER_LOOKBACK_SQL,
+        "filter_date_range": technical_sql.FILTER_DATE_RANGE_SQL,
         "big_moves": technical_sql.BIG_MOVES_SQL,
         "signal_outcomes": technical_sql.SIGNAL_OUTCOMES_SQL,
         "signal_success_rate": technical_sql.SIGNAL_SUCCESS_RATE_SQL,
@@ -64,10 +67,12 @@ def reference_sql() -> dict[str, str]:
         "read_accounts": sources_sql.READ_ACCOUNTS_SQL,
         "read_symbols": sources_sql.READ_SYMBOLS_SQL,
         "lookup_symbols": sources_sql.LOOKUP_SYMBOLS_SQL,
+        "read_watchlist": sources_sql.READ_WATCHLIST_SQL,
         "read_executions": sources_sql.READ_EXECUTIONS_SQL,
         "read_orders": sources_sql.READ_ORDERS_SQL,
         "classify_activities": sources_sql.CLASSIFY_ACTIVITIES_SQL,
         "land_activities": sources_sql.LAND_ACTIVITIES_SQL,
+        "read_activities": sources_sql.LAND_ACTIVITIES_SQL,
         "ingest_activity_stream": sources_sql.INGEST_ACTIVITY_STREAM_SQL,
         "check_integrity": sources_sql.CHECK_INTEGRITY_SQL,
         "upsert_dimensions": sources_sql.UPSERT_DIMENSIONS_SQL,

@@ -30,6 +30,9 @@ SELECT symbol_id, symbol, description,
   prev_day_close_price
 FROM sym_latest"""
 
+READ_WATCHLIST_SQL = f"""SELECT account_id, list_name, entry_no, symbol_text, {_CLEAN.format(c='symbol_text')} AS symbol
+FROM watchlist_entries"""
+
 LOOKUP_SYMBOLS_SQL = f"""WITH {_SYM_LATEST}
 SELECT w.account_id, w.list_name, w.entry_no, s.symbol_id, s.symbol, s.currency, s.prev_day_close_price
 FROM watchlist_entries w JOIN sym_latest s ON {_CLEAN.format(c='w.symbol_text')} = {_CLEAN.format(c='s.symbol')}"""

@@ -154,3 +154,37 @@ def test_invalid_parameters_are_rejected(spark):
         technical.big_moves(s, 0)
     with pytest.raises(ValueError):
         technical.segment_extrema(s, 0)
+
+
+def test_filter_date_range_bounds(spark):
+    ts = dt.datetime
+    rows = spark.createDataFrame(
+        [(1, ts(2018, 1, 1)), (2, ts(2018, 1, 1, 0, 0, 1)), (3, ts(2019, 6, 1)), (4, ts(2020, 1, 1)), (5, None)],
+        "k int, t timestamp_ntz",
+    )
+
+    def keys(start, end, closed):
+        return sorted(r.k for r in technical.filter_date_range(rows, "t", start, end, closed).collect())
+
+    assert keys("creation", "2020-01-01", "neither") == [2, 3]
+    assert keys("creation", "2020-01-01", "both") == [1, 2, 3, 4]
+    assert keys("creation", D(2020, 1, 1), "left") == [1, 2, 3]
+    assert keys("beginning", "2020-01-01", "right") == [1, 2, 3, 4]
+    assert keys("2019-01-01", "today", "neither") == [3, 4]
+    with pytest.raises(ValueError):
+        technical.filter_date_range(rows, "t", "creation", "today", "open")
+
+
+def test_ledger_rows_by_type(spark):
+    acts = frame(spark, "activities", [
+        activity(1, 1, 0, "2020-01-02", "Trades", " aaa.to ", 10, -1000, currency=None),
+        activity(1, 1, 0, "2020-01-02", "Trades", " aaa.to ", 10, -1000, currency=None),
+        activity(1, 1, 1, "2020-01-03", "Dividends", "BBB", 7, 12),
+        activity(1, 1, 2, "2020-01-03", "Deposits", None, 0, 500),
+    ])
+    trades = ledger.normalize_trades(acts).collect()
+    assert [(r.symbol, r.quantity, r.total_cost, r.currency) for r in trades] == [
+        ("AAA.TO", Decimal("10.0000"), Decimal("-1000.0000"), "CAD")
+    ]
+    divs = ledger.dividends_as_trades(acts).collect()
+    assert [(r.symbol, r.quantity, r.total_cost) for r in divs] == [("BBB", Decimal("0.0000"), Decimal("12.0000"))]
