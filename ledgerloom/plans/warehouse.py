@@ -301,7 +301,8 @@ def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: li
     existing = _read(spark, path)
     if existing is None:
         new.write.mode("overwrite").partitionBy(MONTH).parquet(path)
-        return new.select(MONTH).distinct().count()
+        # Months are directory names of the stored fact: counting them reads no row data.
+        return spark.read.parquet(path).select(MONTH).distinct().count()
     existing = existing.select(*new.columns)
     months = changed_months(new, existing)
     if not months:
