@@ -169,3 +169,33 @@ def test_changed_months_compares_rows_only_where_fingerprints_differ(spark):
     # A null moved to the other column is a different row.
     swapped = spark.createDataFrame([(1, None, "a", 202401)], schema)
     assert warehouse.changed_months(swapped, stored) == [202401]
+
+
+def test_migration_round_trips_the_flat_tables(spark, sf001, scratch):
+    flat = jobs._star_input(Landed(spark, sf001))
+    loc = os.path.join(scratch, "star")
+    warehouse.load_star(spark, flat, loc)
+    star = warehouse.read_star(spark, loc)
+    symbols = star["symbols"].select("symbol_id", "symbol")
+    dates = star["dates"]
+    for name, key in [("accounts", ["account_id"]), ("symbols", ["symbol"]), ("dates", ["date"])]:
+        assert star[name].select(*key).distinct().count() == star[name].count()
+    assert star["symbols"].select("symbol_id").distinct().count() == star["symbols"].count()
+
+    positions = star["positions"].join(symbols, "symbol_id").join(dates, "date_id")
+    assert _rows(positions.select("account_id", "date", "symbol", "value")) == _rows(
+        flat.positions.select("account_id", "date", "symbol", "value")
+    )
+    trades = star["trades"].join(symbols, "symbol_id").join(dates, "date_id")
+    resolvable = flat.trades.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
+    assert _rows(trades.select("account_id", "response_seq", "item_no", "date", "symbol", "quantity", "value")) == _rows(
+        resolvable.select("account_id", "response_seq", "item_no", "date", "symbol", "quantity", "total_cost")
+    )
+    transfers = star["transfers"].join(dates, "date_id")
+    assert _rows(transfers.select("account_id", "response_seq", "item_no", "date", "deposit")) == _rows(
+        flat.transfers.where(F.col("date").isNotNull()).select("account_id", "response_seq", "item_no", "date", "added")
+    )
+    rates = star["exchange_rate"].join(dates, "date_id")
+    assert _rows(rates.select("date", "cad_usd")) == _rows(flat.rates.select("date", "rate"))
+    referenced = star["positions"].select("account_id").unionByName(star["trades"].select("account_id"))
+    assert referenced.join(star["accounts"], "account_id", "left_anti").count() == 0
