@@ -56,12 +56,12 @@ def distinct_records(activities: DataFrame) -> DataFrame:
 def records_by_response(rows: DataFrame, day: str) -> DataFrame:
     """One row per record, hash-partitioned by ``(account_id, day, response_seq)``.
 
-    Copies of a record are identical, so they meet in one partition and the
-    de-duplication needs no shuffle of its own; the per-response totals, the running
+    Copies of a record are identical, so they meet in one partition and one row per
+    record key is kept (hashing the key, not the whole row) without a shuffle of its own; the per-response totals, the running
     positions inside a response and the join back to response offsets that follow
     (``functions.plan.running_sum``) use the same partitioning. A very active account is
     spread over its responses. ``day`` must be a column of ``rows``."""
-    return rows.repartition("account_id", day, "response_seq").distinct()
+    return rows.repartition("account_id", day, "response_seq").dropDuplicates(["account_id", day, "response_seq", "item_no"])
 
 
 def with_record_fields(activities: DataFrame) -> DataFrame:
