@@ -8,6 +8,7 @@
   running ``last(..., ignorenulls=True)``; no inequality join, no pairs.
 * ``latest_per_key``: the newest version of each row by an ordering, as a
   partial (map-side) aggregate.
+* ``exact_median``: an exact median per group from running counts of distinct values.
 * ``bounded_broadcast``: a broadcast hint only after the row count is checked.
 * ``materialized``: a small derived table that several parts of one plan read,
   written once to the session's checkpoint folder.
@@ -106,6 +107,36 @@ def ordinal(
     return counted.drop("_one")
 
 
+def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str, count_out: str) -> DataFrame:
+    """Exact median of the non-null ``value`` per ``by`` (the mean of the two middle values for an
+    even count), with the number of values used; one row per group with a value.
+
+    Equal values are counted once per group first (a partial aggregate), then each distinct
+    value's running count is found block-wise over coarse and fine value buckets (rounding is
+    monotone, so bucket order is value order). The middle ranks are picked from those counts,
+    so no task ever holds a whole group, however many values it has."""
+    by = list(by)
+    values = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    values = values.withColumn("_b1", F.bround(F.col(value), 0)).withColumn("_b2", F.bround(F.col(value), 4))
+    ranked = running_sum(values, by, ["_b1", "_b2"], [value], "_c", "_upto")
+    totals = values.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    ranked = ranked.join(totals, by, "inner")
+    # Middle ranks, 1-based: equal for an odd count, adjacent for an even one.
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    first = F.col("_upto") - F.col("_c") + 1
+
+    def covers(rank):
+        return (first <= rank) & (rank <= F.col("_upto"))
+
+    picked = ranked.where(covers(lo) | covers(hi)).groupBy(*by).agg(
+        F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
+        F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
+        F.max("_n").alias(count_out),
+    )
+    return picked.select(*by, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5).alias(out), count_out)
+
+
 def _asof(
     left: DataFrame,
     right: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import CANADIAN_LISTING, MONEY, money
 from ledgerloom.functions.fx import with_rate_on
+from ledgerloom.functions.plan import exact_median
 from ledgerloom.sources.snapshots import latest_balances, read_positions
 
 CASH = "cash"
@@ -25,8 +26,9 @@ def implied_fx_rate(balances: DataFrame) -> DataFrame:
 
 def daily_exchange_rate(balances: DataFrame) -> DataFrame:
     """One CAD-per-USD rate per date: the median of all accounts' implied rates that day."""
-    rates = implied_fx_rate(balances).where(F.col("rate").isNotNull())
-    return rates.groupBy("date").agg(F.median("rate").alias("rate"), F.count("rate").alias("accounts"))
+    # A date's group holds one rate per account, so the median is taken from running counts
+    # rather than from all of a date's rates in one buffer.
+    return exact_median(implied_fx_rate(balances), ["date"], "rate", "rate", "accounts")
 
 
 def value_positions(positions: DataFrame, fx: DataFrame) -> DataFrame:

@@ -188,3 +188,27 @@ def test_ledger_rows_by_type(spark):
     ]
     divs = ledger.dividends_as_trades(acts).collect()
     assert [(r.symbol, r.quantity, r.total_cost) for r in divs] == [("BBB", Decimal("0.0000"), Decimal("12.0000"))]
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from ledgerloom.functions.plan import exact_median
+
+    rng = random.Random(3)
+    rows = [("hot", rng.choice([1.25, 1.3, 1.3, 1.35]) + rng.choice([0.0, 1e-7, 0.5])) for _ in range(3001)]
+    rows += [("even", v) for v in (4.0, -2.0, 10.0, 1.0)]
+    rows += [("one", 7.5), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0), ("ties", 9.0)]
+    rows += [("nulls", None), ("nulls", 3.0), ("only_null", None)]
+    rows += [("wide", v) for v in (1e12, -1e12, 0.0, 123.456, 0.001)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.m, r.n) for r in exact_median(df, ["g"], "v", "m", "n").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g][1] == len(vs)
+        assert got[g][0] == pytest.approx(statistics.median(vs), rel=1e-12, abs=1e-12)
