@@ -370,9 +370,12 @@ def lookup_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.lookup_symbols(t.watchlist_entries, t.symbols)
 
 
-def read_executions(spark: SparkSession, folder: str, start=PAYLOAD_START, end=PAYLOAD_END) -> DataFrame:
-    """Typed fills within a time range."""
-    return payloads.read_executions(Landed(spark, folder).executions, start, end)
+def read_executions(spark: SparkSession, folder: str, start=PAYLOAD_START, end=PAYLOAD_END,
+                    location: str | None = None) -> DataFrame:
+    """Typed fills within a time range; unreadable payloads are written aside with their row
+    and reason under ``location`` (``rejected_executions``)."""
+    rejects = f"{_where(spark, location, 'read_executions').rstrip('/')}/rejected_executions"
+    return payloads.read_executions(Landed(spark, folder).executions, start, end, rejects)
 
 
 def read_orders(spark: SparkSession, folder: str, start=PAYLOAD_START, end=PAYLOAD_END, state_filter="All",

@@ -35,13 +35,24 @@ def _parsed(df: DataFrame, fields: str, required: Sequence[str]) -> DataFrame:
     return p.withColumn("_ok", ok)
 
 
+def _execution_reject_reason():
+    return (
+        F.when(F.col("_j._corrupt").isNotNull(), F.lit("invalid_json"))
+        .when(F.col("_j.id").isNull(), F.lit("missing_id"))
+        .when(F.col("_j.timestamp").isNull(), F.lit("missing_timestamp"))
+        .when(F.col("_at").isNull(), F.lit("invalid_timestamp"))
+    )
+
+
 def parse_executions(executions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fills, rejected rows). Identical rows count once; one fill per execution id."""
+    """(fills, rejected rows with a ``reject_reason``). Identical rows count once; one fill
+    per execution id."""
     rows = executions.distinct()
-    p = _parsed(rows, EXECUTION_FIELDS, ["id", "timestamp"])
-    p = p.withColumn("_at", iso_local_time("_j.timestamp"))
-    good = p.where(F.col("_ok") & F.col("_at").isNotNull())
-    rejected = p.where(~(F.col("_ok") & F.col("_at").isNotNull())).select(*executions.columns)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    p = rows.withColumn("_j", F.from_json("payload", EXECUTION_FIELDS + ", _corrupt string", options))
+    p = p.withColumn("_at", iso_local_time("_j.timestamp")).withColumn("reject_reason", _execution_reject_reason())
+    good = p.where(F.col("reject_reason").isNull())
+    rejected = p.where(F.col("reject_reason").isNotNull()).select(*executions.columns, "reject_reason")
     fills = good.select(
         F.col("_j.id").alias("execution_id"),
         "account_id",
@@ -62,9 +73,12 @@ def parse_executions(executions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fills, rejected
 
 
-def read_executions(executions: DataFrame, start, end) -> DataFrame:
-    """Fills with start <= executed_at < end (local times)."""
-    fills, _ = parse_executions(executions)
+def read_executions(executions: DataFrame, start, end, rejects_location: str | None = None) -> DataFrame:
+    """Fills with start <= executed_at < end (local times). Rows whose payload cannot be read
+    are written with their reason to ``rejects_location`` when it is given."""
+    fills, rejected = parse_executions(executions)
+    if rejects_location is not None:
+        rejected.write.mode("overwrite").parquet(rejects_location)
     at = F.col("executed_at")
     return fills.where((at >= F.lit(start).cast("timestamp_ntz")) & (at < F.lit(end).cast("timestamp_ntz")))
 

@@ -154,9 +154,23 @@ def test_unparseable_executions_are_kept_aside(spark, sf01):
     distinct = t.executions.distinct()
     assert fills.count() + rejected.count() >= distinct.count() - fills.groupBy("execution_id").count().where("count > 1").count()
     assert rejected.where(F.col("payload").isNull()).count() == 0
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     assert fills.select("execution_id").distinct().count() == fills.count()
 
 
+def test_execution_rejects_are_written_with_a_reason(spark, scratch):
+    # Made-up payloads: one good fill, one truncated, one without a time, one without an id.
+    good = '{"id": 1, "orderId": 9, "symbol": "AAA", "quantity": 1, "timestamp": "2024-07-02T10:00:00.000000-04:00"}'
+    rows = [(1, 1, dt.date(2024, 7, 2), good), (1, 2, dt.date(2024, 7, 2), '{"id": 2, "time'),
+            (1, 3, dt.date(2024, 7, 2), '{"id": 3}'), (1, 4, dt.date(2024, 7, 2), '{"timestamp": "2024-07-02"}')]
+    raw = frame(spark, "executions", rows)
+    where = os.path.join(scratch, "rejects")
+    fills = payloads.read_executions(raw, "2024-07-01 00:00:00", "2024-08-01 00:00:00", where)
+    assert [r.execution_id for r in fills.collect()] == [1]
+    kept = {r.response_seq: r.reject_reason for r in spark.read.parquet(where).collect()}
+    assert kept == {2: "invalid_json", 3: "missing_timestamp", 4: "missing_id"}
+
+
 def test_changed_months_compares_rows_only_where_fingerprints_differ(spark):
     schema = "k int, v string, w string, month int"
     stored = spark.createDataFrame([(1, "a", None, 202401), (2, None, "b", 202401), (3, "c", "c", 202402)], schema)
