@@ -465,12 +465,17 @@ def upsert_dimensions(spark: SparkSession, folder: str, cutoff=DIMENSION_CUTOFF)
     return warehouse.upsert_dimensions(t.activities, t.position_snapshots, cutoff)
 
 
-def resolve_fact_keys(spark: SparkSession, folder: str, as_of=AS_OF, cutoff=DIMENSION_CUTOFF) -> DataFrame:
-    """Trades fact with dimension ids."""
+def resolve_fact_keys(spark: SparkSession, folder: str, as_of=AS_OF, cutoff=DIMENSION_CUTOFF,
+                      location: str | None = None) -> DataFrame:
+    """Trades fact with dimension ids. Rows that do not resolve are written with their
+    unresolved key and reason under ``location`` (``rejected_trades``)."""
     t = Landed(spark, folder)
-    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
+    where = _where(spark, location, "resolve_fact_keys").rstrip("/")
+    # The ledger feeds both outputs: computed once, lineage cut.
+    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of).checkpoint(eager=True)
     dims = warehouse.symbol_dimension(t.activities, t.position_snapshots, cutoff)
-    facts, _ = warehouse.resolve_fact_keys(led, dims, t.accounts)
+    facts, rejects = warehouse.resolve_fact_keys(led, dims, t.accounts)
+    rejects.write.mode("overwrite").parquet(f"{where}/rejected_trades")
     return facts
 
 

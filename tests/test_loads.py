@@ -213,3 +213,12 @@ def test_migration_round_trips_the_flat_tables(spark, sf001, scratch):
     assert _rows(rates.select("date", "cad_usd")) == _rows(flat.rates.select("date", "rate"))
     referenced = star["positions"].select("account_id").unionByName(star["trades"].select("account_id"))
     assert referenced.join(star["accounts"], "account_id", "left_anti").count() == 0
+
+
+def test_fact_key_job_keeps_rejects_aside(spark, sf001, scratch):
+    facts = jobs.resolve_fact_keys(spark, sf001, location=scratch)
+    rejects = spark.read.parquet(os.path.join(scratch, "rejected_trades"))
+    t = Landed(spark, sf001)
+    led = jobs.ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, dt.date(2025, 6, 30), end=dt.date(2025, 6, 30))
+    assert facts.count() + rejects.count() == led.count()
+    assert "reason" in rejects.columns
