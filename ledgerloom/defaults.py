@@ -14,8 +14,8 @@ TA_INTERVAL = "OneDay"
 BENCH_START = dt.date(2022, 1, 1)
 BENCH_MEMBERS = ("ZQA.TO", "ZIX.TO", "ZSPX")
 EXPECTED_RATE = 0.02
-# Landing-time cut-off splitting stored from incoming activity records.
-LOAD_CUTOFF = "2024-07-01 00:00:00"
+# Landing-time cut-off splitting stored from incoming activity records (an instant, in UTC).
+LOAD_CUTOFF = "2024-07-01 00:00:00+00:00"
 # Symbols first seen on or before this date form the first dimension batch.
 DIMENSION_CUTOFF = dt.date(2024, 1, 1)
 # Intrabar move (percent) that counts as a signal for daily bars.

@@ -15,7 +15,7 @@ _LOCAL = (
     "try_cast(replace(regexp_extract({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})T(\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?)', 0), "
     "'T', ' ') AS TIMESTAMP)"
 )
-_CUTOFF = f"TIMESTAMPTZ '{LOAD_CUTOFF}+00'"
+_CUTOFF = f"TIMESTAMPTZ '{LOAD_CUTOFF}'"
 
 READ_ACCOUNTS_SQL = """SELECT account_id,
   CAST(row_number() OVER (ORDER BY number, account_id) - 1 AS INTEGER) AS account_index,
