@@ -9,6 +9,7 @@
 * ``latest_per_key``: the newest version of each row by an ordering, as a
   partial (map-side) aggregate.
 * ``exact_median``: an exact median per group from running counts of distinct values.
+* ``concurrently``: independent actions submitted as concurrent jobs.
 * ``bounded_broadcast``: a broadcast hint only after the row count is checked.
 * ``materialized``: a small derived table that several parts of one plan read,
   written once to the session's checkpoint folder.
@@ -16,7 +17,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from ledgerloom.functions.columns import col_of
 from ledgerloom.session import run_folder
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+T = TypeVar("T")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -49,6 +53,15 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def concurrently(actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Runs independent Spark actions (writes, checkpoints) from driver threads and returns
+    their results by name. Small jobs then share the executors instead of queuing one
+    after another; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple. Runs as a partial
     aggregate, so repeated rows of a hot key are reduced before the shuffle."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import clean_symbol, iso_day, month_of, yyyymmdd
-from ledgerloom.functions.plan import bounded_broadcast, ordinal
+from ledgerloom.functions.plan import bounded_broadcast, concurrently, ordinal
 from ledgerloom.operators.holdings import CASH
 from ledgerloom.session import path_exists
 from ledgerloom.sources.activities import distinct_records
@@ -319,13 +319,12 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
     """Write dimensions, then the four facts, idempotently. Returns months rewritten per fact."""
     # Each input feeds a dimension and a fact: compute it once and cut the lineage
     # (a reliable checkpoint survives the loss of executors).
-    flat = FlatTables(
-        positions=flat.positions.checkpoint(eager=True),
-        trades=flat.trades.checkpoint(eager=True),
-        transfers=flat.transfers.checkpoint(eager=True),
-        rates=flat.rates.checkpoint(eager=True),
-        symbol_names=flat.symbol_names,
-    )
+    # The four are independent, so they run as concurrent jobs.
+    stored = concurrently({
+        name: (lambda df=getattr(flat, name): df.checkpoint(eager=True))
+        for name in ("positions", "trades", "transfers", "rates")
+    })
+    flat = FlatTables(**stored, symbol_names=flat.symbol_names)
     dims = {name: _path(location, f"dims/{name}") for name in ("accounts", "symbols", "dates")}
     facts = {name: _path(location, f"facts/{name}") for name in ("positions", "trades", "transfers", "exchange_rate")}
 
@@ -388,12 +387,13 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         fact_id("date").alias("ex_id"), yyyymmdd("date").alias("date_id"), F.col("rate").alias("cad_usd"),
         month_of("date").alias(MONTH),
     )
-    return {
-        "positions": merge_months(spark, facts["positions"], positions, ["account_id", "date_id"]),
-        "trades": merge_months(spark, facts["trades"], trades, ["trade_id"]),
-        "transfers": merge_months(spark, facts["transfers"], transfers, ["transfer_id"]),
-        "exchange_rate": merge_months(spark, facts["exchange_rate"], rates, ["date_id"]),
-    }
+    # Each fact lives in its own folder, so the merges are independent concurrent jobs.
+    return concurrently({
+        "positions": lambda: merge_months(spark, facts["positions"], positions, ["account_id", "date_id"]),
+        "trades": lambda: merge_months(spark, facts["trades"], trades, ["trade_id"]),
+        "transfers": lambda: merge_months(spark, facts["transfers"], transfers, ["transfer_id"]),
+        "exchange_rate": lambda: merge_months(spark, facts["exchange_rate"], rates, ["date_id"]),
+    })
 
 
 def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
