@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.plan import concurrently
+
 FLAT_SCHEMAS: dict[str, str] = {
     "positions": "account_id bigint, date date, symbol string, value decimal(18,4)",
     "balances": (
@@ -47,15 +49,19 @@ def _path(location: str, name: str) -> str:
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str, after="2000-01-01") -> DataFrame:
     """Append each flat table's rows dated after ``after``, columns in the fixed order.
     Returns (table_name, rows_appended)."""
-    counts = []
-    for name in FLAT_SCHEMAS:
+
+    def append(name: str) -> int:
         df = tables[name].where(F.col("date") > F.lit(after).cast("date")).select(*flat_columns(name))
         # Counted and written from one computation; lost blocks are recomputed from lineage.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        counts.append((name, df.count()))
+        n = df.count()
         df.write.mode("append").parquet(_path(location, name))
         df.unpersist()
-    return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
+        return n
+
+    # The five tables are independent, so they are written as concurrent jobs.
+    counts = concurrently({name: (lambda name=name: append(name)) for name in FLAT_SCHEMAS})
+    return spark.createDataFrame([(name, counts[name]) for name in FLAT_SCHEMAS], "table_name string, rows_appended bigint")
 
 
 def load_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -67,7 +73,8 @@ def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], locati
     """Write a copy of each table under ``copy_date = as_of``; a rerun for the same date
     replaces only that date's copy. Returns (table_name, row_count) read from the copies."""
     day = F.lit(as_of).cast("date")
-    for name, df in tables.items():
+
+    def copy(name: str, df: DataFrame) -> None:
         (
             df.withColumn(COPY_PARTITION, day)
             .write.mode("overwrite")
@@ -75,6 +82,8 @@ def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], locati
             .partitionBy(COPY_PARTITION)
             .parquet(_path(location, name))
         )
+
+    concurrently({name: (lambda name=name, df=df: copy(name, df)) for name, df in tables.items()})
     parts = [
         read_snapshot(spark, location, name, as_of).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
