@@ -336,10 +336,8 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
     )
     stored_accounts = _read(spark, dims["accounts"])
     new_accounts = accounts if stored_accounts is None else accounts.join(stored_accounts, "account_id", "left_anti")
-    new_accounts.write.mode("append").parquet(dims["accounts"])
 
     symbols = flat.positions.select("symbol").unionByName(flat.trades.select("symbol"))
-    sym_dim = append_dimension(spark, dims["symbols"], symbols, "symbol", "symbol_id", flat.symbol_names)
 
     dates = (
         flat.positions.select("date")
@@ -351,9 +349,14 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
     new_dates = date_dimension(dates)
     if stored_dates is not None:
         new_dates = new_dates.join(stored_dates.select("date_id"), "date_id", "left_anti")
-    new_dates.write.mode("append").parquet(dims["dates"])
 
-    sym_ids = sym_dim.select("symbol", "symbol_id")
+    # The three dimensions are independent of each other; the facts need the symbol ids.
+    written = concurrently({
+        "accounts": lambda: new_accounts.write.mode("append").parquet(dims["accounts"]),
+        "symbols": lambda: append_dimension(spark, dims["symbols"], symbols, "symbol", "symbol_id", flat.symbol_names),
+        "dates": lambda: new_dates.write.mode("append").parquet(dims["dates"]),
+    })
+    sym_ids = written["symbols"].select("symbol", "symbol_id")
     positions = flat.positions.join(sym_ids, "symbol", "inner").select(
         fact_id("account_id", "date", "symbol").alias("position_id"),
         "account_id",
