@@ -517,7 +517,7 @@ def _star_input(t: Landed, as_of=None) -> warehouse.FlatTables:
         day = F.lit(as_of).cast("date")
         pos, bal, acts = (df.where(F.col("snapshot_date") <= day) for df in (pos, bal, acts))
     run_as_of = as_of or AS_OF
-    names = market.latest_symbols(t.symbols).groupBy(clean_symbol("symbol").alias("symbol")).agg(
+    names = market.latest_symbols(t.symbols, ["symbol", "description"]).groupBy(clean_symbol("symbol").alias("symbol")).agg(
         F.max_by("description", "symbol_id").alias("name")
     )
     return warehouse.FlatTables(

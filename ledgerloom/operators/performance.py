@@ -149,7 +149,7 @@ def benchmark_index(candles: DataFrame, members: Sequence[str], start, end) -> D
     members = list(members)
     if not members:
         raise ValueError("members must not be empty")
-    bars = candle_bars(candles, ["OneDay"]).where(
+    bars = candle_bars(candles, ["OneDay"], ["symbol", "close"]).where(
         F.col("symbol").isin(members)
         & (F.col("bar_day") >= F.lit(start).cast("date"))
         & (F.col("bar_day") <= F.lit(end).cast("date"))

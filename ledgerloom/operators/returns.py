@@ -19,7 +19,7 @@ def _as_date(value) -> dt.date:
 
 def last_daily_close(candles: DataFrame, as_of, key: str = "symbol_id") -> DataFrame:
     """(key, close): the close of the latest OneDay bar dated before ``as_of``."""
-    bars = candle_bars(candles, ["OneDay"]).where(F.col("bar_day") < F.lit(as_of).cast("date"))
+    bars = candle_bars(candles, ["OneDay"], ["symbol", "close"]).where(F.col("bar_day") < F.lit(as_of).cast("date"))
     if key == "symbol":
         bars = bars.withColumn("symbol", clean_symbol("symbol"))
     return bars.groupBy(key).agg(F.max_by("close", "bar_start").alias("close"))
@@ -32,7 +32,9 @@ def _in_base(mark, currency, rate):
 def mark_prices(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of) -> DataFrame:
     """Per symbol_id of the master: the last daily close before ``as_of`` (else the previous
     close), in CAD at the ``as_of`` rate. Null without a price or a needed rate."""
-    syms = latest_symbols(symbols).select("symbol_id", "symbol", "currency", "prev_day_close_price")
+    syms = latest_symbols(symbols, ["symbol", "currency", "prev_day_close_price"]).select(
+        "symbol_id", "symbol", "currency", "prev_day_close_price"
+    )
     closes = last_daily_close(candles, as_of, "symbol_id")
     marked = syms.join(closes, "symbol_id", "left")
     mark = F.coalesce(F.col("close"), F.col("prev_day_close_price"))
@@ -43,7 +45,8 @@ def mark_prices(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of) ->
 def marks_by_symbol(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of) -> DataFrame:
     """(symbol, mark) keyed by symbol text, for valuing ledger symbols: last daily close
     before ``as_of`` of bars with that symbol, else the master's previous close; in CAD."""
-    syms = latest_symbols(symbols).withColumn("symbol", clean_symbol("symbol"))
+    syms = latest_symbols(symbols, ["symbol", "currency", "prev_day_close_price"])
+    syms = syms.withColumn("symbol", clean_symbol("symbol"))
     syms = syms.groupBy("symbol").agg(
         F.max_by(
             F.struct("currency", "prev_day_close_price"), F.struct("snapshot_date", "symbol_id")
