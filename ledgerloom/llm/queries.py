@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat, packing, quality_rules, ranking
+from ledgerloom.llm import chat, neighbours, packing, quality_rules, ranking, toxicity, warc
 from ledgerloom.llm.text import id_remainder
+from ledgerloom.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +24,9 @@ def filter_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Base statistics of every document and whether it reads like the documents labelled good."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    scored = quality_rules.apply_quality_rules(docs, docs.join(good, "doc_id", "left_semi"))
+    # Labels grow with the corpus: the same merge join at every size.
+    trusted = docs.join(good.hint("merge"), "doc_id", "left_semi")
+    scored = quality_rules.apply_quality_rules(docs, trusted)
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
@@ -65,3 +68,26 @@ def rank_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = ranking.fit_ranking(docs, labels.select("doc_id", F.col("quality").alias("better")))
     held_out = (id_remainder("doc_id", 5) == 0).alias("held_out")
     return ranking.score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; every third part of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(id_remainder("doc_id", 3) != 1)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def archive_pages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Writes all pages as WARC files under ``location`` (by default a new folder below the session's
+    checkpoint folder), reads the archive back and returns what each record says."""
+    location = location or run_folder(spark, "archive_pages")
+    warc.write_warc(_table(spark, folder, "pages"), location)
+    records = warc.read_warc(spark, location, payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all of them."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
