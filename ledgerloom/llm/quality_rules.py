@@ -27,36 +27,34 @@ def _hashes(word_list: Column) -> Column:
     return F.transform(word_list, lambda w: F.xxhash64(w))
 
 
+def _runs(h: Column, n: int) -> Column:
+    """All runs of ``n`` neighbouring elements as structs with fields 0 to n - 1. Lambdas below see
+    only these, never another column: a filter on the result may make the optimizer write a column's
+    expression into its uses, and inside a lambda it would run once per element."""
+    size = F.greatest(F.size(h) - (n - 1), F.lit(0))
+    return F.arrays_zip(*[F.slice(h, i + 1, size).alias(str(i)) for i in range(n)])
+
+
 def _grams(h: Column) -> Column:
     """Buckets of all words and word pairs, from the word hashes."""
-    pairs = F.transform(F.slice(h, 2, F.greatest(F.size(h), F.lit(1))), lambda b, i: F.xxhash64(F.get(h, i), b))
+    pairs = F.transform(_runs(h, 2), lambda x: F.xxhash64(x["0"], x["1"]))
     return F.transform(F.concat(h, pairs), lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int"))
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Adds n_repeat_words, the number of words inside 3-word windows that occur at least twice in
-    the text, from the word hashes ``_h``. Each array that a later step looks up by position is a
-    column of its own, so it is computed once per row."""
-    h = F.col("_h")
-    windows = F.transform(
-        F.slice(h, 3, F.greatest(F.size(h), F.lit(1))), lambda c, i: F.xxhash64(F.get(h, i), F.get(h, i + 1), c)
-    )
+    the text, from the word hashes ``_h``."""
+    windows = F.transform(_runs(F.col("_h"), 3), lambda x: F.xxhash64(x["0"], x["1"], x["2"]))
     df = df.withColumn("_windows", windows)
     placed = F.array_sort(F.transform("_windows", lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
     unique = F.size(F.array_distinct("_windows")) == F.size("_windows")
     df = df.withColumn("_sorted", F.when(~unique, placed))
-    ordered = F.col("_sorted")
-
-    def same(x: Column, j: Column) -> Column:
-        return F.coalesce(x["h"] == F.get(ordered, j)["h"], F.lit(False))
-
-    twice = F.filter(ordered, lambda x, j: same(x, j + 1) | same(x, j - 1))
-    df = df.withColumn("_starts", F.array_sort(F.transform(twice, lambda x: x["i"])))
-    # Overlapping windows share words: each start adds at most the distance to the one before it.
-    added = F.transform(
-        "_starts", lambda p, j: F.least(F.lit(3), p - F.coalesce(F.get(F.col("_starts"), j - 1), F.lit(-3)))
-    )
-    covered = F.aggregate(added, F.lit(0), lambda a, b: a + b)
+    twice = F.filter(_runs(F.col("_sorted"), 2), lambda x: x["0"]["h"] == x["1"]["h"])
+    starts = F.flatten(F.transform(twice, lambda x: F.array(x["0"]["i"], x["1"]["i"])))
+    df = df.withColumn("_starts", F.array_sort(F.array_distinct(starts)))
+    # Overlapping windows share words: a window adds at most the distance to the next one.
+    added = F.transform(_runs(F.col("_starts"), 2), lambda x: F.least(F.lit(3), x["1"] - x["0"]))
+    covered = F.when(F.size("_starts") > 0, F.aggregate(added, F.lit(3), lambda a, b: a + b))
     df = df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     return df.drop("_windows", "_sorted", "_starts")
 

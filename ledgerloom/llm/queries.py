@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat, neighbours, packing, quality_rules, ranking, toxicity, warc
+from ledgerloom.llm import (
+    chat,
+    language_model,
+    neighbours,
+    packing,
+    pieces,
+    quality_rules,
+    ranking,
+    similarity,
+    toxicity,
+    warc,
+)
 from ledgerloom.llm.text import id_remainder
 from ledgerloom.session import run_folder
 
@@ -32,7 +43,7 @@ def filter_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -40,7 +51,7 @@ def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) ->
 
 def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents, tokenized and packed into sequences of 1024 tokens: one row per piece."""
-    content = tokenizer_file(spark, "byte_bpe_50k.json", tokenizers).decode()
+    content = tokenizer_file("byte_bpe_50k.json", tokenizers).decode()
     packed = packing.pack_sequences(_table(spark, folder, "documents"), content)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
@@ -91,3 +102,22 @@ def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched among all of them."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id that links of at least 85 % equal 4-word shingles reach."""
+    return similarity.near_duplicates(_table(spark, folder, "documents"))
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Piece ids of every document, their number, and whether decoding them gives the text back."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs.withColumn("held_out", id_remainder("doc_id", 10) == 0))

@@ -272,10 +272,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 6, seed: int = 11)
         top = order[np.flatnonzero(np.diff(owner[order], append=-1))]
         clean = np.flatnonzero(toxic[owner] == 0)
         chosen = np.concatenate([top, rng.choice(clean, min(len(clean), len(top)), replace=False)])
+        size = int(np.clip(len(chosen) // 25, 16, 256))  # small samples get enough steps too
         for _ in range(4):
             rng.shuffle(chosen)
-            for at in range(0, len(chosen), 256):
-                own = chosen[at : at + 256]
+            for at in range(0, len(chosen), size):
+                own = chosen[at : at + size]
                 _, grads, _ = gradients(net, x_of[numbers[:, own]], mask[:, own], toxic[owner[own]])
                 step += 1
                 for k, g in grads.items():
