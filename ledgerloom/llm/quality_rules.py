@@ -18,7 +18,7 @@ from ledgerloom.llm.text import WORD, constant_array, words
 
 BUCKETS = 16_384
 #: Mean log ratio per n-gram that a kept document reaches.
-THRESHOLD = -0.05
+THRESHOLD = -0.07
 SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 
