@@ -11,6 +11,7 @@ shared folder; tokens look them up by joins.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,26 +58,29 @@ def _discounted(c: Column, factors: Mapping[int, float]) -> Column:
     return c * factor
 
 
-def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``held_out``, n_tokens, n_known, train_tokens, base_score and
-    score (both log10 probabilities of the whole text).
+@dataclass(frozen=True)
+class BackoffModel:
+    """Tables: words (w, c, p), pairs (h, w, q: probability of w after h) and weights (h, b: factor of
+    a word's p after h, unless the pair has a q). ``new`` is the share of all unknown words."""
 
-    Rows whose ``held_out`` is false train the model; all are scored. Null texts count as empty and
-    have the end token alone. Repeated rows train once each and score alike. Without any training row
-    every word is unknown. Other columns are ignored.
-    """
-    every = tokens(docs, key, text, held_out)
-    known = every.where("train")
+    words: DataFrame
+    pairs: DataFrame
+    weights: DataFrame
+    new: float
+    total: int
+    types: int
+
+
+def fit(known: DataFrame) -> BackoffModel:
+    """Counts training tokens (h, w) and discounts them."""
     single = materialized(known.groupBy("w").agg(F.count(F.lit(1)).alias("c")), "word_counts")
     pairs = materialized(known.groupBy("h", "w").agg(F.count(F.lit(1)).alias("c")), "pair_counts")
     total, types = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-
     met = _met(single)
     factors = discounts(met)
     # Words met once say how often a new one comes; the discounts free exactly that share.
     new = met.get(1, 0) / total if factors else 1 / (total + 1)
     p = _discounted(F.col("c"), factors) / max(total, 1) * (1 if factors else 1 - new)
-    base = F.log10((F.coalesce("c", F.lit(0)) + 0.1) / (total + 0.1 * (types + 1)))
     single = single.select("w", "c", p.alias("p"))
 
     # One more than the count of the word before leaves room for what never followed it.
@@ -85,10 +89,24 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_o
     kept = kept.select("h", "w", "p", (_discounted(F.col("c"), discounts(_met(pairs))) / (F.col("n") + 1)).alias("q"))
     kept = materialized(kept, "pair_probabilities")
     weights = kept.groupBy("h").agg(((1 - F.sum("q")) / (1 - F.sum("p"))).alias("b"))
+    return BackoffModel(single, kept.select("h", "w", "q"), weights, new, total, types)
 
+
+def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``held_out``, n_tokens, n_known, train_tokens, base_score and
+    score (both log10 probabilities of the whole text).
+
+    Rows whose ``held_out`` is false train the model; all are scored. Null texts count as empty and
+    have the end token alone. Repeated rows train once each and score alike. Without any training row
+    every word is unknown. Other columns are ignored.
+    """
+    every = tokens(docs, key, text, held_out)
+    model = fit(every.where("train"))
+    total, types = model.total, model.types
+    base = F.log10((F.coalesce("c", F.lit(0)) + 0.1) / (total + 0.1 * (types + 1)))
     seen = every.groupBy("row", "h", "w").agg(F.count(F.lit(1)).alias("k"))
-    found = seen.join(single, "w", "left").join(kept.select("h", "w", "q"), ["h", "w"], "left").join(weights, "h", "left")
-    backed = F.coalesce("b", F.lit(1.0)) * F.coalesce("p", F.lit(new))
+    found = seen.join(model.words, "w", "left").join(model.pairs, ["h", "w"], "left").join(model.weights, "h", "left")
+    backed = F.coalesce("b", F.lit(1.0)) * F.coalesce("p", F.lit(model.new))
     scored = found.groupBy("row").agg(
         F.sum("k").alias("n_tokens"),
         F.sum(F.when(F.col("c").isNotNull(), F.col("k")).otherwise(0)).alias("n_known"),

@@ -244,7 +244,9 @@ def near_duplicates(
     often = tokens.groupBy("t").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     common = tokens.join(often, "t").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "t"))).alias("c"))
     prefix = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - (F.col("n") - F.size("c")).cast("int")
-    lists = common.where(prefix > 0).select("id", "n", F.explode(F.slice("c", 1, prefix)["t"]).alias("t"))
+    lists = common.where(prefix > 0).select(
+        "id", F.struct("n", F.size("c").alias("c")).alias("size"), F.explode(F.slice("c", 1, prefix)["t"]).alias("t")
+    )
     lists = _stored(lists, "lists")
     cut = F.transform(
         F.sequence(F.lit(0), F.lit(CUTS - 1)),
@@ -253,20 +255,23 @@ def near_duplicates(
     cuts = sets.join(lists.select("id").distinct(), "id", "left_semi").select("id", "n", F.inline(cut))
     cuts = _stored(cuts, "cuts")
     similar = 100 * F.col("o") >= percent * (F.col("na") + F.col("nb") - F.col("o"))
-    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    # Two sets share at most what either has in common with any other: most edited copies of one text
+    # fail this against each other, as their own changes occur nowhere else.
+    most = F.least("size.c", "other_size.c")
+    fits = 100 * most >= percent * (F.col("size.n") + F.col("other_size.n") - most)
     tested = None
     for turn in range(HUB_ROUNDS + 1):
         here = lists.join(groups, "id")
         if turn < HUB_ROUNDS:
             # Another hub each time: the smallest id first, then by hashes of list and id.
             order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "t", "id")
-            first = F.min(F.struct(order.alias("o"), "id", "n", "group")).alias("h")
+            first = F.min(F.struct(order.alias("o"), "id", "size", "group")).alias("h")
             hub = here.groupBy("t").agg(first, F.min("group").alias("g1"), F.max("group").alias("g2"))
-            others = hub.where("g1 != g2").select("t", "h.id", "h.n", "h.group").toDF("t", "b", "m", "other")
+            others = hub.where("g1 != g2").select("t", "h.id", "h.size", "h.group").toDF("t", "b", "other_size", "other")
         else:
             mixed = here.groupBy("t").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-            here = here.join(mixed.select("t"), "t").select("t", "id", "n", "group")
-            others = here.toDF("t", "b", "m", "other")
+            here = here.join(mixed.select("t"), "t").select("t", "id", "size", "group")
+            others = here.toDF("t", "b", "other_size", "other")
         pairs = here.join(others, "t").where((F.col("group") != F.col("other")) & fits)
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         pairs = _stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
