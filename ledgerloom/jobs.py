@@ -137,6 +137,11 @@ def daily_exchange_rate(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.daily_exchange_rate(Landed(spark, folder).balance_snapshots)
 
 
+def open_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions still held per account and snapshot day, in listing currency."""
+    return holdings.open_positions(Landed(spark, folder).position_snapshots)
+
+
 def value_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Open holdings valued in CAD."""
     t = Landed(spark, folder)

@@ -31,6 +31,14 @@ def daily_exchange_rate(balances: DataFrame) -> DataFrame:
     return exact_median(implied_fx_rate(balances), ["date"], "rate", "rate", "accounts")
 
 
+def open_positions(positions: DataFrame) -> DataFrame:
+    """Holdings with a market value above zero per account and day, in listing currency."""
+    held = read_positions(positions).where(F.col("current_market_value") > 0)
+    return held.select(
+        "account_id", F.col("snapshot_date").alias("date"), "symbol_id", "symbol", "open_quantity", "current_market_value"
+    )
+
+
 def value_positions(positions: DataFrame, fx: DataFrame) -> DataFrame:
     """Open holdings (market value > 0) in CAD per account and day: Canadian listings as is,
     others at the rate in force on the snapshot date."""

@@ -140,9 +140,9 @@ marks AS (
   SELECT coalesce(c.symbol, m.symbol) AS symbol, m.currency, coalesce(c.close, m.prev) AS mark
   FROM close_by_text c FULL OUTER JOIN master_by_text m ON c.symbol = m.symbol),
 marks_cad AS (
-  SELECT symbol,
-    CAST(round(CASE WHEN coalesce(currency, CASE WHEN contains(symbol, '.TO') THEN 'CAD' ELSE 'USD' END) = 'USD'
-               THEN mark * (SELECT rate FROM run_rate) ELSE mark END, 4) AS DECIMAL(18,4)) AS mark
+  SELECT symbol, CAST(mark AS DECIMAL(12,4)) AS mark,
+    CAST(CASE WHEN coalesce(currency, CASE WHEN contains(symbol, '.TO') THEN 'CAD' ELSE 'USD' END) = 'USD'
+         THEN (SELECT rate FROM run_rate) ELSE 1 END AS DECIMAL(12,8)) AS factor
   FROM marks),
 per_symbol AS (
   SELECT account_id, symbol, sum(quantity) AS q, sum(total_cost) AS c, max(date) AS last_date
@@ -150,7 +150,7 @@ per_symbol AS (
   GROUP BY account_id, symbol)
 SELECT p.account_id, p.symbol, CAST(max(p.last_date) OVER (PARTITION BY p.account_id) AS DATE) AS date,
   CAST(CASE WHEN q > 0 THEN q END AS DECIMAL(18,4)) AS quantity,
-  CAST(round(CASE WHEN q > 0 THEN c + q * m.mark ELSE c END, 4) AS DECIMAL(18,4)) AS net_profit,
+  CAST(round(CASE WHEN q > 0 THEN CAST(c AS DECIMAL(20,4)) + CAST(q AS DECIMAL(14,4)) * m.mark * m.factor ELSE c END, 4) AS DECIMAL(18,4)) AS net_profit,
   CASE WHEN q > 0 THEN 'open' WHEN q = 0 THEN 'closed' ELSE 'assumed_split' END AS status
 FROM per_symbol p LEFT JOIN marks_cad m ON p.symbol = m.symbol"""
 

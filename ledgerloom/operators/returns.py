@@ -43,8 +43,9 @@ def mark_prices(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of) ->
 
 
 def marks_by_symbol(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of) -> DataFrame:
-    """(symbol, mark) keyed by symbol text, for valuing ledger symbols: last daily close
-    before ``as_of`` of bars with that symbol, else the master's previous close; in CAD."""
+    """(symbol, mark, factor) keyed by symbol text, for valuing ledger symbols: last daily close
+    before ``as_of`` of bars with that symbol, else the master's previous close, in listing
+    currency and not rounded; ``factor`` converts it to CAD."""
     syms = latest_symbols(symbols, ["symbol", "currency", "prev_day_close_price"])
     syms = syms.withColumn("symbol", clean_symbol("symbol"))
     syms = syms.groupBy("symbol").agg(
@@ -56,7 +57,8 @@ def marks_by_symbol(candles: DataFrame, symbols: DataFrame, fx: DataFrame, as_of
     both = closes.join(syms, "symbol", "full_outer")
     mark = F.coalesce(F.col("close"), F.col("prev"))
     currency = listing_currency("symbol", "currency")
-    return both.select("symbol", _in_base(mark, currency, rate_at(fx, as_of)).alias("mark"))
+    factor = F.when(currency == FOREIGN_CURRENCY, rate_at(fx, as_of)).otherwise(F.lit(1)).cast("decimal(12,8)")
+    return both.select("symbol", mark.cast(MONEY).alias("mark"), factor.alias("factor"))
 
 
 def symbol_returns(
@@ -83,7 +85,9 @@ def symbol_returns(
     valued = per_symbol.join(marks, "symbol", "left")
     q, c = F.col("q"), F.col("c")
     status = F.when(q > 0, "open").when(q == 0, "closed").otherwise("assumed_split")
-    profit = F.when(q > 0, c + q * F.col("mark")).otherwise(c)
+    # Types wide enough for exact products, so the profit is rounded once, at the end.
+    value = (q.cast(MONEY) * F.col("mark")).cast("decimal(24,8)") * F.col("factor")
+    profit = F.when(q > 0, c.cast("decimal(20,4)") + value).otherwise(c)
     # One row per (account, symbol) here, so this window holds an account's symbols only.
     account_last = F.max("last_date").over(Window.partitionBy("account_id"))
     return valued.select(

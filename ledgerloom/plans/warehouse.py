@@ -86,8 +86,8 @@ def upsert_dimensions(activities: DataFrame, positions: DataFrame, cutoff) -> Da
         F.lit("symbol").alias("kind"), F.col("symbol").alias("value"), F.col("symbol_id").alias("id")
     )
     days = activities.select(iso_day("trade_date").alias("date")).unionByName(
-        positions.select(F.col("snapshot_date").alias("date"))
-    )
+        activities.select(F.col("snapshot_date").alias("date"))
+    ).unionByName(positions.select(F.col("snapshot_date").alias("date")))
     dates = date_dimension(days).select(
         F.lit("date").alias("kind"), F.date_format("date", "yyyy-MM-dd").alias("value"), F.col("date_id").alias("id")
     )

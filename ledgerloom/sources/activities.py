@@ -110,7 +110,7 @@ def split_landing(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = landable()
     good = activities.where(ok).select(*_LANDED_FIELDS).withColumn("trade_day", iso_day("trade_date"))
     good = records_by_response(good, "trade_day").withColumn("symbol", clean_symbol("symbol"))
-    bad = with_record_fields(distinct_records(activities.where(~ok)))
+    bad = distinct_records(activities.where(~ok)).withColumn("trade_day", iso_day("trade_date"))
     quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day")
     # Positions are counted per response, offset by earlier responses of the day and
     # earlier days, so one very active account never lands in a single task.

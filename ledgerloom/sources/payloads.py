@@ -37,7 +37,7 @@ def _parsed(df: DataFrame, fields: str, required: Sequence[str]) -> DataFrame:
 
 def _execution_reject_reason():
     return (
-        F.when(F.col("_j._corrupt").isNotNull(), F.lit("invalid_json"))
+        F.when(F.expr("try_parse_json(payload)").isNull(), F.lit("invalid_json"))
         .when(F.col("_j.id").isNull(), F.lit("missing_id"))
         .when(F.col("_j.timestamp").isNull(), F.lit("missing_timestamp"))
         .when(F.col("_at").isNull(), F.lit("invalid_timestamp"))
@@ -48,8 +48,8 @@ def parse_executions(executions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fills, rejected rows with a ``reject_reason``). Identical rows count once; one fill
     per execution id."""
     rows = executions.distinct()
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    p = rows.withColumn("_j", F.from_json("payload", EXECUTION_FIELDS + ", _corrupt string", options))
+    # A field of the wrong type reads as null; only a payload that does not parse is no fill.
+    p = rows.withColumn("_j", F.from_json("payload", EXECUTION_FIELDS, {"mode": "PERMISSIVE"}))
     p = p.withColumn("_at", iso_local_time("_j.timestamp")).withColumn("reject_reason", _execution_reject_reason())
     good = p.where(F.col("reject_reason").isNull())
     rejected = p.where(F.col("reject_reason").isNotNull()).select(*executions.columns, "reject_reason")

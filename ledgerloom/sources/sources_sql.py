@@ -122,6 +122,7 @@ late AS (SELECT symbol, (SELECT count(*) FROM early) + row_number() OVER (ORDER
          FROM first_seen WHERE NOT (f <= DATE '{DIMENSION_CUTOFF}')),
 days AS (
   SELECT {_DAY.format(c='trade_date')} AS d FROM activities
+  UNION SELECT snapshot_date FROM activities
   UNION SELECT snapshot_date FROM position_snapshots)
 SELECT 'symbol' AS kind, symbol AS value, CAST(id AS BIGINT) AS id FROM early
 UNION ALL SELECT 'symbol', symbol, CAST(id AS BIGINT) FROM late

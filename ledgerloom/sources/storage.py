@@ -72,16 +72,10 @@ def load_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str, as_of) -> DataFrame:
     """Write a copy of each table under ``copy_date = as_of``; a rerun for the same date
     replaces only that date's copy. Returns (table_name, row_count) read from the copies."""
-    day = F.lit(as_of).cast("date")
 
     def copy(name: str, df: DataFrame) -> None:
-        (
-            df.withColumn(COPY_PARTITION, day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COPY_PARTITION)
-            .parquet(_path(location, name))
-        )
+        # The date's own folder is overwritten, so an empty table replaces an earlier copy too.
+        df.write.mode("overwrite").parquet(f"{_path(location, name)}/{COPY_PARTITION}={as_of}")
 
     concurrently({name: (lambda name=name, df=df: copy(name, df)) for name, df in tables.items()})
     parts = [

@@ -5,8 +5,8 @@ appends the rest under its own ``ingest_batch`` partition (inside the trade
 month). Writes overwrite that batch's partitions only, so a micro-batch
 replayed after a failure rewrites exactly what it wrote before. A record that
 arrives again in a later file (a replayed response) is dropped by an anti-join
-against earlier batches of the same trade month; joining on the partition
-column lets Spark prune the scan to the months present in the batch.
+against earlier batches of the same trade months. The months of the batch, a
+few numbers, are read first and filter the stored table by partition.
 The stream's progress lives in its checkpoint folder only.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import month_of
+from ledgerloom.functions.columns import iso_day, month_of
 from ledgerloom.session import path_exists
 from ledgerloom.sources.activities import distinct_records, landable, reject_reason, with_record_fields
 from ledgerloom.sources.tables import SCHEMAS
@@ -31,7 +31,7 @@ MONTH = "trade_month"
 def _write_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id: int) -> None:
     base = location.rstrip("/")
     ok = landable()
-    bad = with_record_fields(distinct_records(batch.where(~ok)))
+    bad = distinct_records(batch.where(~ok)).withColumn("trade_day", iso_day("trade_date"))
     quarantine = bad.withColumn("reject_reason", reject_reason()).drop("trade_day").withColumn(BATCH, F.lit(batch_id))
     (
         quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -42,7 +42,9 @@ def _write_batch(spark: SparkSession, location: str, batch: DataFrame, batch_id:
     good = good.select(*STREAM_COLUMNS).withColumn(MONTH, month_of("trade_day"))
     target = f"{base}/activities"
     if path_exists(spark, target):
-        earlier = spark.read.parquet(target).where(F.col(BATCH) < batch_id).select(MONTH, "response_seq", "item_no")
+        months = [row[0] for row in good.select(MONTH).distinct().collect()]
+        earlier = spark.read.parquet(target).where(F.col(MONTH).isin(months) & (F.col(BATCH) < batch_id))
+        earlier = earlier.select(MONTH, "response_seq", "item_no")
         good = good.join(earlier, [MONTH, "response_seq", "item_no"], "left_anti")
     (
         good.withColumn(BATCH, F.lit(batch_id))

@@ -107,6 +107,9 @@ def test_snapshot_rerun_replaces_only_that_date(spark, sf001, scratch):
     assert counts[0].row_count == fewer.count()
     assert _rows(storage.read_snapshot(spark, loc, "activities", d2)) == _rows(t.activities)
     assert _rows(storage.read_snapshot(spark, loc, "activities", d1)) == _rows(fewer)
+    counts = storage.snapshot_tables(spark, {"activities": t.activities.limit(0)}, loc, d1).collect()
+    assert counts[0].row_count == 0
+    assert storage.read_snapshot(spark, loc, "activities", d2).count() == t.activities.count()
 
 
 def test_export_round_trip(spark, sf001, scratch):
@@ -171,6 +174,14 @@ def test_execution_rejects_are_written_with_a_reason(spark, scratch):
     assert kept == {2: "invalid_json", 3: "missing_timestamp", 4: "missing_id"}
 
 
+def test_a_mistyped_field_is_null_and_the_fill_stays(spark):
+    # Made-up payload: valid JSON whose quantity is no number.
+    text = '{"id": 1, "symbol": "AAA", "quantity": "n/a", "timestamp": "2024-07-02T10:00:00.000000-04:00"}'
+    fills, rejected = payloads.parse_executions(frame(spark, "executions", [(1, 1, dt.date(2024, 7, 2), text)]))
+    assert [(r.execution_id, r.symbol, r.quantity) for r in fills.collect()] == [(1, "AAA", None)]
+    assert rejected.count() == 0
+
+
 def test_changed_months_compares_rows_only_where_fingerprints_differ(spark):
     schema = "k int, v string, w string, month int"
     stored = spark.createDataFrame([(1, "a", None, 202401), (2, None, "b", 202401), (3, "c", "c", 202402)], schema)

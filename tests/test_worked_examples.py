@@ -45,6 +45,16 @@ def test_symbol_returns_statuses(spark):
     assert got[3] == (Decimal("50.0000"), None, "assumed_split")
 
 
+def test_profit_is_rounded_once(spark):
+    acts = frame(spark, "activities", [activity(1, 1, 0, "2020-01-02", "Trades", "BBB", "3000.5", -1000, currency="USD")])
+    syms = _symbols(spark, [(2, "BBB", "USD", None)])
+    bars = _candles(spark, [(2, "BBB", "2020-01-10", "10.0001")])
+    out = returns.symbol_returns(acts, pairs(spark), fx(spark, "1.33333333"), syms, bars, "2020-02-01").collect()
+    # -1000 x 1.33333333 rounds to -1333.3333; 3000.5 x 10.0001 x 1.33333333 = 40007.0666...
+    exact = Decimal("-1333.3333") + Decimal("3000.5") * Decimal("10.0001") * Decimal("1.33333333")
+    assert out[0].net_profit == exact.quantize(Decimal("0.0001"), "ROUND_HALF_UP")
+
+
 def test_journal_reconciliation_and_conversion(spark):
     rows = []
     for acct, (u, c, q) in enumerate([(100, -100, -100), (100, -100, -60), (50, -50, -100)], start=1):
