@@ -150,7 +150,7 @@ per_symbol AS (
   GROUP BY account_id, symbol)
 SELECT p.account_id, p.symbol, CAST(max(p.last_date) OVER (PARTITION BY p.account_id) AS DATE) AS date,
   CAST(CASE WHEN q > 0 THEN q END AS DECIMAL(18,4)) AS quantity,
-  CAST(round(CASE WHEN q > 0 THEN CAST(c AS DECIMAL(20,4)) + CAST(q AS DECIMAL(14,4)) * m.mark * m.factor ELSE c END, 4) AS DECIMAL(18,4)) AS net_profit,
+  CAST(round(CASE WHEN q > 0 THEN CAST(c AS DECIMAL(20,4)) + CAST(q AS DECIMAL(38,4)) * m.mark * m.factor ELSE c END, 4) AS DECIMAL(18,4)) AS net_profit,
   CASE WHEN q > 0 THEN 'open' WHEN q = 0 THEN 'closed' ELSE 'assumed_split' END AS status
 FROM per_symbol p LEFT JOIN marks_cad m ON p.symbol = m.symbol"""
 

@@ -149,9 +149,9 @@ def benchmark_index(candles: DataFrame, members: Sequence[str], start, end) -> D
     members = list(members)
     if not members:
         raise ValueError("members must not be empty")
-    bars = candle_bars(candles, ["OneDay"], ["symbol", "close"]).where(
-        F.col("symbol").isin(members)
-        & (F.col("bar_day") >= F.lit(start).cast("date"))
+    # Members are picked before bars are de-duplicated, so the filter reaches the scan.
+    bars = candle_bars(candles.where(F.col("symbol").isin(members)), ["OneDay"], ["symbol", "close"]).where(
+        (F.col("bar_day") >= F.lit(start).cast("date"))
         & (F.col("bar_day") <= F.lit(end).cast("date"))
     )
     closes = bars.groupBy(F.col("symbol").alias("member"), F.col("bar_day").alias("date")).agg(

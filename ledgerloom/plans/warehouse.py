@@ -102,6 +102,12 @@ def fact_id(*cols: str):
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+def record_id():
+    """An exact id of a landed record: its response number, then its position in 20 bits (a response
+    covers days, far from a million records). Distinct records never share it."""
+    return F.shiftleft(F.col("response_seq").cast("long"), 20) + F.col("item_no")
+
+
 def resolve_fact_keys(ledger: DataFrame, symbols_dim: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(trades fact rows, rejects). Symbols and dates become ids; the account must exist.
     Rejects carry the reason and the unresolved key."""
@@ -114,7 +120,7 @@ def resolve_fact_keys(ledger: DataFrame, symbols_dim: DataFrame, accounts: DataF
     )
     rows = rows.withColumn("reason", reason)
     facts = rows.where(F.col("reason").isNull()).select(
-        fact_id("response_seq", "item_no").alias("trade_id"),
+        record_id().alias("trade_id"),
         "account_id",
         "symbol_id",
         yyyymmdd("date").alias("date_id"),
@@ -367,7 +373,7 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         month_of("date").alias(MONTH),
     )
     trades = flat.trades.where(F.col("date").isNotNull()).join(sym_ids, "symbol", "inner").select(
-        fact_id("response_seq", "item_no").alias("trade_id"),
+        record_id().alias("trade_id"),
         "account_id",
         "symbol_id",
         yyyymmdd("date").alias("date_id"),
@@ -378,7 +384,7 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         month_of("date").alias(MONTH),
     )
     transfers = flat.transfers.where(F.col("date").isNotNull()).select(
-        fact_id("response_seq", "item_no").alias("transfer_id"),
+        record_id().alias("transfer_id"),
         "account_id",
         yyyymmdd("date").alias("date_id"),
         F.col("added").alias("deposit"),

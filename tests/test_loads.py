@@ -147,6 +147,7 @@ def test_fact_keys_unique_and_rejects_kept(spark, sf001):
     assert facts.select("trade_id").distinct().count() == facts.count()
     assert facts.count() + rejects.count() == led.count()
     assert {r.reason for r in rejects.collect()} <= {"unknown_account", "unknown_symbol", "unknown_date"}
+    assert facts.where("trade_id != response_seq * 1048576 + item_no").count() == 0
     again, _ = warehouse.resolve_fact_keys(led, dims, some_accounts)
     assert _rows(again) == _rows(facts)
 
