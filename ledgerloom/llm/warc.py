@@ -36,29 +36,21 @@ FILES = "path string, shard long, records long, bytes long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
-def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFrame:
-    """``pages`` (page_id, url, payload) with payload_bytes, payload_digest (SHA-1, hex), record_type
-    and refers_to. Equal payloads are found by SHA-256; only digests that occur more than once are
-    joined back, and their counts are summed before the shuffle, so a payload that a third of the
-    pages share costs its group one row per task."""
-    pages = pages.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    pages = pages.withColumn("_d", F.when(F.col("payload_bytes") >= smallest, F.sha2("payload", 256)))
-    latest = pages.where(F.col("_d").isNotNull()).groupBy("_d").agg(
-        F.max("page_id").alias("_latest"), F.count(F.lit(1)).alias("_n")
-    )
-    shared = latest.where("_n > 1").select("_d", "_latest")
-    marked = pages.withColumn("payload_digest", F.sha1("payload")).join(shared, "_d", "left")
-    revisit = F.coalesce(F.col("page_id") < F.col("_latest"), F.lit(False))
-    return marked.withColumns(
-        {
-            "record_type": F.when(revisit, "revisit").otherwise("response"),
-            "refers_to": F.when(revisit, F.col("_latest")),
-        }
-    ).drop("_d", "_latest")
-
-
-def _record(page_id: int, url: str, kind: str, refers_to: int | None, sha1: str, payload: bytes, date: str) -> bytes:
-    """One uncompressed WARC record. A revisit keeps the digest and length of the payload it omits."""
+def find_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFrame:
+    """The pages (page_id, payload_digest, payload) that repeat the payload of a page with a larger id:
+    page_id, payload_digest and refers_to. Equal payloads are found by SHA-256. Only digests are
+    shuffled, summed up first, so a payload that a third of the pages share costs one row per task."""
+    large = pages.where(F.octet_length("payload") >= smallest)
+    large = large.select("page_id", "payload_digest", F.sha2("payload", 256).alias("d"))
+    latest = large.groupBy("d").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    shared = latest.where("n > 1").select("d", "refers_to")
+    return large.join(shared, "d").where("page_id < refers_to").select("page_id", "payload_digest", "refers_to").distinct()
+
+
+def _record(page_id: int, url: str, refers_to: int | None, sha1: str, payload: bytes, date: str) -> bytes:
+    """One uncompressed WARC record: a revisit if it refers to another page. That keeps the digest and
+    length of the payload it omits."""
+    kind = "response" if refers_to is None else "revisit"
 
     def name(page: int) -> str:
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page}')}>"
@@ -103,6 +95,7 @@ def write_warc(
         F.coalesce("url", F.lit("")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
+    plain = plain.withColumn("payload_digest", F.sha1("payload"))
     lowest, highest, size = plain.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("payload"))).first()
     shards = max(1, -(-(size or 0) // shard_bytes))
     width = ((highest or 0) - (lowest or 0)) // shards + 1
@@ -110,18 +103,21 @@ def write_warc(
     tasks = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Finer ranges than shards, so that every task has work; a file never spans two of them.
     part = F.floor((F.col("page_id") - F.lit(lowest or 0)) / F.lit(max(1, -(-width * shards // tasks)))).cast("long")
+    # What a page refers to travels as a row of its own, sorted before the page: payloads move once.
     ordered = (
-        mark_revisits(plain)
+        plain.withColumn("refers_to", F.lit(None).cast("long"))
+        .unionByName(find_revisits(plain), allowMissingColumns=True)
         .withColumn("shard", shard)
         .withColumn("part", part)
         .repartitionByRange(tasks, "shard", "part")
-        .sortWithinPartitions("shard", "part", "page_id", "url", "payload_digest")
+        .sortWithinPartitions("shard", "part", "page_id", F.isnotnull("payload"), "url", "payload_digest")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = _file_system(location)
         fs.create_dir(root, recursive=True)
         at, number, out, held = None, 0, None, [0, 0]
+        page, refers = None, {}
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -133,6 +129,11 @@ def write_warc(
         for batch in batches:
             for low in range(0, batch.num_rows, 100):
                 for r in batch.slice(low, 100).to_pylist():
+                    if r["page_id"] != page:
+                        page, refers = r["page_id"], {}
+                    if r["payload"] is None:
+                        refers[r["payload_digest"]] = r["refers_to"]
+                        continue
                     here = (r["shard"], r["part"])
                     if out is not None and (here != at or held[1] >= file_bytes):
                         yield close()
@@ -142,9 +143,7 @@ def write_warc(
                         at, held = here, [0, 0]
                         temporary = f"{root}/.{uuid.uuid4().hex}.tmp"
                         out = fs.open_output_stream(temporary, compression=None)
-                    record = _record(
-                        r["page_id"], r["url"], r["record_type"], r["refers_to"], r["payload_digest"], r["payload"], date
-                    )
+                    record = _record(page, r["url"], refers.get(r["payload_digest"]), r["payload_digest"], r["payload"], date)
                     member = gzip.compress(record, 6, mtime=0)
                     out.write(member)
                     held[0] += 1
