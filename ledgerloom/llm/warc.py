@@ -2,8 +2,8 @@
 
 Pages are cut into shards by ranges of their id, sorted, and written by the tasks as gzip members,
 one per record. A file is closed once it holds enough compressed bytes. Headers, record ids and
-digests are made anew from the payload alone, so the same pages always give the same files. A task
-writes under a temporary name and renames a file when it is whole; a repeated task replaces the
+digests are made anew from the payload alone, so the same pages give the same files again (with the
+same number of shuffle partitions, which sets how finely the ranges are cut). A task writes under a temporary name and renames a file when it is whole; a repeated task replaces the
 file with equal bytes. The files of a run are listed in a manifest, written last: without it
 the archive does not exist for the reader.
 
