@@ -24,40 +24,50 @@ LENGTH = 1024
 END_ID = 0
 #: Open sequences per task after which they are filled up and closed.
 MAX_OPEN = 4096
-#: Text fragments whose ids a worker remembers.
+#: Text fragments after which a worker's memory of ids is halved.
 MAX_CACHE = 400_000
-#: White space other than single blanks and line ends: such texts are tokenized as one fragment.
-ODD_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+#: White space other than blanks and line ends (and the mark that cuts fragments): such texts are tokenized as one fragment.
+ODD_SPACE = re.compile("[\0\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
 
 
 class TokenBytes:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    Byte-level BPE splits a text before each single blank between two words, so the ids of a text
-    are those of its blank-led fragments in order. Fragments repeat; each is tokenized once."""
+    Byte-level BPE splits a text before each single blank between two words and around single line
+    ends, so the ids of a text are those of such fragments in order. Fragments repeat; each is
+    tokenized once, and one that ends in a full stop or comma after a letter or digit as two."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def fragments(text: str) -> list[str]:
         if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or ODD_SPACE.search(text):
             return [text]
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+        text = text.replace(" ", "\0 ")
+        return (text if "\n\n" in text else text.replace("\n", "\0\n\0")).split("\0")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self.fragments(t) for t in texts]
-        if len(self.known) > MAX_CACHE:
-            self.known = {}
-        new = list({p for own in pieces for p in own if p not in self.known})
+    def _learn(self, fragments: set[str]) -> None:
+        """Takes over what the older half of the memory has, and tokenizes the rest."""
+        self.known |= {p: self.older[p] for p in fragments if p in self.older}
+        new = [p for p in fragments if p not in self.known]
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
-            for p, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        pieces = [self.fragments(t) for t in texts]
+        if len(self.known) > MAX_CACHE:
+            self.known, self.older = {}, self.known
+        new = {p for own in pieces for p in own if p not in self.known}
+        stopped = {p for p in new if len(p) > 2 and p[-1] in ".," and p[-2].isalnum() and p not in self.older}
+        self._learn((new - stopped) | {p[:-1] for p in stopped} | {".", ","})
+        self.known |= {p: self.known[p[:-1]] + self.known[p[-1]] for p in stopped}
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
