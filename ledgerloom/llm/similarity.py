@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.plan import materialized
+from ledgerloom.llm.hashing import mixed, word_hashes
 
 #: Rounds of comparisons with hubs before the rest is compared pair by pair.
 HUB_ROUNDS = 3
@@ -32,41 +33,16 @@ CUTS = 8
 #: Shingles that a task gathers before it sends them.
 CHUNK = 3_000_000
 LOW = np.uint64((1 << 48) - 1)
-K1, K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 PACKED = "fragment int, chunk long, tokens binary, owners binary, ids binary, sizes binary"
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * K2
-    return (h ^ (h >> np.uint64(29))) * K1
-
-
-def _byte_values() -> np.ndarray:
-    """A fixed 64-bit value per byte. ASCII capitals have the values of their small letters."""
-    with np.errstate(over="ignore"):
-        values = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64) * K1))
-    values[65:91] = values[97:123]
-    return values
-
-
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, and the text each belongs to, ordered by text and hash.
     A text of fewer words gives one shingle of all its words; one without words gives none."""
-    raw = [(t or "").encode("utf-8", "replace") for t in texts]
-    joined = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    ends = np.cumsum([len(r) + 1 for r in raw])
-    inside = (joined != 32) & ((joined < 9) | (joined > 13))
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    places = np.flatnonzero(inside)
-    first = np.searchsorted(places, starts)
-    lengths = np.diff(first, append=len(places))
+    word, owner = word_hashes(texts)
+    if not len(word):
+        return word, owner
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(lengths.max(), K1 | np.uint64(1)), dtype=np.uint64)
-        spot = np.arange(len(places)) - np.repeat(first, lengths)
-        word = _mixed(np.add.reduceat(_byte_values()[joined[places]] * powers[spot], first))
-        owner = np.searchsorted(ends, starts, side="right")
         count = np.bincount(owner, minlength=len(texts))
         begin = np.cumsum(count) - count
         left = count[owner] - (np.arange(len(word)) - begin[owner])  # words from here to the text's end
@@ -74,7 +50,7 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
         h = np.zeros(len(word), np.uint64)
         padded = np.concatenate([word, np.zeros(words, np.uint64)])
         for i in range(words):
-            h = _mixed(h + np.where(left > i, padded[i : i + len(word)], np.uint64(0)) + np.uint64(i))
+            h = mixed(h + np.where(left > i, padded[i : i + len(word)], np.uint64(0)) + np.uint64(i))
     h, owner = h[used], owner[used]
     order = np.lexsort((h, owner))
     h, owner = h[order], owner[order]

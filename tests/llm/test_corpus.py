@@ -187,22 +187,53 @@ def test_gradients_match_differences():
         assert abs((losses[0] - losses[1]) / 2e-2 - grads[name][at]) < 1e-3, name
 
 
-def test_pair_probabilities_sum_to_one(spark):
-    rows = [(i, sentence(i, 40), i % 10 == 0) for i in range(200)] + [(200, None, True), (201, "unheard Words", True)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
-    assert got[200].n_tokens == 1 and got[201].n_known == 1
-    # After every word, the words that may follow have probability one together.
-    model = language_model.fit(language_model.tokens(docs, "doc_id", "text", "held_out").where("train"))
-    p = {r.w: r.p for r in model.words.collect()}
+def backoff_model(texts):
+    """Katz's model of word pairs in plain Python: p(word), q(word after word), and the share of new words."""
+    tokens = [["</s>", *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "</s>"] for t in texts]
+    single = collections.Counter(w for t in tokens for w in t[1:])
+    pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
+    total = sum(single.values())
+    factors, pair_factors = (language_model.discounts(collections.Counter(c.values())) for c in (single, pairs))
+    new = sum(c == 1 for c in single.values()) / total if factors else 1 / (total + 1)
+    p = {w: c * factors.get(c, 1) / total * (1 if factors else 1 - new) for w, c in single.items()}
     q = collections.defaultdict(dict)
-    for r in model.pairs.collect():
-        q[r.h][r.w] = r.q
-    weights = {r.h: r.b for r in model.weights.collect()}
-    assert len(q) > len(WORDS) and abs(sum(p.values()) + model.new - 1) < 1e-9
-    for h, after in q.items():
-        rest = model.new + sum(v for w, v in p.items() if w not in after)
-        assert abs(sum(after.values()) + weights[h] * rest - 1) < 1e-9
+    for (h, w), c in pairs.items():
+        if c > 1:
+            q[h][w] = c * pair_factors.get(c, 1) / (single[h] + 1)
+    return single, p, q, new
+
+
+@pytest.mark.parametrize("rare", [0, 400])
+def test_backoff_model_matches_plain_python(spark, rare):
+    # Rare words, met once to seven times, give the model counts to discount.
+    odd = [" ".join(f"w{i % (rare // (1 + i % 7) + 1)}x{i % 7}" for i in range(s, rare * 4, 40)) for s in range(40)]
+    rows = [(i, f"{sentence(i, 40)} {odd[i % 40]}", i % 10 == 0) for i in range(200)]
+    rows += [(200, None, True), (201, "unheard Words", True), (202, "", False), (None, "red", None), rows[5], rows[5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    single, p, q, new = backoff_model([t for _, t, held in rows if held is False])
+    weight = {h: (1 - sum(after.values())) / (1 - sum(p[w] for w in after)) for h, after in q.items()}
+    assert abs(sum(p.values()) + new - 1) < 1e-9
+    for h, after in q.items():  # what may follow a word has probability one together
+        rest = new + sum(v for w, v in p.items() if w not in after)
+        assert abs(sum(after.values()) + weight[h] * rest - 1) < 1e-9
+
+    got = language_model.score_texts(docs).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(r[0]) for r in rows)
+    texts, total = {i: t for i, t, _ in rows}, sum(single.values())
+    for r in got:
+        tokens = ["</s>", *(texts[r.doc_id] or "").lower().split(), "</s>"]
+        assert (r.n_tokens, r.train_tokens) == (len(tokens) - 1, total)
+        assert r.n_known == sum(w in single for w in tokens[1:])
+        base = sum(np.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in tokens[1:])
+        score = sum(np.log10(q.get(h, {}).get(w) or weight.get(h, 1) * p.get(w, new)) for h, w in zip(tokens, tokens[1:]))
+        assert abs(r.base_score - base) < 1e-6 and abs(r.score - score) < 1e-6
+
+
+def test_language_model_without_training_texts(spark):
+    schema = "doc_id long, text string, held_out boolean"
+    assert language_model.score_texts(spark.createDataFrame([], schema)).count() == 0
+    row = language_model.score_texts(spark.createDataFrame([(1, "a b", True)], schema)).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
 
 
 def test_fold_of_an_id(spark):
