@@ -203,14 +203,15 @@ def backoff_model(texts):
     return single, p, q, new
 
 
-@pytest.mark.parametrize("rare", [0, 400])
+@pytest.mark.parametrize("rare", [0, 600])
 def test_backoff_model_matches_plain_python(spark, rare):
-    # Rare words, met once to seven times, give the model counts to discount.
-    odd = [" ".join(f"w{i % (rare // (1 + i % 7) + 1)}x{i % 7}" for i in range(s, rare * 4, 40)) for s in range(40)]
-    rows = [(i, f"{sentence(i, 40)} {odd[i % 40]}", i % 10 == 0) for i in range(200)]
+    # Rare words, fewer and fewer of them met once, twice and so on, give the model counts to discount.
+    odd = [f"red r{r}n{i}" for r in range(1, 9) for i in range(rare // (r * r + r)) for _ in range(r)]
+    rows = [(i, " ".join([sentence(i, 40), *odd[i::200]]), i % 10 == 0) for i in range(200)]
     rows += [(200, None, True), (201, "unheard Words", True), (202, "", False), (None, "red", None), rows[5], rows[5]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
     single, p, q, new = backoff_model([t for _, t, held in rows if held is False])
+    assert bool(rare) == bool(language_model.discounts(collections.Counter(single.values())))
     weight = {h: (1 - sum(after.values())) / (1 - sum(p[w] for w in after)) for h, after in q.items()}
     assert abs(sum(p.values()) + new - 1) < 1e-9
     for h, after in q.items():  # what may follow a word has probability one together
