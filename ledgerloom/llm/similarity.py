@@ -9,8 +9,8 @@ Equal sets become one representative. Representatives meet where their rarest sh
 sets above the threshold always share one among those). In every list of such representatives one
 is the hub that the others are compared with, so a list costs one comparison per member, not one per
 pair; members already known to be connected are not compared again. After a few rounds the pairs of
-different groups that no hub has settled are compared one by one. Overlaps are counted per fragment
-and summed per pair.
+different groups that no hub has settled are compared one by one, but for those whose parity bits
+already differ in too many places. Overlaps are counted per fragment and summed per pair.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from ledgerloom.llm.hashing import mixed, word_hashes
 
 #: Rounds of comparisons with hubs before the rest is compared pair by pair.
 HUB_ROUNDS = 3
+#: Lists in which a set meets a hub in one round.
+HUB_LISTS = 4
 #: Vertical cuts of one representative's set when overlaps are counted.
 CUTS = 8
 #: Shingles that a task gathers before it sends them.
@@ -182,6 +184,17 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return merged.select("id", F.coalesce("label", "group").alias("group"))
 
 
+def parity_bits(tokens: str) -> Column:
+    """256 bits as four numbers: each says whether an odd number of the tokens falls on it. Two sets
+    differ in at least as many tokens as in bits."""
+    bits = (
+        f"aggregate({tokens}, 0L, (bits, t) -> "
+        f"if((t >> 26 & 3) = {word}, bits ^ shiftleft(1L, int(t >> 20 & 63)), bits))"
+        for word in range(4)
+    )
+    return F.array(*[F.expr(b) for b in bits])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
     """The pairs (a, b) whose sets are similar. ``sets``: id, n, cut, part, one row for each vertical
     cut of a set; overlaps are counted within cuts and summed per pair."""
@@ -221,7 +234,9 @@ def near_duplicates(
     common = tokens.join(often, "t").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "t"))).alias("c"))
     prefix = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - (F.col("n") - F.size("c")).cast("int")
     lists = common.where(prefix > 0).select(
-        "id", F.struct("n", F.size("c").alias("c")).alias("size"), F.explode(F.slice("c", 1, prefix)["t"]).alias("t")
+        "id", F.struct("n", F.size("c").alias("c")).alias("size"),
+        # Shingles are hashes: in their own order, similar sets begin with the same ones.
+        F.posexplode(F.array_sort(F.slice("c", 1, prefix)["t"])).alias("place", "t"),
     )
     lists = _stored(lists, "lists")
     cut = F.transform(
@@ -244,11 +259,19 @@ def near_duplicates(
             first = F.min(F.struct(order.alias("o"), "id", "size", "group")).alias("h")
             hub = here.groupBy("t").agg(first, F.min("group").alias("g1"), F.max("group").alias("g2"))
             others = hub.where("g1 != g2").select("t", "h.id", "h.size", "h.group").toDF("t", "b", "other_size", "other")
+            here = here.where((F.col("place") % HUB_ROUNDS == turn) & (F.col("place") < HUB_ROUNDS * HUB_LISTS))
+            near = fits
         else:
             mixed = here.groupBy("t").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-            here = here.join(mixed.select("t"), "t").select("t", "id", "size", "group")
-            others = here.toDF("t", "b", "other_size", "other")
-        pairs = here.join(others, "t").where((F.col("group") != F.col("other")) & fits)
+            here = _stored(here.join(mixed.select("t"), "t").select("t", "id", "size", "group"), "open_lists")
+            marked = sets.join(here.select("id").distinct(), "id", "left_semi")
+            marked = marked.select("id", F.size("tokens").alias("m"), parity_bits("tokens").alias("bits"))
+            here = here.join(marked, "id").select("t", "id", "size", "group", "m", "bits")
+            others = here.toDF("t", "b", "other_size", "other", "other_m", "other_bits")
+            differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(4))
+            shared = (F.col("m") + F.col("other_m") - differ) / 2
+            near = fits & (100 * shared >= percent * (F.col("size.n") + F.col("other_size.n") - shared))
+        pairs = here.join(others, "t").where((F.col("group") != F.col("other")) & near)
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         pairs = _stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
