@@ -27,7 +27,17 @@ from ledgerloom.defaults import (
     WEEK_AFTER,
 )
 from ledgerloom.functions.columns import clean_symbol, iso_day
-from ledgerloom.operators import holdings, ledger, masking, performance, returns, technical, transfers
+from ledgerloom.operators import (
+    candle_store,
+    holdings,
+    ledger,
+    masking,
+    performance,
+    returns,
+    statements,
+    technical,
+    transfers,
+)
 from ledgerloom.plans import warehouse
 from ledgerloom.session import run_folder
 from ledgerloom.sources import accounts, market, payloads, snapshots, storage
@@ -262,9 +272,44 @@ def performance_report(spark: SparkSession, folder: str, as_of=AS_OF, members=BE
     return performance.performance_report(t.balance_snapshots, tr, bench, as_of, EXPECTED_RATE)
 
 
+# ---------------------------------------------------------------- statements and reconciliation
+
+
+def account_statement(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Monthly money in and out per account and currency. Records without a readable trade date are
+    written aside under ``location`` (``undated_records``)."""
+    t = Landed(spark, folder)
+    undated = t.activities.where(iso_day("trade_date").isNull()).distinct()
+    undated.write.mode("overwrite").parquet(f"{_where(spark, location, 'account_statement')}/undated_records")
+    return statements.account_statement(t.activities, t.accounts)
+
+
+def reconcile_holdings(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Reported shares against those that the activity history implies."""
+    t = Landed(spark, folder)
+    return statements.reconcile_holdings(t.position_snapshots, t.activities, as_of)
+
+
+def order_fills(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Orders matched with their fills. Unreadable payloads and fills without an order id are written
+    aside under ``location`` (``rejected_orders``, ``rejected_executions``, ``unmatched_fills``)."""
+    t, where = Landed(spark, folder), _where(spark, location, "order_fills")
+    fills, rejected = payloads.parse_executions(t.executions)
+    rejected.write.mode("overwrite").parquet(f"{where}/rejected_executions")
+    payloads.rejected_orders(t.order_payloads).write.mode("overwrite").parquet(f"{where}/rejected_orders")
+    fills.where(F.col("order_id").isNull()).write.mode("overwrite").parquet(f"{where}/unmatched_fills")
+    return statements.order_fills(payloads.current_orders(t.order_payloads), fills)
+
+
 # ---------------------------------------------------------------- price series
 
 
+def build_candle_store(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bars of every coarser interval, built from one-minute bars and stored by interval."""
+    where = _where(spark, location, "build_candle_store")
+    return candle_store.build_candle_store(Landed(spark, folder).minute_bars, where)
+
+
 def _prepared(spark: SparkSession, folder: str, interval: str, start, end) -> DataFrame:
     return technical.prepare_candles(Landed(spark, folder).candles, interval, start, end)
 

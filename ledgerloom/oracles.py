@@ -7,7 +7,7 @@ jobs with it row by row.
 
 from __future__ import annotations
 
-from ledgerloom.operators import holdings_sql, ledger_sql, technical_sql
+from ledgerloom.operators import holdings_sql, ledger_sql, statements_sql, technical_sql
 from ledgerloom.sources import sources_sql
 
 
@@ -49,6 +49,8 @@ def reference_sql() -> dict[str, str]:
         "performance_report": holdings_sql.PERFORMANCE_REPORT_SQL,
         "profit_by_position": holdings_sql.PROFIT_BY_POSITION_SQL,
         "trade_history": holdings_sql.TRADE_HISTORY_SQL,
+        "account_statement": statements_sql.ACCOUNT_STATEMENT_SQL,
+        "reconcile_holdings": statements_sql.RECONCILE_HOLDINGS_SQL,
         "read_candles": technical_sql.READ_CANDLES_SQL,
         "prepare_candles": technical_sql.PREPARE_CANDLES_SQL,
         "filter_lookback": technical_sql.FILTER_LOOKBACK_SQL,

@@ -83,6 +83,13 @@ def read_executions(executions: DataFrame, start, end, rejects_location: str | N
     return fills.where((at >= F.lit(start).cast("timestamp_ntz")) & (at < F.lit(end).cast("timestamp_ntz")))
 
 
+def rejected_orders(orders: DataFrame) -> DataFrame:
+    """Landed order rows whose payload does not parse or has no id, with the reason."""
+    reason = F.when(F.expr("try_parse_json(payload)").isNull(), "invalid_json").otherwise("missing_id")
+    bad = _parsed(orders, "id long", ["id"]).where(~F.col("_ok"))
+    return bad.select(*orders.columns, reason.alias("reject_reason"))
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """The current record of each order: latest update time, then highest response_seq.
     Unparseable payloads are skipped."""

@@ -39,6 +39,10 @@ SCHEMAS: dict[str, str] = {
         "high decimal(18,4), low decimal(18,4), close decimal(18,4), volume bigint, vwap double, "
         "snapshot_date date, response_seq bigint"
     ),
+    "minute_bars": (
+        "symbol_id bigint, symbol string, start string, open decimal(18,4), high decimal(18,4), low decimal(18,4), "
+        "close decimal(18,4), volume bigint, vwap double, snapshot_date date, response_seq bigint"
+    ),
     "order_payloads": "account_id bigint, response_seq bigint, snapshot_date date, payload string",
     "executions": "account_id bigint, response_seq bigint, snapshot_date date, payload string",
     "watchlist_entries": "account_id bigint, list_name string, entry_no int, symbol_text string",
