@@ -8,6 +8,8 @@ below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -576,6 +578,7 @@ def _star_input(t: Landed, as_of=None) -> warehouse.FlatTables:
         transfers=transfers.cumulative_transfers(acts),
         rates=holdings.daily_exchange_rate(bal).select("date", "rate"),
         symbol_names=names,
+        as_of=run_as_of if isinstance(run_as_of, dt.date) else dt.date.fromisoformat(str(run_as_of)),
     )
 
 

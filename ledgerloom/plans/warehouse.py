@@ -10,7 +10,10 @@ Parquet enforces no keys and has no MERGE, so:
   fingerprint first, rows compared only where fingerprints differ), stages
   the merged rows of those months (a reliable checkpoint, which also cuts the
   plan's dependence on the files it will replace) and overwrites only them.
-  A rerun over the same input changes no month and writes nothing.
+  A rerun over the same input changes no month and writes nothing;
+* a load knows the date it was made for. A later one replaces what an earlier one stored, an
+  earlier one that runs afterwards only adds what is missing, so the order of loads does not matter;
+* trades and transfers without a symbol or date fit no dimension: they are kept under ``rejects``.
 """
 
 from __future__ import annotations
@@ -250,6 +253,7 @@ class FlatTables:
     transfers: DataFrame  # account_id, response_seq, item_no, date, added
     rates: DataFrame  # date, rate
     symbol_names: DataFrame | None = None  # symbol, name
+    as_of: dt.date | None = None  # the date that the tables were computed for
 
 
 def _path(location: str, name: str) -> str:
@@ -282,8 +286,9 @@ def month_digest(df: DataFrame) -> DataFrame:
     return df.groupBy(MONTH).agg(F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
 
 
-def changed_months(new: DataFrame, existing: DataFrame) -> list:
-    """Months holding a ``new`` row that ``existing`` lacks.
+def changed_months(new: DataFrame, existing: DataFrame, replace_key: list[str] | None = None) -> list:
+    """Months holding a ``new`` row that ``existing`` lacks or, given ``replace_key``, an ``existing``
+    row that is gone from the ``new`` rows of its key.
 
     Months whose fingerprints agree hold the same rows and are skipped without a
     shuffle of their rows; only the others (the latest month of a daily load, or
@@ -295,22 +300,28 @@ def changed_months(new: DataFrame, existing: DataFrame) -> list:
     if not months:
         return []
     in_months = F.col(MONTH).isin(months)
-    differing = new.where(in_months).subtract(existing.where(in_months)).select(MONTH).distinct()
+    new, existing = new.where(in_months), existing.where(in_months)
+    differing = new.subtract(existing).select(MONTH)
+    if replace_key:
+        gone = existing.join(new.select(*replace_key).distinct(), replace_key, "left_semi").select(*new.columns).subtract(new)
+        differing = differing.union(gone.select(MONTH))
+    differing = differing.distinct()
     return [r[0] for r in differing.collect()]
 
 
-def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: list[str]) -> int:
-    """Merge ``new`` rows (with a ``month`` column) into the fact at ``path``: in every
-    month where ``new`` holds rows not stored yet, stored rows sharing ``replace_key`` with
-    a new row are replaced. Only those months are rewritten. Returns the number of
-    months rewritten."""
-    existing = _read(spark, path)
-    if existing is None:
+def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: list[str], replace: bool = True) -> int:
+    """Merge ``new`` rows (with a ``month`` column) into the fact at ``path``: stored rows sharing
+    ``replace_key`` with a new row are replaced or, without ``replace``, kept instead of it. Only months
+    that change are rewritten. Returns the number of months rewritten."""
+    if not path_exists(spark, path):
         new.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         # Months are directory names of the stored fact: counting them reads no row data.
-        return spark.read.parquet(path).select(MONTH).distinct().count()
-    existing = existing.select(*new.columns)
-    months = changed_months(new, existing)
+        return spark.read.schema(new.schema).parquet(path).select(MONTH).distinct().count()
+    # A fact without rows has no files to take a schema from.
+    existing = spark.read.schema(new.schema).parquet(path).select(*new.columns)
+    if not replace:
+        new = new.join(existing.select(*replace_key).distinct(), replace_key, "left_anti").select(*existing.columns)
+    months = changed_months(new, existing, replace_key)
     if not months:
         return 0
     in_months = F.col(MONTH).isin(months)
@@ -321,6 +332,20 @@ def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: li
     return len(months)
 
 
+def unresolved(flat: FlatTables) -> DataFrame:
+    """Trades and transfers that the facts cannot hold, with the reason."""
+    trades = flat.trades.select(
+        F.lit("trades").alias("fact"), "account_id", "response_seq", "item_no", "date", "symbol", "quantity",
+        F.col("total_cost").alias("value"),
+        F.when(F.col("date").isNull(), "no_date").when(F.col("symbol").isNull(), "no_symbol").alias("reason"),
+    )
+    transfers = flat.transfers.select(
+        F.lit("transfers").alias("fact"), "account_id", "response_seq", "item_no", "date", F.col("added").alias("value"),
+        F.when(F.col("date").isNull(), "no_date").alias("reason"),
+    )
+    return trades.unionByName(transfers, allowMissingColumns=True).where(F.col("reason").isNotNull())
+
+
 def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str, int]:
     """Write dimensions, then the four facts, idempotently. Returns months rewritten per fact."""
     # Each input feeds a dimension and a fact: compute it once and cut the lineage
@@ -330,7 +355,12 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         name: (lambda df=getattr(flat, name): df.checkpoint(eager=True))
         for name in ("positions", "trades", "transfers", "rates")
     })
-    flat = FlatTables(**stored, symbol_names=flat.symbol_names)
+    flat = FlatTables(**stored, symbol_names=flat.symbol_names, as_of=flat.as_of)
+    loads = _read(spark, _path(location, "loads"))
+    newest = None if loads is None else loads.agg(F.max("as_of")).first()[0]
+    latest = newest is None or flat.as_of is None or flat.as_of >= newest
+    if latest:
+        unresolved(flat).write.mode("overwrite").parquet(_path(location, "rejects"))
     dims = {name: _path(location, f"dims/{name}") for name in ("accounts", "symbols", "dates")}
     facts = {name: _path(location, f"facts/{name}") for name in ("positions", "trades", "transfers", "exchange_rate")}
 
@@ -397,12 +427,20 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         month_of("date").alias(MONTH),
     )
     # Each fact lives in its own folder, so the merges are independent concurrent jobs.
-    return concurrently({
-        "positions": lambda: merge_months(spark, facts["positions"], positions, ["account_id", "date_id"]),
-        "trades": lambda: merge_months(spark, facts["trades"], trades, ["trade_id"]),
-        "transfers": lambda: merge_months(spark, facts["transfers"], transfers, ["transfer_id"]),
-        "exchange_rate": lambda: merge_months(spark, facts["exchange_rate"], rates, ["date_id"]),
+    keyed = {
+        "positions": (positions, ["account_id", "date_id"]),
+        "trades": (trades, ["trade_id"]),
+        "transfers": (transfers, ["transfer_id"]),
+        "exchange_rate": (rates, ["date_id"]),
+    }
+    rewritten = concurrently({
+        name: (lambda name=name, rows=rows, key=key: merge_months(spark, facts[name], rows, key, latest))
+        for name, (rows, key) in keyed.items()
     })
+    # Noted last: a load that was cut off is repeated as the latest one.
+    if flat.as_of is not None and (newest is None or flat.as_of > newest):
+        spark.range(1).select(F.lit(flat.as_of).alias("as_of")).write.mode("append").parquet(_path(location, "loads"))
+    return rewritten
 
 
 def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -430,7 +468,3 @@ def history_filter(df: DataFrame, accounts, as_of) -> DataFrame:
     if accounts:
         out = out.where(F.col("account_id").isin(accounts))
     return out
-
-
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

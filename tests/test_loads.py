@@ -70,6 +70,37 @@ def test_stream_restart_and_replay_equal_batch(spark, sf001, scratch):
     assert _rows(ingest.ingested_table(spark, out)) == expected
 
 
+def _named(star, fact):
+    rows = star[fact]
+    if "symbol_id" in rows.columns:
+        rows = rows.join(star["symbols"].select("symbol_id", "symbol"), "symbol_id").drop("symbol_id")
+    return sorted(map(str, rows.select(*sorted(rows.columns)).collect()))
+
+
+def test_a_corrected_day_loses_its_old_holding(spark, scratch):
+    # Made-up holdings: the second load has one fewer on the same day, and one trade without a symbol.
+    day = dt.date(2024, 7, 2)
+
+    def flat(held, as_of):
+        return warehouse.FlatTables(
+            positions=spark.createDataFrame([(1, day, s, 5) for s in held], "account_id long, date date, symbol string, value int"),
+            trades=spark.createDataFrame(
+                [(1, 1, 0, day, None, 1, 2), (1, 1, 2, day, "AAA", 1, 2)],
+                "account_id long, response_seq long, item_no int, date date, symbol string, quantity int, total_cost int",
+            ),
+            transfers=spark.createDataFrame([(1, 1, 1, day, 9)], "account_id long, response_seq long, item_no int, date date, added int"),
+            rates=spark.createDataFrame([(day, 1.3)], "date date, rate double"),
+            as_of=as_of,
+        )
+
+    warehouse.load_star(spark, flat(["AAA", "BBB"], day), scratch)
+    warehouse.load_star(spark, flat(["AAA"], day + dt.timedelta(days=1)), scratch)
+    assert [r.symbol for r in warehouse.stored_positions(spark, scratch).collect()] == ["AAA"]
+    warehouse.load_star(spark, flat(["AAA", "BBB"], day), scratch)
+    assert [r.symbol for r in warehouse.stored_positions(spark, scratch).collect()] == ["AAA"]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["no_symbol"]
+
+
 def test_warehouse_load_is_idempotent_and_order_free(spark, sf001, scratch):
     t = Landed(spark, sf001)
     early, late = dt.date(2023, 12, 31), dt.date(2025, 6, 30)
@@ -79,6 +110,10 @@ def test_warehouse_load_is_idempotent_and_order_free(spark, sf001, scratch):
     warehouse.load_star(spark, jobs._star_input(t, late), b)
     warehouse.load_star(spark, jobs._star_input(t, early), b)
     assert _rows(warehouse.stored_positions(spark, a)) == _rows(warehouse.stored_positions(spark, b))
+    for fact in ("trades", "transfers", "exchange_rate"):
+        # Symbol ids follow the order of loads; everything else must be equal.
+        one, other = (_named(warehouse.read_star(spark, where), fact) for where in (a, b))
+        assert one == other
     rewritten = warehouse.load_star(spark, jobs._star_input(t, late), a)
     assert rewritten == {"positions": 0, "trades": 0, "transfers": 0, "exchange_rate": 0}
     star = warehouse.read_star(spark, a)
