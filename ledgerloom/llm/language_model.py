@@ -4,7 +4,7 @@ Tokens are words and one end token per text, which also stands before a text's f
 up to LARGE are discounted after Good and Turing. A word pair seen at least twice has a discounted
 probability of its own; every other pair backs off to its word's probability times a weight of the
 first word, which makes the probabilities after each word sum to one exactly. Words that training
-lacks share the mass that the discounts set free.
+lacks share what words met once had.
 
 The texts are cut into chunks of a bounded number of tokens. The model's tables are cut into
 fragments by the hash of word or pair. Each chunk sends every fragment what it has there, once per
@@ -155,13 +155,15 @@ def _count(table: pa.Table) -> pa.Table:
 
 def discounts(met: Mapping[int, int], large: int = LARGE) -> dict[int, float]:
     """Katz's factor for each count from 1 to ``large``, from the numbers of types met that often.
-    Where the corpus is too small for a usable factor, none is discounted."""
-    n = [met.get(r, 0) for r in range(large + 2)]
-    if not all(n[1:]):
-        return {}
-    rest = (large + 1) * n[large + 1] / n[1]
-    found = {r: ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) if rest < 1 else 0 for r in range(1, large + 1)}
-    return found if all(0 < d <= 1 for d in found.values()) else {}
+
+    The numbers are smoothed first by a power of the count, fitted to their logarithms, so one class
+    that is out of line bends no factor: all lie between 0 and 1, for every corpus."""
+    r = np.arange(1, large + 2)
+    # One more of each keeps classes that no type is in.
+    slope = np.polyfit(np.log(r), np.log([met.get(int(c), 0) + 1 for c in r]), 1)[0]
+    power = slope + 1 if abs(slope + 1) > 1e-6 else 1e-6
+    rest = (large + 1.0) ** power
+    return {int(c): float(((1 + 1 / c) ** power - rest) / (1 - rest)) for c in r[:-1]}
 
 
 def _discounted(c: np.ndarray, factors: Mapping[int, float]) -> np.ndarray:
@@ -171,8 +173,9 @@ def _discounted(c: np.ndarray, factors: Mapping[int, float]) -> np.ndarray:
 
 def _scorer(total: int, types: int, met: Mapping[int, int], pairs_met: Mapping[int, int]):
     factors, pair_factors = discounts(met), discounts(pairs_met)
-    # Words met once say how often a new one comes; the discounts free exactly that share.
-    new = met[1] / total if factors else 1 / (total + 1)
+    # Words met once say how often a new one comes; the others share the rest by discounted counts.
+    new = max(met[1], 1) / (total + 1)
+    seen = (1 - new) / max(total - sum(r * met[r] * (1 - d) for r, d in factors.items()), 1e-9)
 
     def score(counted: pa.Table, chunks: pa.Table) -> pa.Table:
         """A chunk's sums per text without backoff weights, and what these weights need."""
@@ -181,7 +184,7 @@ def _scorer(total: int, types: int, met: Mapping[int, int], pairs_met: Mapping[i
         order = np.argsort(words)
         c = np.empty(len(words), np.int64)
         c[order] = _in_order(counted, "words", np.uint64) >> np.uint64(1)
-        p = np.where(c > 0, _discounted(c, factors) / max(total, 1) * (1 if factors else 1 - new), new)
+        p = np.where(c > 0, _discounted(c, factors) * seen, new)
         before, keys = _pairs(words, places)
         _, example, at = np.unique(keys, return_index=True, return_inverse=True)
         answer = _in_order(counted, "pairs", np.uint64)

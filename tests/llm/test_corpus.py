@@ -194,8 +194,9 @@ def backoff_model(texts):
     pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
     total = sum(single.values())
     factors, pair_factors = (language_model.discounts(collections.Counter(c.values())) for c in (single, pairs))
-    new = sum(c == 1 for c in single.values()) / total if factors else 1 / (total + 1)
-    p = {w: c * factors.get(c, 1) / total * (1 if factors else 1 - new) for w, c in single.items()}
+    new = max(sum(c == 1 for c in single.values()), 1) / (total + 1)
+    p = {w: c * factors.get(c, 1) for w, c in single.items()}
+    p = {w: c / sum(p.values()) * (1 - new) for w, c in p.items()}
     q = collections.defaultdict(dict)
     for (h, w), c in pairs.items():
         if c > 1:
@@ -203,6 +204,14 @@ def backoff_model(texts):
     return single, p, q, new
 
 
+@pytest.mark.parametrize("numbers", [[600, 200, 100, 60, 90, 30], [600, 200, 100, 60, 50, 30], [9, 0, 1], [0, 0, 0, 2, 5, 9], [3, 1], []])
+def test_every_corpus_is_discounted(numbers):
+    # The first has more types of count 5 than of count 4; others have gaps or few rare types.
+    factors = language_model.discounts(dict(enumerate(numbers, 1)))
+    assert list(factors) == [1, 2, 3, 4, 5]
+    assert 0 < factors[1] < factors[2] < factors[3] < factors[4] < factors[5] < 1
+
+
 @pytest.mark.parametrize("rare", [0, 600])
 def test_backoff_model_matches_plain_python(spark, rare):
     # Rare words, fewer and fewer of them met once, twice and so on, give the model counts to discount.
@@ -211,7 +220,6 @@ def test_backoff_model_matches_plain_python(spark, rare):
     rows += [(200, None, True), (201, "unheard Words", True), (202, "", False), (None, "red", None), rows[5], rows[5]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
     single, p, q, new = backoff_model([t for _, t, held in rows if held is False])
-    assert bool(rare) == bool(language_model.discounts(collections.Counter(single.values())))
     weight = {h: (1 - sum(after.values())) / (1 - sum(p[w] for w in after)) for h, after in q.items()}
     assert abs(sum(p.values()) + new - 1) < 1e-9
     for h, after in q.items():  # what may follow a word has probability one together
