@@ -1,7 +1,7 @@
 """A Katz backoff model of word pairs, counted over the corpus and applied to every document.
 
 Tokens are words and one end token per text, which also stands before a text's first word. Counts
-up to LARGE are discounted after Good and Turing. A word pair seen at least twice has a discounted
+up to LARGE are discounted after Good and Turing. A word pair seen in training has a discounted
 probability of its own; every other pair backs off to its word's probability times a weight of the
 first word, which makes the probabilities after each word sum to one exactly. Words that training
 lacks share what words met once had.
@@ -191,7 +191,7 @@ def _scorer(total: int, types: int, met: Mapping[int, int], pairs_met: Mapping[i
         pair_c = (answer >> np.uint64(1)).astype(np.int64)
         # One more than the count of the word before leaves room for what never followed it.
         q = _discounted(pair_c, pair_factors) / (c[before[example]] + 1)
-        kept = pair_c > 1
+        kept = pair_c > 0
 
         text = np.repeat(np.arange(len(sizes)), sizes)
         own = kept[at]
@@ -201,8 +201,8 @@ def _scorer(total: int, types: int, met: Mapping[int, int], pairs_met: Mapping[i
         told = kept & ((answer & np.uint64(1)) > 0)
         heads = before[example[told]]
         taken_q, taken_p = (np.bincount(heads, v, len(words)) for v in (q[told], p[places[example[told]]]))
-        # A word met less than twice starts no kept pair: its weight is one.
-        backed = ~own & (c[before] > 1)
+        # A word that training lacks starts no kept pair: its weight is one.
+        backed = ~own & (c[before] > 0)
         times = np.bincount(before[backed], minlength=len(words))
         used = order[(times[order] > 0) | (taken_q[order] > 0)]
         rank = np.zeros(len(words), np.int64)
