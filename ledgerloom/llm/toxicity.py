@@ -2,7 +2,8 @@
 
 A window is a run of words; windows overlap, so words near the end of one are read again with what
 follows them. A word enters the network as the sum of vectors of the whole word and of its character
-n-grams, so spellings that the training texts lack still look familiar. One gated recurrent layer
+n-grams, so spellings that the training texts lack still look familiar. Long runs of letters, as in
+scripts without blanks, enter as several overlapping parts. One gated recurrent layer
 reads the window forwards and one backwards, attention pools their states, and a logistic unit
 scores the window. A document scores as its highest window.
 
@@ -31,21 +32,31 @@ SAMPLE_ROWS = 4_000
 #: Score from which a document is predicted toxic.
 THRESHOLD = 0.7
 WORDS = re.compile(r"[^\W\d_]+")
-#: Characters of a word that the network sees, and words whose vectors a worker remembers.
-LONGEST = 20
+#: Characters of a word that enters the network as one, and from one part of a longer run to the next.
+LONGEST, STEP = 20, 10
+#: Words whose vectors a worker remembers.
 MAX_CACHE = 300_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
+def split_words(text: str) -> list[str]:
+    """The lower-case words of a text in order. A run of more than LONGEST letters gives parts of at
+    most that length; each begins STEP letters after the one before, and the last ends the run."""
+    words = WORDS.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[at : at + LONGEST] for w in words for at in range(0, max(len(w) - LONGEST + STEP, 1), STEP)]
+
+
 def _row(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
 def word_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of lower-case words: one row per whole word, and a matrix of rows for the beginnings
-    and the 4-character n-grams of each (word ends marked), with -1 where a word has no more. Of a
-    word longer than LONGEST characters the beginning counts."""
-    chars = np.array([f"<{w[:LONGEST]}>" for w in words], dtype=f"U{LONGEST + 2}")
+    and the 4-character n-grams of each (word ends marked), with -1 where a word has no more. Words
+    have at most LONGEST characters."""
+    chars = np.array([f"<{w}>" for w in words], dtype=f"U{LONGEST + 2}")
     chars = chars.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
     with np.errstate(over="ignore"):
         whole, grams = np.zeros(len(words), np.uint64), []
@@ -183,7 +194,7 @@ class Reader:
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers (steps x windows; 0 behind the end) and the text of each window. A text has
         a window at every STRIDE words, up to the one that reaches its end; at least one."""
-        words = [WORDS.findall(t.lower()) for t in texts]
+        words = [split_words(t) for t in texts]
         if len(self.numbers) > MAX_CACHE:
             self.numbers, self.inputs = {}, self.inputs[:1]
         new = list({w for own in words for w in own if w not in self.numbers})
@@ -222,7 +233,7 @@ def starting_vectors(texts: list[str], toxic: np.ndarray, seed: int = 5) -> np.n
     seen in toxic documents (as far as that is no chance); the others start small and random."""
     seen = np.zeros((2, 2 * BUCKETS))
     for text, y in zip(texts, toxic):
-        if own := list(set(WORDS.findall(text.lower()))):
+        if own := list(set(split_words(text))):
             whole, grams = word_rows(own)
             seen[int(y), np.unique(np.concatenate([whole, grams[grams >= 0]]))] += 1
     n = np.bincount(np.asarray(toxic, int), minlength=2)[:, None]

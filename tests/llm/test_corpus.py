@@ -170,6 +170,27 @@ def test_toxicity_network(spark):
     assert got == {1: 0, 2: 0, 3: 1}
 
 
+def test_toxicity_is_seen_anywhere_in_text_without_blanks():
+    # Made-up insults glued into runs of letters, behind the first 30.
+    def glued(i: int) -> str:
+        words = sentence(i, 30).split()
+        return "".join([*words[:8], *["vilescumbag"] * (i % 4 == 0), *words[8:]])
+
+    texts, labels = [glued(i) for i in range(400)], np.array([i % 4 == 0 for i in range(400)])
+    net = toxicity.train(texts[:300], labels[:300])
+    scores = toxicity.score_texts(net, toxicity.Reader(net.vectors), texts[300:])
+    assert ((scores >= 0.7) == labels[300:]).mean() > 0.95
+
+
+def test_long_runs_of_letters_are_read_whole():
+    letters = "".join(chr(0x4E00 + i) for i in range(75))
+    for n in range(1, 76):
+        parts = toxicity.split_words(f"Ab {letters[:n]} c")[1:-1]
+        assert max(map(len, parts)) <= 20 and (n > 20 or parts == [letters[:n]])
+        # Whatever has up to 11 letters lies whole in one of the parts.
+        assert all(any(letters[i : min(i + 11, n)] in p for p in parts) for i in range(n))
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     net = toxicity.Network.fresh(np.zeros((2, toxicity.WIDTH), np.float32))
