@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import chat, language_model, neighbours, packing, pieces, quality_rules, ranking, similarity, toxicity, warc
 from ledgerloom.llm.queries import tokenizer_file
 
@@ -115,6 +116,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    near = sentence(3, 200)
+    rows = [(7, near), (5, near + " end"), (5, near + " end"), (None, near), (8, sentence(4, 90)), (8, sentence(4, 90))]
+    rows += [(None, sentence(5, 90)), (None, sentence(5, 90)), (9, sentence(6, 90)), (10, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[i] for i in (1, 4, 6, 8, 9)], key=str)
+
+
 def test_archive_round_trip(spark, scratch):
     html = [None, "", "short", "short", "é" * 600, "é" * 600, "é" * 600, "<p>other</p>" * 200]
     rows = [(i, f"http://example.com/{i}" if i else None, h) for i, h in enumerate(html)]
