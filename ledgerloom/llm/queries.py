@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     chat,
+    divergence,
     language_model,
     neighbours,
     packing,
@@ -20,8 +21,10 @@ from ledgerloom.llm import (
     quality_rules,
     ranking,
     similarity,
+    token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from ledgerloom.llm.text import id_remainder
 from ledgerloom.session import run_folder
@@ -121,3 +124,39 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a backoff model learned from nine tenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_texts(docs.withColumn("held_out", id_remainder("doc_id", 10) == 0))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete vector along the strongest eight components of all, scaled to unit variance."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    rows = whitening.whiten(vectors, model)
+    explained = F.array(*[F.lit(float(v / model.total) if model.total else 0.0) for v in model.variances])
+    error = whitening.identity_error(rows, len(model.variances))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of every source are from its language and from the language's other sources."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def count_document_tokens(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, cache: str | None = None, limit: int = 1024
+) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens. Counts are kept
+    in the folder ``cache``; without one, a new folder below the session's checkpoint folder."""
+    tokenizer, cache = tokenizer_file("byte_bpe_50k.json", tokenizers), cache or run_folder(spark, "token_counts")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer, cache)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
