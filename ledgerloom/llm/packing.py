@@ -10,7 +10,6 @@ task needs padding.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,67 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from ledgerloom.llm.tokens import fragment_coder, slices
+
 LENGTH = 1024
 END_ID = 0
 #: Open sequences per task after which they are filled up and closed.
 MAX_OPEN = 4096
-#: Text fragments after which a worker's memory of ids is halved.
-MAX_CACHE = 400_000
-#: White space other than blanks and line ends (and the mark that cuts fragments): such texts are tokenized as one fragment.
-ODD_SPACE = re.compile("[\0\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
-
-
-class TokenBytes:
-    """Token ids of texts as little-endian unsigned 32-bit bytes.
-
-    Byte-level BPE splits a text before each single blank between two words and around single line
-    ends, so the ids of a text are those of such fragments in order. Fragments repeat; each is
-    tokenized once, and one that ends in a full stop or comma after a letter or digit as two."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    @staticmethod
-    def fragments(text: str) -> list[str]:
-        if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or ODD_SPACE.search(text):
-            return [text]
-        text = text.replace(" ", "\0 ")
-        return (text if "\n\n" in text else text.replace("\n", "\0\n\0")).split("\0")
-
-    def _learn(self, fragments: set[str]) -> None:
-        """Takes over what the older half of the memory has, and tokenizes the rest."""
-        self.known |= {p: self.older[p] for p in fragments if p in self.older}
-        new = [p for p in fragments if p not in self.known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self.fragments(t) for t in texts]
-        if len(self.known) > MAX_CACHE:
-            self.known, self.older = {}, self.known
-        new = {p for own in pieces for p in own if p not in self.known}
-        stopped = {p for p in new if len(p) > 2 and p[-1] in ".," and p[-2].isalnum() and p not in self.older}
-        self._learn((new - stopped) | {p[:-1] for p in stopped} | {".", ","})
-        self.known |= {p: self.known[p[:-1]] + self.known[p[-1]] for p in stopped}
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-
-
-_coders: dict[int, TokenBytes] = {}
-
-
-def _coder(tokenizer_json: str) -> TokenBytes:
-    """One coder per worker process and tokenizer, so its memory of fragments outlives a task."""
-    key = hash(tokenizer_json)
-    if key not in _coders:
-        _coders.clear()
-        _coders[key] = TokenBytes(tokenizer_json)
-    return _coders[key]
 
 
 class Packer:
@@ -181,22 +125,23 @@ def pack_sequences(
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, packer = _coder(tokenizer_json), Packer(length)
+        coder, packer = fragment_coder(tokenizer_json), Packer(length)
         number = TaskContext.get().partitionId() << 33
         full: list[tuple[int, list]] = []
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                coded = coder.encode([t or "" for t in part.column(1).to_pylist()])
-                for doc, ids in zip(part.column(0).to_pylist(), coded):
-                    ids += end
-                    for sequence in packer.add((doc, len(ids) // 4), 0, ids):
+            for at, n in slices(batch.column(1)):
+                part = batch.slice(at, n)
+                ids, sizes = coder.encode(part.column(1))
+                ids, stops = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+                for doc, begin, stop in zip(part.column(0).to_pylist(), [0, *stops], stops):
+                    own = ids[begin:stop] + end
+                    for sequence in packer.add((doc, len(own) // 4), 0, own):
                         full.append((number, sequence))
                         number += 1
-                if len(full) > 1000:
-                    yield rows(full)
-                    full = []
+                    if len(full) > 1000:
+                        yield rows(full)
+                        full = []
         for sequence in packer.close():
             full.append((number, sequence))
             number += 1

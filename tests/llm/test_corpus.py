@@ -50,8 +50,10 @@ def test_rules_on_an_empty_table(docs):
 
 
 def test_packing_covers_every_token_once(docs):
+    from tokenizers import Tokenizer
+
     content = tokenizer_file("byte_bpe_50k.json").decode()
-    coder = packing.TokenBytes(content)
+    library = Tokenizer.from_str(content)
     rows = packing.pack_sequences(docs.coalesce(2), content, length=64).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
@@ -59,7 +61,7 @@ def test_packing_covers_every_token_once(docs):
         by_sequence[r.sequence_id].append(r)
     for r in docs.where("doc_id != 5").collect():
         own = sorted(by_doc[r.doc_id], key=lambda p: p.start)
-        ids = coder.tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0]
+        ids = library.encode(r.text or "", add_special_tokens=False).ids + [0]
         assert b"".join(p.ids for p in own) == np.array(ids, "<u4").tobytes()
         assert [p.start for p in own] == np.cumsum([0, *[p.length for p in own]])[:-1].tolist()
     for own in by_sequence.values():
