@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.plan import materialized
 from ledgerloom.llm.hashing import mixed, word_hashes
+from ledgerloom.llm.tokens import slices
 
 #: Rounds of comparisons with hubs before the rest is compared pair by pair.
 HUB_ROUNDS = 3
@@ -33,7 +34,7 @@ HUB_LISTS = 4
 #: Vertical cuts of one representative's set when overlaps are counted.
 CUTS = 8
 #: Shingles that a task gathers before it sends them.
-CHUNK = 3_000_000
+CHUNK = 1_000_000
 LOW = np.uint64((1 << 48) - 1)
 PACKED = "fragment int, chunk long, tokens binary, owners binary, ids binary, sizes binary"
 
@@ -107,8 +108,8 @@ def shared_shingles(docs: DataFrame, key: str, text: str, words: int, least: flo
             return _batch(rows, _PACKED)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at, n in slices(batch.column(1), 1_000_000):
+                part = batch.slice(at, n)
                 h, owner = shingle_sets(part.column(1).to_pylist(), words)
                 held.append((part.column(0).to_numpy(zero_copy_only=False).astype(np.int64), h, owner))
                 size += len(h)

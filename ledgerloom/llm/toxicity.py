@@ -20,10 +20,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tokens import slices
+
 WINDOW, STRIDE = 32, 24
 #: Rows of the hashed vector tables of words and character n-grams, width of vectors and states.
 BUCKETS, WIDTH, HIDDEN = 1 << 17, 8, 8
@@ -317,21 +318,17 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, net: Network, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Every row of ``docs`` with ``score`` (0 to 1) and ``predicted`` (1: toxic). Null and empty
-    texts score as a window without words; columns of these names are replaced."""
+    texts score as a window without words; repeated rows score alike; columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(net)
-    columns = [c for c in docs.columns if c not in ("score", "predicted")]
+    columns = [c for c in docs.columns if c.lower() not in ("score", "predicted")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(shared.value.vectors)
         for batch in batches:
-            # About 4 million characters at a time bound the memory of long texts.
-            upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
-            cuts = [0, *(np.flatnonzero(np.diff(upto // 4_000_000)) + 1), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
-                if part := [t or "" for t in batch.column(text).slice(a, b - a).to_pylist()]:
-                    arrays = [batch.column(c).slice(a, b - a) for c in columns]
-                    scores = pa.array(score_texts(shared.value, reader, part), pa.float64())
-                    yield pa.RecordBatch.from_arrays([*arrays, scores], names=[*columns, "score"])
+            for at, n in slices(batch.column(text), 1_000_000):
+                part = batch.slice(at, n)
+                scores = score_texts(shared.value, reader, [t or "" for t in part.column(text).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], names=[*columns, "score"])
 
     kept = docs.select(*[F.col(f"`{c}`") for c in columns])
     schema = kept.withColumn("score", F.lit(0.0)).schema
