@@ -19,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tokens import slices
+
 BLANK = "▁"
 FRAGMENT = re.compile(f"{BLANK}+[^{BLANK}]*")
 MAX_CACHE = 400_000
 MAX_SEAMS = 3_000_000
+#: Bytes of text that are encoded together; the suffix array needs about a hundred times as much memory.
+BYTES = 1_000_000
 
 
 class PieceCoder:
@@ -193,14 +197,14 @@ def _coder(model: bytes) -> PieceCoder:
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``pieces``, the piece ids of the whole text; empty for null and empty texts. A
     column of that name is replaced. ``model`` is the content of a model file."""
-    columns = [c for c in docs.columns if c != "pieces"]
+    columns = [c for c in docs.columns if c.lower() != "pieces"]
     kept = docs.select(*[F.col(f"`{c}`") for c in columns])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for at, n in slices(whole.column(text), BYTES):
+                batch = whole.slice(at, n)
                 found = coder.encode([t or "" for t in batch.column(text).to_pylist()])
                 offsets = np.cumsum([0, *[len(f) // 4 for f in found]]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
@@ -212,7 +216,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces") -> DataFrame:
     """``docs`` with ``decoded``, the text of the piece ids; null ids give null."""
-    columns = [c for c in docs.columns if c != "decoded"]
+    columns = [c for c in docs.columns if c.lower() != "decoded"]
     kept = docs.select(*[F.col(f"`{c}`") for c in columns])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
