@@ -31,9 +31,11 @@ from ledgerloom.defaults import (
 from ledgerloom.functions.columns import clean_symbol, iso_day
 from ledgerloom.operators import (
     candle_store,
+    gains,
     holdings,
     ledger,
     masking,
+    odds,
     performance,
     returns,
     statements,
@@ -42,7 +44,7 @@ from ledgerloom.operators import (
 )
 from ledgerloom.plans import warehouse
 from ledgerloom.session import run_folder
-from ledgerloom.sources import accounts, market, payloads, snapshots, storage
+from ledgerloom.sources import accounts, market, payloads, responses, snapshots, storage
 from ledgerloom.sources import activities as act
 from ledgerloom.streaming import ingest
 from ledgerloom.sources.tables import Landed
@@ -61,6 +63,13 @@ def land_activities(spark: SparkSession, folder: str, location: str | None = Non
     return act.land_activities(t.activities, _where(spark, location, "land_activities")).table
 
 
+def land_activity_responses(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Current activity records from raw responses over overlapping periods. Unusable responses and
+    rejected records are written aside under ``location``, with their reasons."""
+    raw = Landed(spark, folder).activity_responses
+    return responses.land_activity_responses(raw, _where(spark, location, "land_activity_responses")).table
+
+
 def read_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, de-duplicated activity records with their position in the account (not written)."""
     return act.split_landing(Landed(spark, folder).activities)[0]
@@ -274,6 +283,16 @@ def performance_report(spark: SparkSession, folder: str, as_of=AS_OF, members=BE
     return performance.performance_report(t.balance_snapshots, tr, bench, as_of, EXPECTED_RATE)
 
 
+def realized_gains(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Realized profit, income and what is still held per account and symbol, by average cost."""
+    return gains.realized_gains(trade_ledger(spark, folder, as_of, end=as_of))
+
+
+def money_weighted_return(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Yearly money-weighted return per account at its latest balance."""
+    return gains.money_weighted_return(balance_snapshot(spark, folder), cumulative_transfers(spark, folder), as_of)
+
+
 # ---------------------------------------------------------------- statements and reconciliation
 
 
@@ -397,6 +416,11 @@ def resample_candles(spark: SparkSession, folder: str, source="OneDay", target="
     return technical.resample_candles(Landed(spark, folder).candles, source, target)
 
 
+def movement_odds(spark: SparkSession, folder: str, as_of=AS_OF, n: int = 20) -> DataFrame:
+    """How often prices are higher a day, week, month, three or four months later."""
+    return odds.movement_odds(Landed(spark, folder).candles, as_of, n)
+
+
 def analyze_symbols(spark: SparkSession, folder: str, start=TA_START, end=TA_END, periods=4, change=-5, delta=8,
                     span=10, span_volume=10) -> DataFrame:
     """Per-bar technical analysis of every series."""

@@ -239,8 +239,7 @@ LEFT JOIN (SELECT account_id, max_by(profit, date) AS profit FROM bench WHERE da
 
 PERFORMANCE_REPORT_SQL = _WB + _DONE + f"""SELECT x.account_id, x.date, x.added, x.cumulative, x.expected,
   x.benchmark_profit, x.actual_profit,
-  CASE WHEN x.date = {_AS_OF} AND max(x.cumulative) OVER (PARTITION BY x.account_id) <> 0
-       THEN CAST(x.actual_profit AS DOUBLE) / CAST(max(x.cumulative) OVER (PARTITION BY x.account_id) AS DOUBLE) END AS actual_ratio,
+  CASE WHEN x.date = {_AS_OF} AND k.peak <> 0 THEN CAST(x.actual_profit AS DOUBLE) / CAST(k.peak AS DOUBLE) END AS actual_ratio,
   CASE WHEN x.date = {_AS_OF} AND x.cumulative <> 0
        THEN x.benchmark_profit / CAST(x.cumulative AS DOUBLE) END AS benchmark_ratio
 FROM (
@@ -249,7 +248,8 @@ FROM (
   ASOF LEFT JOIN bench b ON e.account_id = b.account_id AND e.date >= b.date
   ASOF LEFT JOIN (SELECT account_id, snapshot_date AS date, max(total_equity) AS total_equity
                   FROM bal WHERE kind = 'combinedBalances' AND currency = 'CAD' GROUP BY account_id, snapshot_date) q
-    ON e.account_id = q.account_id AND e.date >= q.date) x"""
+    ON e.account_id = q.account_id AND e.date >= q.date) x
+JOIN (SELECT account_id, max(cumulative) AS peak FROM tr WHERE date <= {_AS_OF} GROUP BY account_id) k USING (account_id)"""
 
 PROFIT_BY_POSITION_SQL = "WITH " + LEDGER_PARTS + SNAPSHOT_PARTS + f"""
 flows AS (SELECT account_id, symbol, sum(total_cost) AS cost FROM ledger_all WHERE date <= {_AS_OF} GROUP BY account_id, symbol),

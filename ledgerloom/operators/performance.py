@@ -235,9 +235,11 @@ def performance_report(balances: DataFrame, transfers: DataFrame, bench: DataFra
     eq = eq.groupBy("account_id", F.col("snapshot_date").alias("_eday")).agg(F.max("total_equity").alias("_equity"))
     rows = asof_backward(rows, eq, ["account_id"], "date", "_eday", ["_equity"])
     rows = rows.withColumn("actual_profit", (F.col("_equity") - F.col("cumulative")).cast(MONEY))
+    # The peak may lie within a day, between a deposit and a withdrawal.
+    peaks = transfers.where(F.col("date") <= d).groupBy("account_id").agg(F.max("cumulative").cast("double").alias("_peak"))
+    rows = rows.join(peaks, "account_id")
     acct = Window.partitionBy("account_id")
-    closing = F.col("date") == d
-    peak = F.max("cumulative").over(acct).cast("double")
+    closing, peak = F.col("date") == d, F.col("_peak")
     last = F.max_by("cumulative", "date").over(acct).cast("double")
     return rows.select(
         "account_id",

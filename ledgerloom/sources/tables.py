@@ -24,6 +24,9 @@ SCHEMAS: dict[str, str] = {
         "symbol string, symbol_id bigint, description string, currency string, quantity decimal(18,4), "
         "price decimal(18,4), gross_amount decimal(18,4), commission decimal(18,4), net_amount decimal(18,4)"
     ),
+    "activity_responses": (
+        "response_id bigint, account_id bigint, window_start date, window_end date, fetched_at timestamp, body string"
+    ),
     "position_snapshots": (
         "account_id bigint, snapshot_date date, response_seq bigint, symbol string, symbol_id bigint, "
         "open_quantity decimal(18,4), current_market_value decimal(18,4), current_price decimal(18,4), "
