@@ -33,6 +33,7 @@ from ledgerloom.operators import (
     candle_store,
     gains,
     holdings,
+    indicators,
     ledger,
     masking,
     odds,
@@ -416,6 +417,11 @@ def resample_candles(spark: SparkSession, folder: str, source="OneDay", target="
     return technical.resample_candles(Landed(spark, folder).candles, source, target)
 
 
+def indicator_table(spark: SparkSession, folder: str, interval: str = TA_INTERVAL) -> DataFrame:
+    """Bollinger bands, relative strength, slow stochastic and MACD of every bar."""
+    return indicators.indicator_table(Landed(spark, folder).candles, interval)
+
+
 def movement_odds(spark: SparkSession, folder: str, as_of=AS_OF, n: int = 20) -> DataFrame:
     """How often prices are higher a day, week, month, three or four months later."""
     return odds.movement_odds(Landed(spark, folder).candles, as_of, n)

@@ -3,8 +3,8 @@
 A series is ``(symbol_id, interval)`` ordered by ``bar_start``. Windows are
 partitioned by series; a series is bounded by its time span (one bar per
 interval), so no window partition grows with the number of symbols or accounts.
-The exponential average is recursive and runs per series in pandas (Arrow
-batches); everything else is built-in Spark expressions.
+Recursive averages are built from steps of one month each; everything is
+built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerloom.functions.columns import days_since_epoch, to_double
 from ledgerloom.functions.plan import asof_forward
+from ledgerloom.functions.recursion import decaying_mean, recursive_columns
 from ledgerloom.sources.market import INTERVALS, candle_bars, read_candles
 
 SERIES = ["symbol_id", "interval"]
@@ -217,33 +216,11 @@ def moving_average(prepared: DataFrame, column: str = "mid_oc", n: int = 3) -> D
 def ewm_columns(df: DataFrame, specs: Mapping[str, tuple[str, float]], keep=()) -> DataFrame:
     """Exponentially weighted means per series: ``specs`` maps an output column to
     (input column, span). y0 = first non-null x; then y = (1 - a) y + a x with a = 2 / (span + 1);
-    a null x keeps the previous y. Runs per series in pandas, sorted by bar_start."""
-    for _, span in specs.values():
-        if span <= 0:
-            raise ValueError("span must be positive")
-    inputs = sorted({c for c, _ in specs.values()})
-    keep = list(keep)
-    frame = df.select(*SERIES, "bar_start", *keep, *[to_double(c).alias(c) for c in inputs if c not in keep])
-    fields = [
-        StructField("symbol_id", LongType()),
-        StructField("interval", StringType()),
-        StructField("bar_start", TimestampNTZType()),
-        *[frame.schema[c] for c in keep],
-        *[StructField(out, DoubleType()) for out in specs],
-    ]
-    schema = StructType(fields)
-    specs = dict(specs)
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_start", kind="stable")
-        out = pdf[["symbol_id", "interval", "bar_start", *keep]].copy()
-        for name, (col, span) in specs.items():
-            alpha = 2.0 / (span + 1.0)
-            values = pd.to_numeric(pdf[col], errors="coerce").astype("float64")
-            out[name] = values.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
-        return out
-
-    return frame.groupBy(*SERIES).applyInPandas(smooth, schema)
+    a null x keeps the previous y. A series is averaged month by month."""
+    columns = list(dict.fromkeys([*keep, *[c for c, _ in specs.values()]]))
+    steps = {out: decaying_mean(to_double(column), span) for out, (column, span) in specs.items()}
+    found = recursive_columns(df.select(*SERIES, "bar_start", *columns), SERIES, F.trunc("bar_start", "month"), "bar_start", steps)
+    return found.select(*SERIES, "bar_start", *keep, *specs)
 
 
 def ema(prepared: DataFrame, column: str = "mid_oc", span: float = 10) -> DataFrame:
