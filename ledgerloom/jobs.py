@@ -43,7 +43,7 @@ from ledgerloom.operators import (
     technical,
     transfers,
 )
-from ledgerloom.plans import warehouse
+from ledgerloom.plans import ledger_store, warehouse
 from ledgerloom.session import run_folder
 from ledgerloom.sources import accounts, market, payloads, responses, snapshots, storage
 from ledgerloom.sources import activities as act
@@ -97,6 +97,14 @@ def trade_ledger(spark: SparkSession, folder: str, as_of=AS_OF, start=None, end=
     return ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, start, end)
 
 
+def update_ledger(spark: SparkSession, folder: str, cutoff=LOAD_CUTOFF, as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Updates the ledger stored under ``location`` for the accounts with new activities; returns what
+    was added or restated. A first run stores what had landed by ``cutoff`` before that."""
+    t = Landed(spark, folder)
+    where = _where(spark, location, "update_ledger")
+    return ledger_store.update_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, cutoff, where)
+
+
 def convert_trades(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Ledger rows converted to CAD at one rate, before any pair merge."""
     t = Landed(spark, folder)
