@@ -86,29 +86,35 @@ def format_chat(
         lambda a: a["starts"],
     )
     talks = talks.withColumn("starts", cuts)
-    spans = talks.select(key, "t", "starts", F.posexplode("starts").alias("window", "s"))
-    start = F.get(t, F.col("s"))
-    context = F.filter(
-        F.slice(t, F.greatest(F.col("s") - history_turns, F.lit(0)) + 1, F.least(F.col("s"), F.lit(history_turns))),
-        lambda x: start["n_start"] - x["n_start"] <= history_tokens,
-    )
-    spans = spans.withColumn("h", F.col("s") - F.size(context))
-    spans = spans.withColumn("e", F.coalesce(F.get("starts", F.col("window") + 1), F.size("t")))
-    spans = spans.withColumn("kept", system & (F.col("h") > 0))
-    spans = spans.withColumn("part", F.slice(t, F.col("h") + 1, F.col("e") - F.col("h")))
-    lead = F.when(F.col("kept"), first["whole"]).otherwise("")
-    shift = F.when(F.col("kept"), first["c_end"]).otherwise(0) - F.get("part", F.lit(0))["c_start"]
-    loss = F.transform(
-        F.filter("part", lambda x: (x["role"] == TARGET) & (x["i"] >= F.col("s"))),
-        lambda x: F.struct((shift + x["c_start"] + x["head"]).alias("start"), x["body"].alias("length")),
-    )
-    return spans.select(
-        key,
-        "window",
-        F.concat(lead, F.array_join(F.transform("part", lambda x: x["whole"]), "")).alias("text"),
-        (F.col("s") - F.col("h") + F.col("kept").cast("int")).alias("n_repeated"),
-        loss.alias("loss"),
-    )
+
+    # Windows are built inside the conversation's row, so each output row carries its own turns only.
+    def context(s: Column) -> Column:
+        begin = F.get(t, s)["n_start"]
+        before = F.slice(t, F.greatest(s - history_turns, F.lit(0)) + 1, F.least(s, F.lit(history_turns)))
+        return F.filter(before, lambda x: begin - x["n_start"] <= history_tokens)
+
+    def with_turns(s: Column, window: Column) -> Column:
+        end = F.coalesce(F.get("starts", window + 1), F.size(t))
+        repeated = F.size(context(s))
+        return F.struct(
+            window.alias("window"), s.alias("s"), F.slice(t, s - repeated + 1, end - s + repeated).alias("part"),
+            repeated.alias("repeated"), (system & (s > repeated)).alias("kept"),
+        )
+
+    def formatted(w: Column) -> Column:
+        lead = F.when(w["kept"], first["whole"]).otherwise("")
+        shift = F.when(w["kept"], first["c_end"]).otherwise(0) - F.get(w["part"], F.lit(0))["c_start"]
+        targets = F.filter(w["part"], lambda x: (x["role"] == TARGET) & (x["i"] >= w["s"]))
+        return F.struct(
+            w["window"].alias("window"),
+            F.concat(lead, F.array_join(F.transform(w["part"], lambda x: x["whole"]), "")).alias("text"),
+            (w["repeated"] + w["kept"].cast("int")).alias("n_repeated"),
+            F.transform(
+                targets, lambda x: F.struct((shift + x["c_start"] + x["head"]).alias("start"), x["body"].alias("length"))
+            ).alias("loss"),
+        )
+
+    return talks.select(key, F.inline(F.transform(F.transform("starts", with_turns), formatted)))
 
 
 def read_back(windows: DataFrame, key: str = "conv_id") -> DataFrame:

@@ -95,6 +95,19 @@ def test_chat_windows_return_every_turn_and_mask_repeats(spark):
     assert (back[2].n_turns, back[2].turns_text) == (2, "\n\n\n\n")
 
 
+def test_very_long_conversations_are_formatted(spark):
+    # Made up: one conversation of 100,000 turns.
+    talk = spark.range(100_000).select(
+        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        F.concat(F.lit("some words of turn "), F.col("id"), F.repeat(F.lit(" and more"), 40)).alias("text"),
+    )
+    windows = chat.format_chat(talk)
+    assert windows.agg(F.max(F.char_length("text"))).first()[0] < 10_000
+    back = chat.read_back(windows).select("n_turns", F.char_length("turns_text").alias("chars"), F.char_length("loss_text").alias("loss")).first()
+    said = talk.agg(F.sum(F.char_length("role") + F.char_length("text") + 2), F.sum(F.when(F.col("role") == "assistant", F.char_length("text")))).first()
+    assert tuple(back) == (100_000, *said)
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = np.random.default_rng(0), [None, "", "one two", "One  TWO", "x"]
     for base in range(6):
