@@ -140,6 +140,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, got), key=str) == sorted([rows[i] for i in (1, 4, 6, 8, 9)], key=str)
 
 
+def test_filtering_stages_keep_the_documents_own_columns(spark, scratch):
+    # Made-up insults in a quarter of the texts, and bad texts full of symbols.
+    rows = [(i, sentence(i, 60) + (" vile scumbag" if i % 4 == 0 else "") + (" ### $$$" * 30 if i % 4 == 1 else ""), f"own {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Score string")
+    labels = spark.createDataFrame([(i, int(i % 4 != 1), int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    for stage, gone in ((corpus_pipeline.drop_toxic, 0), (corpus_pipeline.drop_poor, 1)):
+        left = stage(spark, docs, scratch).collect()
+        assert all(r.Score == f"own {r.doc_id}" and r.text == rows[r.doc_id][1] for r in left)
+        bad = sum(r.doc_id % 4 == gone for r in left)
+        assert bad <= 5 and len(left) - bad >= 290
+
+
 def test_archive_round_trip(spark, scratch):
     html = [None, "", "short", "short", "é" * 600, "é" * 600, "é" * 600, "<p>other</p>" * 200]
     rows = [(i, f"http://example.com/{i}" if i else None, h) for i, h in enumerate(html)]
