@@ -3,7 +3,7 @@
 A batch's texts are cut before every run of blanks; no piece reaches across such a cut, so each
 distinct fragment is encoded once. The new fragments of a batch are joined and indexed by a suffix
 array as deep as the longest piece. A binary search finds the range of suffixes that begin with a
-piece, for all pieces at once; every hit is an edge from its start to its end. The edges are relaxed
+piece, for all pieces at once (by three characters first, then within their range); every hit is an edge from its start to its end. The edges are relaxed
 in order of their ends: an edge extends the encoding of the text before it if the model would not
 have merged anything across the seam, and for merge-ranked (BPE) models exactly one edge into each
 position does. The result equals the library's own encoding.
@@ -11,27 +11,31 @@ position does. The result equals the library's own encoding.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tokens import slices
+from ledgerloom.llm.tokens import CUT, FragmentCoder, slices
 
 BLANK = "▁"
-FRAGMENT = re.compile(f"{BLANK}+[^{BLANK}]*")
-MAX_CACHE = 400_000
 MAX_SEAMS = 3_000_000
-#: Bytes of text that are encoded together; the suffix array needs about a hundred times as much memory.
-BYTES = 1_000_000
+#: Bytes of new fragments that are encoded together; the suffix array needs about a hundred times as much memory.
+BYTES = 500_000
+#: Fragments that are learned in one step.
+MAX_PART = 100_000
+#: Bits of a character code.
+BITS = 21
 
 
-class PieceCoder:
+class PieceCoder(FragmentCoder):
     """Encodes texts with the vocabulary of a SentencePiece BPE model with byte fallback."""
 
+    part = MAX_PART
+
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
@@ -44,15 +48,27 @@ class PieceCoder:
         self.values = {i: v for v, i in self.bytes.items()}
         self.plain = ["" if s and i not in self.values else t for i, (s, t) in enumerate(zip(special, self.texts))]
         own = [i for i in ids if not special[i]]
-        self.ids = np.array(own)
+        self.own = np.array(own)
         self.lengths = np.array([len(self.texts[i]) for i in own])
         self.deepest = int(self.lengths.max())
         chars = np.array([self.texts[i] for i in own], dtype=f"U{self.deepest}")
         self.chars = chars.view(np.uint32).reshape(len(own), self.deepest).astype(np.int64)
         self.length_of = np.ones(len(self.texts) + 1, np.int64)
-        self.length_of[self.ids] = self.lengths
-        self.seams: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.length_of[self.own] = self.lengths
+        #: Pairs of neighbouring pieces met so far, sorted, and whether the model leaves both as they are.
+        self.seams, self.kept = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.leading = self._leading(self.chars.ravel())[:: self.deepest]
+        self._forget()
+
+    @staticmethod
+    def _leading(text: np.ndarray) -> np.ndarray:
+        """The three characters from each place on as one number."""
+        padded = np.concatenate([text, np.zeros(2, np.int64)])
+        return padded[:-2] << 2 * BITS | padded[1:-1] << BITS | padded[2:]
+
+    def _forget(self) -> None:
+        self.known = pa.array([""])  # has no pieces
+        self.begin, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
     def _keeps_seam(self, left: str, right: str) -> bool:
         """Whether merging ``left`` + ``right`` by rank ends in these two pieces."""
@@ -74,15 +90,22 @@ class PieceCoder:
         n = len(self.texts)
         codes, at = np.unique((left + 1) * (n + 1) + right, return_inverse=True)
         answers = np.zeros(len(codes), bool)
-        if len(self.seams) > MAX_SEAMS:
-            self.seams = {}
-        for i, code in enumerate(codes.tolist()):
-            if (answer := self.seams.get(code)) is None:
-                a, b = divmod(code, n + 1)
+        place = np.searchsorted(self.seams, codes)
+        unknown = np.ones(len(codes), bool)
+        inside = place < len(self.seams)
+        unknown[inside] = self.seams[place[inside]] != codes[inside]
+        answers = np.zeros(len(codes), bool)
+        answers[~unknown] = self.kept[place[~unknown]]
+        if unknown.any():
+            for i in np.flatnonzero(unknown).tolist():
+                a, b = divmod(int(codes[i]), n + 1)
                 texts = ("" if a in (0, n + 1) else self.texts[a - 1]), ("" if b == n else self.texts[b])
-                answer = b == n or self._keeps_seam(*texts)
-                self.seams[code] = answer
-            answers[i] = answer
+                answers[i] = b == n or self._keeps_seam(*texts)
+            if len(self.seams) > MAX_SEAMS:
+                self.seams, self.kept = codes, answers
+            else:
+                self.seams = np.insert(self.seams, place[unknown], codes[unknown])
+                self.kept = np.insert(self.kept, place[unknown], answers[unknown])
         return answers[at]
 
     def _suffixes(self, text: np.ndarray) -> np.ndarray:
@@ -99,9 +122,12 @@ class PieceCoder:
         """Start and piece number of every occurrence of every piece."""
         order = self._suffixes(text)
         padded = np.concatenate([text, np.zeros(self.deepest, np.int64)])
+        leading = self._leading(text)[order]
+        first = np.searchsorted(leading, self.leading)
+        behind = np.searchsorted(leading, self.leading + (1 << BITS * (3 - np.minimum(self.lengths, 3))))
         bounds = []
         for after in (False, True):  # the first suffix not before the piece, then the first behind its range
-            low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(order))
+            low, high = first.copy(), behind.copy()
             while (open_ := np.flatnonzero(low < high)).size:
                 middle = (low[open_] + high[open_]) // 2
                 sign = np.zeros(len(open_), np.int64)
@@ -113,16 +139,21 @@ class PieceCoder:
             bounds.append(low)
         sizes = bounds[1] - bounds[0]
         at = np.repeat(bounds[0] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return order[at], np.repeat(np.arange(len(self.ids)), sizes)
+        return order[at], np.repeat(np.arange(len(self.own)), sizes)
+
+    def _tokenized(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._pieces(fragments.slice(at, n).to_pylist()) for at, n in slices(fragments, BYTES)]
+        ids, sizes = zip(*found)
+        return np.concatenate(ids), np.concatenate(sizes)
 
-    def _learn(self, new: list[str]) -> None:
-        """Encodes new fragments together."""
+    def _pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encodes fragments together: all piece ids in order, and how many each fragment has."""
         text = np.array(["\0".join(new) + "\0"]).view(np.uint32).astype(np.int64)
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         begin = np.cumsum(sizes + 1) - sizes - 1
         text = text[: int(sizes.sum()) + len(new)] if len(text) >= sizes.sum() + len(new) else np.append(text, 0)
         start, piece = self._edges(text)
-        ids, ends = self.ids[piece], start + self.lengths[piece]
+        ids, ends = self.own[piece], start + self.lengths[piece]
         single = np.zeros(len(text), bool)
         single[start[self.lengths[piece] == 1]] = True
         unknown = np.flatnonzero(~single & (text > 0))
@@ -151,26 +182,20 @@ class PieceCoder:
         number, own, place = (np.concatenate(x) for x in zip(*steps))
         order = np.lexsort((place, number))
         number, own, place = number[order], own[order], place[order]
-        bounds = np.searchsorted(number, np.arange(len(new) + 1))
-        for fragment, a, b in zip(new, bounds, bounds[1:]):
-            found = own[a:b]
-            if found.max() == len(self.texts):  # unknown characters become their bytes
-                spelled = [
-                    [self.bytes[x] for x in chr(text[p]).encode("utf-8", "replace")] if i == len(self.texts) else [i]
-                    for i, p in zip(found, place[a:b])
-                ]
-                found = np.concatenate(spelled)
-            self.known[fragment] = found.astype("<i4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Piece ids of each text as little-endian 32-bit numbers; none for an empty text."""
-        pieces = [FRAGMENT.findall(BLANK + t.replace(" ", BLANK).replace("\0", "")) if t else [] for t in texts]
-        if len(self.known) > MAX_CACHE:
-            self.known = {}
-        new = list({p for own in pieces for p in own if p not in self.known})
-        for at in range(0, len(new), 100_000):
-            self._learn(new[at : at + 100_000])
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        unknown = np.flatnonzero(own == len(self.texts))
+        if len(unknown):  # unknown characters become their bytes
+            spelled = [[self.bytes[x] for x in chr(c).encode("utf-8", "replace")] for c in text[place[unknown]].tolist()]
+            width = np.ones(len(own), np.int64)
+            width[unknown] = list(map(len, spelled))
+            own, number, long = np.repeat(own, width), np.repeat(number, width), np.repeat(own == len(self.texts), width)
+            own[long] = np.concatenate(spelled)
+        return own.astype(np.uint32), np.bincount(number, minlength=len(new))
+
+    def _parts(self, texts: pa.Array) -> pa.Array:
+        """The fragments of every text as lists, blanks written as the model does."""
+        blank = pc.replace_substring(pc.binary_join_element_wise(" ", pc.replace_substring(texts, CUT, ""), ""), " ", BLANK)
+        marked = pc.replace_substring(pc.replace_substring(blank, BLANK, CUT + BLANK), BLANK + CUT, BLANK)
+        return pc.split_pattern(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", marked), CUT)
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that form no character become replacement characters."""
@@ -203,12 +228,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
         for whole in batches:
-            for at, n in slices(whole.column(text), BYTES):
+            for at, n in slices(whole.column(text)):
                 batch = whole.slice(at, n)
-                found = coder.encode([t or "" for t in batch.column(text).to_pylist()])
-                offsets = np.cumsum([0, *[len(f) // 4 for f in found]]).astype(np.int32)
-                flat = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
-                lists = pa.ListArray.from_arrays(pa.array(offsets), flat)
+                ids, sizes = coder.encode(batch.column(text))
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*columns, "pieces"])
 
     return kept.mapInArrow(encode, kept.withColumn("pieces", F.array().cast("array<int>")).schema)

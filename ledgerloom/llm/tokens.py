@@ -32,6 +32,8 @@ PART = 20_000
 class FragmentCoder:
     """Token ids of texts, for a tokenizer given as the content of its JSON file."""
 
+    part = PART
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
@@ -50,15 +52,17 @@ class FragmentCoder:
         self.known = pa.array([], pa.string())
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _tokenized(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of some fragments in order, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def _learn(self, new: pa.Array) -> None:
         """Tokenizes fragments and appends them to the known ones."""
-        ids, sizes = [self.ids], []
-        for at in range(0, len(new), PART):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new.slice(at, PART).to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids, sizes = zip(*[self._tokenized(new.slice(at, self.part)) for at in range(0, len(new), self.part)])
         self.known = pa.concat_arrays([self.known, new])
-        self.ids, self.begin = np.concatenate(ids), np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate([self.ids, *ids])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(sizes))])
 
     def _numbers(self, distinct: pa.Array) -> np.ndarray:
         """The place of each fragment among the known ones."""
