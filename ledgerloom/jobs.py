@@ -28,7 +28,8 @@ from ledgerloom.defaults import (
     TA_START,
     WEEK_AFTER,
 )
-from ledgerloom.functions.columns import clean_symbol, iso_day
+from ledgerloom.functions.columns import MONEY, clean_symbol, iso_day
+from ledgerloom.functions.plan import running_sum
 from ledgerloom.operators import (
     candle_store,
     gains,
@@ -43,7 +44,7 @@ from ledgerloom.operators import (
     technical,
     transfers,
 )
-from ledgerloom.plans import ledger_store, warehouse
+from ledgerloom.plans import daily_load, ledger_store, warehouse
 from ledgerloom.session import run_folder
 from ledgerloom.sources import accounts, market, payloads, responses, snapshots, storage
 from ledgerloom.sources import activities as act
@@ -435,6 +436,11 @@ def movement_odds(spark: SparkSession, folder: str, as_of=AS_OF, n: int = 20) ->
     return odds.movement_odds(Landed(spark, folder).candles, as_of, n)
 
 
+def symbol_correlations(spark: SparkSession, folder: str, start=TA_START, end=TA_END) -> DataFrame:
+    """Correlation of the daily returns of every two symbols."""
+    return technical.symbol_correlations(_prepared(spark, folder, "OneDay", start, end))
+
+
 def analyze_symbols(spark: SparkSession, folder: str, start=TA_START, end=TA_END, periods=4, change=-5, delta=8,
                     span=10, span_volume=10) -> DataFrame:
     """Per-bar technical analysis of every series."""
@@ -524,29 +530,39 @@ def snapshot_tables(spark: SparkSession, folder: str, as_of=AS_OF, location: str
 # ---------------------------------------------------------------- warehouse
 
 
-def position_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
-    """Daily holdings of chosen accounts (all when empty) up to a date."""
-    return warehouse.history_filter(_holdings(Landed(spark, folder)), accounts_, as_of).select(
-        "account_id", "date", "symbol", "value"
-    )
-
-
-def trade_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
-    """Ledger trades of chosen accounts up to a date."""
-    t = Landed(spark, folder)
-    led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
-    return warehouse.history_filter(led, accounts_, as_of).select(
-        "account_id", "response_seq", "item_no", "date", "symbol", "quantity", F.col("total_cost").alias("value")
-    )
-
-
-def transfer_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF) -> DataFrame:
-    """Deposits of chosen accounts up to a date with running totals."""
-    tr = transfers.cumulative_transfers(Landed(spark, folder).activities)
-    return warehouse.history_filter(tr, accounts_, as_of).select(
-        "account_id", "response_seq", "item_no", "date", F.col("added").alias("deposit"),
-        F.col("cumulative").alias("cum_deposit"),
-    )
+def position_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Daily holdings of chosen accounts (all when empty) up to a date, from the warehouse at ``location``
+    or, without one, from the landed tables."""
+    if location:
+        rows = warehouse.stored_history(spark, location, "positions", accounts_, as_of)
+    else:
+        rows = warehouse.history_filter(_holdings(Landed(spark, folder)), accounts_, as_of)
+    return rows.select("account_id", "date", "symbol", "value")
+
+
+def trade_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Ledger trades of chosen accounts up to a date, from the warehouse at ``location`` (at the rate of its
+    last load) or, without one, from the landed tables."""
+    if location:
+        rows = warehouse.stored_history(spark, location, "trades", accounts_, as_of)
+    else:
+        t = Landed(spark, folder)
+        led = ledger.trade_ledger(t.activities, t.symbol_pairs, t.fx_rates, as_of, end=as_of)
+        rows = warehouse.history_filter(led, accounts_, as_of).withColumn("value", F.col("total_cost"))
+    return rows.select("account_id", "response_seq", "item_no", "date", "symbol", "quantity", "value")
+
+
+def transfer_history(spark: SparkSession, folder: str, accounts_=(), as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Deposits of chosen accounts up to a date with running totals, from the warehouse at ``location`` or,
+    without one, from the landed tables."""
+    if location:
+        rows = warehouse.stored_history(spark, location, "transfers", accounts_, as_of)
+        rows = running_sum(rows, ["account_id"], ["date", "response_seq"], ["item_no"], "deposit", "cum_deposit")
+        rows = rows.withColumn("cum_deposit", F.col("cum_deposit").cast(MONEY))
+    else:
+        tr = transfers.cumulative_transfers(Landed(spark, folder).activities)
+        rows = warehouse.history_filter(tr, accounts_, as_of).withColumnsRenamed({"added": "deposit", "cumulative": "cum_deposit"})
+    return rows.select("account_id", "response_seq", "item_no", "date", "deposit", "cum_deposit")
 
 
 def upsert_dimensions(spark: SparkSession, folder: str, cutoff=DIMENSION_CUTOFF) -> DataFrame:
@@ -601,11 +617,16 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _star_input(t: Landed, as_of=None) -> warehouse.FlatTables:
-    pos, bal, acts = t.position_snapshots, t.balance_snapshots, t.activities
-    if as_of is not None:
-        day = F.lit(as_of).cast("date")
-        pos, bal, acts = (df.where(F.col("snapshot_date") <= day) for df in (pos, bal, acts))
+def _landed_by(t: Landed, as_of=None) -> list[DataFrame]:
+    tables = [t.position_snapshots, t.balance_snapshots, t.activities]
+    return tables if as_of is None else [df.where(F.col("snapshot_date") <= F.lit(as_of).cast("date")) for df in tables]
+
+
+def _star_input(t: Landed, as_of=None, new: daily_load.NewRecords | None = None) -> warehouse.FlatTables:
+    pos, bal, acts = _landed_by(t, as_of)
+    all_bal = bal
+    if new:
+        pos, bal, all_bal, acts = new.positions(pos), new.balances(bal), new.balances_of_dates(bal), new.activities(acts)
     run_as_of = as_of or AS_OF
     names = market.latest_symbols(t.symbols, ["symbol", "description"]).groupBy(clean_symbol("symbol").alias("symbol")).agg(
         F.max_by("description", "symbol_id").alias("name")
@@ -614,16 +635,30 @@ def _star_input(t: Landed, as_of=None) -> warehouse.FlatTables:
         positions=holdings.position_snapshot(pos, bal, t.fx_rates),
         trades=ledger.trade_ledger(acts, t.symbol_pairs, t.fx_rates, run_as_of),
         transfers=transfers.cumulative_transfers(acts),
-        rates=holdings.daily_exchange_rate(bal).select("date", "rate"),
+        rates=holdings.daily_exchange_rate(all_bal).select("date", "rate"),
         symbol_names=names,
         as_of=run_as_of if isinstance(run_as_of, dt.date) else dt.date.fromisoformat(str(run_as_of)),
+        days=new.days if new else None,
+        accounts=new.accounts if new else None,
     )
 
 
+def _load_new(t: Landed, as_of, location: str) -> dict[str, int]:
+    """Takes in what the warehouse has not seen yet; months rewritten per fact, none if nothing is new."""
+    new = daily_load.find_new(*_landed_by(t, as_of), t.symbol_pairs, t.fx_rates, as_of, location)
+    if new is None:
+        return {}
+    # The first load takes everything in, so nothing needs to be picked.
+    rewritten = warehouse.load_star(t.activities.sparkSession, _star_input(t, as_of, new if new.number else None), location)
+    daily_load.note(new, location)
+    return rewritten
+
+
 def load_warehouse(spark: SparkSession, folder: str, as_of=AS_OF, location: str | None = None) -> DataFrame:
-    """Daily warehouse load of snapshots up to as_of; returns the stored positions fact."""
+    """Daily warehouse load of snapshots up to as_of; returns the stored positions fact. Only accounts and
+    days with records that no earlier load has seen are computed."""
     where = _where(spark, location, "load_warehouse")
-    warehouse.load_star(spark, _star_input(Landed(spark, folder), as_of), where)
+    _load_new(Landed(spark, folder), as_of, where)
     return warehouse.stored_positions(spark, where)
 
 

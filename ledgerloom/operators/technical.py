@@ -248,6 +248,25 @@ def rebase_prices(prepared: DataFrame) -> DataFrame:
     return prepared.select(*SERIES, "bar_start", rebased.alias("rebased"))
 
 
+def symbol_correlations(prepared: DataFrame) -> DataFrame:
+    """For every two symbols with returns on common dates: how many, and the Pearson correlation of the
+    returns over them; null for a single date or if either symbol's returns are all equal. A return is
+    close / previous close - 1. Dates are joined apart from each other and pairs summed before they are
+    shuffled, so the shuffle grows with the pairs of symbols, not with the dates."""
+    previous = to_double(F.lag("close").over(_series_window()))
+    returns = prepared.select(
+        "symbol_id", F.to_date("bar_start").alias("date"), F.when(previous != 0, to_double("close") / previous - 1).alias("x")
+    ).where("x is not null")
+    other = returns.select(F.col("symbol_id").alias("other_id"), "date", F.col("x").alias("y"))
+    pairs = returns.join(other, "date").where("symbol_id < other_id").groupBy("symbol_id", "other_id")
+    found = pairs.agg(
+        F.count(F.lit(1)).alias("days"), F.covar_pop("x", "y").alias("c"), (F.stddev_pop("x") * F.stddev_pop("y")).alias("s"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"),
+    )
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("c", "s")))
+    return found.select("symbol_id", "other_id", "days", F.when(F.col("vary"), bounded).alias("correlation"))
+
+
 def resample_candles(candles: DataFrame, source: str = "OneDay", target: str = "OneWeek") -> DataFrame:
     """Coarser bars from finer ones: first open, max high, min low, last close, summed volume,
     volume-weighted VWAP (bars with a VWAP only), per calendar day, Monday week, month or year."""

@@ -13,13 +13,15 @@ Parquet enforces no keys and has no MERGE, so:
   A rerun over the same input changes no month and writes nothing;
 * a load knows the date it was made for. A later one replaces what an earlier one stored, an
   earlier one that runs afterwards only adds what is missing, so the order of loads does not matter;
+* a daily load holds new days and changed accounts only (see ``daily_load``) and says which days its
+  positions replace, so a day whose holdings are gone is emptied too;
 * trades and transfers without a symbol or date fit no dimension: they are kept under ``rejects``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,6 +256,8 @@ class FlatTables:
     rates: DataFrame  # date, rate
     symbol_names: DataFrame | None = None  # symbol, name
     as_of: dt.date | None = None  # the date that the tables were computed for
+    days: DataFrame | None = None  # account_id, date, is_cash: what ``positions`` replace, if not all it holds
+    accounts: DataFrame | None = None  # account_id: whose trades and transfers these are, if not everyone's
 
 
 def _path(location: str, name: str) -> str:
@@ -293,7 +297,8 @@ def changed_months(new: DataFrame, existing: DataFrame, replace_key: list[str] |
     Months whose fingerprints agree hold the same rows and are skipped without a
     shuffle of their rows; only the others (the latest month of a daily load, or
     months shared with another batch) are compared row by row."""
-    a, b = month_digest(new), month_digest(existing)
+    touched = [r[0] for r in new.select(MONTH).distinct().collect()]
+    a, b = month_digest(new), month_digest(existing.where(F.col(MONTH).isin(touched)))
     same = (F.col("a._n") == F.col("b._n")) & (F.col("a._h1") == F.col("b._h1")) & (F.col("a._h2") == F.col("b._h2"))
     candidates = a.alias("a").join(b.alias("b"), MONTH, "left").where(~F.coalesce(same, F.lit(False))).select(MONTH)
     months = [r[0] for r in candidates.collect()]
@@ -332,6 +337,23 @@ def merge_months(spark: SparkSession, path: str, new: DataFrame, replace_key: li
     return len(months)
 
 
+def replace_days(spark: SparkSession, path: str, new: DataFrame, days: DataFrame, cash_id: int | None) -> int:
+    """Puts ``new`` positions in place of the stored ones of ``days`` (account_id, date_id, is_cash, month).
+    Reads and rewrites the months of these days only; returns their number."""
+    months = [r[0] for r in days.select(MONTH).distinct().collect()]
+    if not months:
+        return 0
+    stored = spark.read.schema(new.schema).parquet(path).select(*new.columns).where(F.col(MONTH).isin(months))
+    stored = stored.withColumn("is_cash", F.col("symbol_id").eqNullSafe(F.lit(cash_id)))
+    kept = stored.join(bounded_broadcast(days.drop(MONTH)), ["account_id", "date_id", "is_cash"], "left_anti")
+    staged = kept.select(*new.columns).unionByName(new).checkpoint(eager=True)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    # Months that have no rows any more are not part of that write.
+    for month in set(months) - {r[0] for r in staged.select(MONTH).distinct().collect()}:
+        staged.where(F.col(MONTH) == month).drop(MONTH).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+    return len(months)
+
+
 def unresolved(flat: FlatTables) -> DataFrame:
     """Trades and transfers that the facts cannot hold, with the reason."""
     trades = flat.trades.select(
@@ -355,12 +377,16 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         name: (lambda df=getattr(flat, name): df.checkpoint(eager=True))
         for name in ("positions", "trades", "transfers", "rates")
     })
-    flat = FlatTables(**stored, symbol_names=flat.symbol_names, as_of=flat.as_of)
+    flat = replace(flat, **stored)
     loads = _read(spark, _path(location, "loads"))
     newest = None if loads is None else loads.agg(F.max("as_of")).first()[0]
     latest = newest is None or flat.as_of is None or flat.as_of >= newest
     if latest:
-        unresolved(flat).write.mode("overwrite").parquet(_path(location, "rejects"))
+        rejects, earlier = unresolved(flat), _read(spark, _path(location, "rejects"))
+        if flat.accounts is not None and earlier is not None:
+            others = earlier.join(flat.accounts.select("account_id"), "account_id", "left_anti")
+            rejects = others.unionByName(rejects).checkpoint(eager=True)
+        rejects.write.mode("overwrite").parquet(_path(location, "rejects"))
     dims = {name: _path(location, f"dims/{name}") for name in ("accounts", "symbols", "dates")}
     facts = {name: _path(location, f"facts/{name}") for name in ("positions", "trades", "transfers", "exchange_rate")}
 
@@ -433,10 +459,15 @@ def load_star(spark: SparkSession, flat: FlatTables, location: str) -> dict[str,
         "transfers": (transfers, ["transfer_id"]),
         "exchange_rate": (rates, ["date_id"]),
     }
-    rewritten = concurrently({
+    merges = {
         name: (lambda name=name, rows=rows, key=key: merge_months(spark, facts[name], rows, key, latest))
         for name, (rows, key) in keyed.items()
-    })
+    }
+    if flat.days is not None and path_exists(spark, facts["positions"]):
+        days = flat.days.select("account_id", yyyymmdd("date").alias("date_id"), "is_cash", month_of("date").alias(MONTH))
+        cash = sym_ids.where(F.col("symbol") == CASH).agg(F.min("symbol_id")).first()[0]
+        merges["positions"] = lambda: replace_days(spark, facts["positions"], positions, days, cash)
+    rewritten = concurrently(merges)
     # Noted last: a load that was cut off is repeated as the latest one.
     if flat.as_of is not None and (newest is None or flat.as_of > newest):
         spark.range(1).select(F.lit(flat.as_of).alias("as_of")).write.mode("append").parquet(_path(location, "loads"))
@@ -452,13 +483,20 @@ def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 def stored_positions(spark: SparkSession, location: str) -> DataFrame:
     """The positions fact with natural keys: (account_id, date, symbol, value)."""
-    star = read_star(spark, location)
-    return (
-        star["positions"]
-        .join(star["symbols"].select("symbol_id", "symbol"), "symbol_id")
-        .join(star["dates"], "date_id")
-        .select("account_id", "date", "symbol", "value")
-    )
+    positions, symbols, dates = (spark.read.parquet(_path(location, n)) for n in ("facts/positions", "dims/symbols", "dims/dates"))
+    named = positions.join(symbols.select("symbol_id", "symbol"), "symbol_id").join(dates, "date_id")
+    return named.select("account_id", "date", "symbol", "value")
+
+
+def stored_history(spark: SparkSession, location: str, fact: str, accounts, as_of) -> DataFrame:
+    """Rows of a stored fact (positions, trades or transfers) with their date and symbol, for the chosen
+    accounts (all when empty) up to ``as_of``. Months after it are not read."""
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    rows = spark.read.parquet(_path(location, f"facts/{fact}")).where(F.col(MONTH) <= day.year * 100 + day.month)
+    if "symbol_id" in rows.columns:
+        symbols = spark.read.parquet(_path(location, "dims/symbols")).select("symbol_id", "symbol")
+        rows = rows.join(bounded_broadcast(symbols), "symbol_id")
+    return history_filter(rows.withColumn("date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")), accounts, day)
 
 
 def history_filter(df: DataFrame, accounts, as_of) -> DataFrame:
