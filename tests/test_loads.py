@@ -70,6 +70,14 @@ def test_stream_restart_and_replay_equal_batch(spark, sf001, scratch):
     assert _rows(ingest.ingested_table(spark, out)) == expected
 
 
+def test_stream_reads_a_table_of_several_files(spark, scratch):
+    # Made-up deposits, landed as a folder of files named by their writer.
+    rows = [activity(1, seq, 0, "2024-01-02", "Deposits", None, 0, seq) for seq in range(1, 7)]
+    frame(spark, "activities", rows).repartition(3).write.parquet(os.path.join(scratch, "activities.parquet"))
+    found = jobs.ingest_activity_stream(spark, scratch, os.path.join(scratch, "out"))
+    assert sorted(r.response_seq for r in found.collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def _named(star, fact):
     rows = star[fact]
     if "symbol_id" in rows.columns:
