@@ -10,17 +10,21 @@ built-in Spark expressions.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import days_since_epoch, to_double
-from ledgerloom.functions.plan import asof_forward
+from ledgerloom.functions.correlation import correlate_blocks
+from ledgerloom.functions.plan import asof_forward, materialized
 from ledgerloom.functions.recursion import decaying_mean, recursive_columns
 from ledgerloom.sources.market import INTERVALS, candle_bars, read_candles
 
 SERIES = ["symbol_id", "interval"]
+#: Symbols whose returns one task compares with as many others, on average.
+BLOCK_SYMBOLS = 500
 TARGETS = {"OneDay": "day", "OneWeek": "week", "OneMonth": "month", "OneYear": "year"}
 
 
@@ -251,20 +255,25 @@ def rebase_prices(prepared: DataFrame) -> DataFrame:
 def symbol_correlations(prepared: DataFrame) -> DataFrame:
     """For every two symbols with returns on common dates: how many, and the Pearson correlation of the
     returns over them; null for a single date or if either symbol's returns are all equal. A return is
-    close / previous close - 1. Dates are joined apart from each other and pairs summed before they are
-    shuffled, so the shuffle grows with the pairs of symbols, not with the dates."""
+    close / previous close - 1. Symbols are dealt into blocks of a bounded size and each task compares two
+    blocks, so series are shuffled, a few times each, and pairs are not."""
     previous = to_double(F.lag("close").over(_series_window()))
     returns = prepared.select(
-        "symbol_id", F.to_date("bar_start").alias("date"), F.when(previous != 0, to_double("close") / previous - 1).alias("x")
-    ).where("x is not null")
-    other = returns.select(F.col("symbol_id").alias("other_id"), "date", F.col("x").alias("y"))
-    pairs = returns.join(other, "date").where("symbol_id < other_id").groupBy("symbol_id", "other_id")
-    found = pairs.agg(
-        F.count(F.lit(1)).alias("days"), F.covar_pop("x", "y").alias("c"), (F.stddev_pop("x") * F.stddev_pop("y")).alias("s"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"),
+        "symbol_id", F.unix_date(F.to_date("bar_start")).alias("date"),
+        F.when(previous != 0, to_double("close") / previous - 1).alias("x"),
+    ).where("symbol_id is not null and date is not null and x is not null")
+    series = returns.groupBy("symbol_id").agg(F.collect_list(F.struct("date", "x")).alias("_s"))
+    series = materialized(series.select("symbol_id", "_s.date", "_s.x"), "daily_returns")
+    blocks = max(1, math.ceil(series.count() / BLOCK_SYMBOLS))
+    series = series.withColumn("block", F.pmod(F.xxhash64("symbol_id"), F.lit(blocks)))
+    first = series.select("*", F.explode(F.sequence("block", F.lit(blocks - 1).cast("long"))).alias("other_block"))
+    second = series.withColumnRenamed("block", "other_block").select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), "other_block")).alias("block")
+    )
+    pair = ["block", "other_block"]
+    return first.groupBy(*pair).cogroup(second.groupBy(*pair)).applyInPandas(
+        correlate_blocks, "symbol_id long, other_id long, days long, correlation double"
     )
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("c", "s")))
-    return found.select("symbol_id", "other_id", "days", F.when(F.col("vary"), bounded).alias("correlation"))
 
 
 def resample_candles(candles: DataFrame, source: str = "OneDay", target: str = "OneWeek") -> DataFrame:

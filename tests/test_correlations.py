@@ -6,6 +6,7 @@ import math
 import numpy as np
 
 from ledgerloom import jobs
+from ledgerloom.operators import technical
 from ledgerloom.operators.technical import symbol_correlations
 
 
@@ -45,3 +46,16 @@ def test_correlations_equal_a_plain_loop(spark, sf001):
         if r.correlation is not None:
             pair = [[returns[s][d] for d in days] for s in (r.symbol_id, r.other_id)]
             assert math.isclose(r.correlation, np.corrcoef(pair)[0, 1], abs_tol=1e-9)
+
+
+def test_correlations_across_blocks(spark, monkeypatch):
+    """Blocks of few symbols give every pair once, and pairs are not shuffled."""
+    rng = np.random.default_rng(3)
+    bars = _bars(spark, {s: rng.uniform(5, 6, 12).tolist() for s in range(1, 41)})
+    whole = {(r.symbol_id, r.other_id): r.correlation for r in symbol_correlations(bars).collect()}
+    monkeypatch.setattr(technical, "BLOCK_SYMBOLS", 7)
+    found = symbol_correlations(bars)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert len(rows) == len(whole) == 40 * 39 // 2
+    assert all(math.isclose(whole[r.symbol_id, r.other_id], r.correlation, abs_tol=1e-12) for r in rows)
