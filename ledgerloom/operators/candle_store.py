@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ MINUTES = {
 }
 #: Longer intervals and the calendar unit that each begins with.
 CALENDAR = {"OneWeek": "week", "OneMonth": "month", "OneYear": "year"}
+#: Minutes that one task merges into bars, on average.
+TASK_MINUTES = 200_000
 BAR = ["symbol_id", "interval", "bar_start", "open", "high", "low", "close", "volume", "vwap", "minutes"]
 
 
@@ -36,12 +40,14 @@ def intraday_bars(minute_bars: DataFrame) -> DataFrame:
     """Bars of all intervals up to a day. A minute fetched or restated again counts once, as landed last.
 
     Minutes are dealt out by symbol and day once; finding their last version and merging them into
-    all intervals happens inside those partitions."""
+    all intervals happens inside those partitions. Their number follows from the rows, so a task needs
+    the same memory however many there are."""
     at = iso_local_time("start")
+    parts = max(1, math.ceil(minute_bars.count() / TASK_MINUTES))
     rows = minute_bars.select(
         "symbol_id", F.to_date(at).alias("day"), "start", "open", "high", "low", "close", "volume", "vwap",
         "snapshot_date", "response_seq",
-    ).repartition("symbol_id", "day")
+    ).repartition(parts, "symbol_id", "day")
     rows = latest_per_key(rows, ["symbol_id", "day", "start"], ["snapshot_date", "response_seq"])
     priced = F.col("vwap").isNotNull()
     rows = rows.select(
