@@ -13,13 +13,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import MONEY
-from ledgerloom.functions.plan import materialized, running_min, running_sum
+from ledgerloom.functions.plan import materialized
 
 HOLDING = ["account_id", "symbol"]
+ORDER = ["date", "response_seq", "item_no"]
 #: Yearly rates that count as a solution.
 LOWEST_RATE, HIGHEST_RATE = -0.99, 1e9
 
@@ -29,41 +30,69 @@ def realized_gains(ledger: DataFrame) -> DataFrame:
     and quantity and cost of the shares still held. Selling more than is held sells all of it. A row
     without a cost leaves all but the quantity unknown; rows without a symbol are ignored."""
     rows = ledger.where(F.trim("symbol") != "").select(*HOLDING, "date", "response_seq", "item_no", "quantity", "total_cost")
-    rows = materialized(rows, "ledger_of_holdings")
-    order = ["date", "response_seq", "item_no"]
-    held = running_sum(rows, HOLDING, order[:2], order[2:], "quantity", "_sum")
-    held = running_min(held, HOLDING, "date", order[1:], "_sum", "_low")
-    held = held.withColumn("held", F.col("_sum") - F.least("_low", F.lit(0))).drop("_sum", "_low")
-    held = materialized(held.withColumn("at", F.struct(*order)), "shares_held")
-
-    sold_out = held.where("quantity < 0 and held = 0").groupBy(*HOLDING).agg(F.max("at").alias("_empty"))
-    since = held.join(sold_out, HOLDING, "left").where(F.col("_empty").isNull() | (F.col("at") > F.col("_empty")))
+    rows = materialized(rows, "ledger_of_holdings").withColumn("year", F.year("date"))
+    held = _shares_held(rows)
+
+    # Inside a year, costs are scaled by the shares kept in later sales, back to the last time all was sold.
+    year = Window.partitionBy(*HOLDING, "year")
+    so_far = year.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    emptied = F.max(F.when((F.col("quantity") < 0) & (F.col("held") == 0), F.col("at"))).over(year)
+    held = held.withColumn("_emptied", emptied)
+    since = F.col("_emptied").isNull() | (F.col("at") > F.col("_emptied"))
     kept = F.col("held").cast("double") / (F.col("held") - F.col("quantity")).cast("double")
-    since = since.withColumn("_log", F.when(F.col("quantity") < 0, F.log(kept)).otherwise(0.0)).drop("_empty", "at")
-    since = running_sum(since, HOLDING, order[:2], order[2:], "_log", "_logs")
-    after = since.groupBy(*HOLDING).agg(F.sum("_log").alias("_all"))
-    bought = since.where("quantity > 0").join(after, HOLDING)
-    left = -F.col("total_cost").cast("double") * F.exp(F.col("_all") - F.col("_logs"))
-    cost = bought.groupBy(*HOLDING).agg(F.sum(left).alias("_cost"))
-
-    totals = held.groupBy(*HOLDING).agg(
+    held = held.withColumn("_log", F.when(since & (F.col("quantity") < 0), F.log(kept)).otherwise(0.0))
+    held = held.withColumn("_later", F.sum("_log").over(year) - F.sum("_log").over(so_far))
+    left = F.when(since & (F.col("quantity") > 0), -F.col("total_cost").cast("double") * F.exp("_later"))
+    years = held.groupBy(*HOLDING, "year").agg(
+        F.sum(left).alias("_cost"),
+        F.sum("_log").alias("_log"),
+        F.max(F.col("_emptied").isNotNull()).alias("_emptied"),
         F.sum("total_cost").alias("_total"),
-        F.coalesce(F.sum(F.when(F.col("quantity") == 0, F.col("total_cost"))), F.lit(0)).alias("_income"),
+        F.sum(F.when(F.col("quantity") == 0, F.col("total_cost"))).alias("_income"),
         F.bool_and(F.col("total_cost").isNotNull()).alias("_known"),
-        F.max_by("held", "at").cast(MONEY).alias("open_quantity"),
+        F.max_by("held", "at").alias("_held"),
+        F.bool_and(F.coalesce(F.col("quantity") >= 0, F.lit(False))).alias("_unsold"),
+    )
+
+    # The same from year to year: a holding has one row for each.
+    later = Window.partitionBy(*HOLDING).orderBy(F.col("year").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    scale = F.exp(F.coalesce(F.sum("_log").over(later), F.lit(0.0)))
+    gone = F.coalesce(F.max("_emptied").over(later), F.lit(False))
+    totals = years.withColumn("_cost", F.when(~gone, F.col("_cost") * scale)).groupBy(*HOLDING).agg(
+        F.coalesce(F.sum("_cost"), F.lit(0.0)).alias("_cost"),
+        F.sum("_total").alias("_total"),
+        F.coalesce(F.sum("_income"), F.lit(0)).alias("_income"),
+        F.bool_and("_known").alias("_known"),
+        F.bool_and("_unsold").alias("_unsold"),
+        F.max_by("_held", "year").cast(MONEY).alias("open_quantity"),
     )
-    open_cost = F.coalesce("_cost", F.lit(0.0))
     # What was paid is either sold or still held, so the gain follows from the sums.
-    gain = (F.col("_total") - F.col("_income")).cast("double") + open_cost
-    return totals.join(cost, HOLDING, "left").select(
+    gain = F.when(F.col("_unsold"), 0.0).otherwise((F.col("_total") - F.col("_income")).cast("double") + F.col("_cost"))
+    return totals.select(
         *HOLDING,
         F.when(F.col("_known"), gain).alias("realized_gain"),
         F.when(F.col("_known"), F.col("_income")).cast(MONEY).alias("income"),
         "open_quantity",
-        F.when(F.col("_known"), open_cost).alias("open_cost"),
+        F.when(F.col("_known"), F.col("_cost")).alias("open_cost"),
     )
 
 
+def _shares_held(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``held``, the shares after each, and ``at``, its place in the order. Sums and their
+    lowest values are taken inside years, then carried over from year to year."""
+    year = [*HOLDING, "year"]
+    so_far = Window.partitionBy(*year).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.withColumn("_sum", F.sum("quantity").over(so_far))
+    before = Window.partitionBy(*HOLDING).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = inside.groupBy(*year).agg(F.sum("quantity").alias("_all"), F.min("_sum").alias("_least"))
+    years = years.withColumn("_start", F.coalesce(F.sum("_all").over(before), F.lit(0)))
+    years = years.withColumn("_lowest", F.min(F.col("_start") + F.col("_least")).over(before))
+    held = inside.withColumn("_low", F.min("_sum").over(so_far)).join(years.select(*year, "_start", "_lowest"), year)
+    total = F.col("_start") + F.col("_sum")
+    lowest = F.least(F.col("_start") + F.col("_low"), "_lowest", F.lit(0))
+    return held.withColumn("held", total - lowest).withColumn("at", F.struct(*ORDER)).drop("_sum", "_low", "_start", "_lowest")
+
+
 def yearly_rate(years: np.ndarray, amounts: np.ndarray, worth: float) -> float | None:
     """The rate r nearest 0 for which ``amounts``, paid ``years`` ago, have grown to ``worth``; None
     without one. There may be several: intervals of rates are searched from 0 outwards, left aside where

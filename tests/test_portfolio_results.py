@@ -52,6 +52,23 @@ def test_realized_gains(spark):
     assert (r.realized_gain, r.income, r.open_quantity, r.open_cost) == (None, None, 3, None)
 
 
+def test_realized_gains_over_years(spark):
+    """Costs carry over from year to year until all is sold, and rows are shuffled a few times only."""
+    day = [dt.date(2020 + year, month, 1) for year in range(4) for month in (2, 9)]
+    trades = {
+        "KEPT": [(10, -100), (-5, 80), (10, -300), (0, 7), (-3, 60), (4, -50), (-4, 90), (1, -20)],
+        "SOLD": [(10, -100), (-4, 80), (5, -60), (-20, 300), (6, -90), (-2, 50), (-1, 10), (3, -33)],
+        "LEFT": [(10, -100), (-2, 30), (-3, 40), (-9, 70), (0, 1), (0, 2), (0, 3), (0, 4)],
+    }
+    rows = [(1, n, 0, d, s, Decimal(q), Decimal(c)) for s, t in trades.items() for n, (d, (q, c)) in enumerate(zip(day, t))]
+    found = gains.realized_gains(spark.createDataFrame(rows, LEDGER))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan parquet") <= 2
+    for r in found.collect():
+        expected = plain_gains([x for x in rows if x[4] == r.symbol])
+        assert (r.realized_gain, float(r.income), float(r.open_quantity), r.open_cost) == pytest.approx(expected, abs=1e-6)
+
+
+
 def test_rates_with_several_none_and_extreme_solutions():
     # 100 x**2 - 230 x + 132 = 0 has the solutions 1.1 and 1.2.
     years = np.array([2.0, 1.0])
