@@ -178,6 +178,16 @@ def test_ranking_learns_from_pairs():
     assert not ranking.fit_pairs(x, np.ones(400)).weights.any()
 
 
+def test_ranking_compares_all_pairs():
+    """The weights are where the loss over every pair of a good and a bad row is smallest."""
+    x = np.random.default_rng(1).normal(size=(300, 2))
+    better = (x[:, 0] + np.random.default_rng(2).normal(size=300) > 0).astype(int)
+    d = (x[better == 1][:, None] - x[better == 0][None]).reshape(-1, 2)
+    w = ranking.fit_pairs(x, better).weights
+    gradient = -(d / (1 + np.exp(d @ w))[:, None]).mean(0) + 1e-3 * w
+    assert np.abs(gradient).max() < 1e-3
+
+
 def test_neighbours_recall_and_ties(spark):
     x = np.random.default_rng(0).normal(size=(600, 16))
     x[300:330] = x[0]
