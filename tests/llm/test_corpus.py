@@ -188,6 +188,17 @@ def test_ranking_compares_all_pairs():
     assert np.abs(gradient).max() < 1e-3
 
 
+def test_ranking_learns_from_every_labelled_row(spark, monkeypatch):
+    # Made-up texts: the good ones are long, and every row counts, however many there are.
+    docs = spark.range(24_000).selectExpr("id as doc_id", "repeat('word ', int(id % 40)) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 40 >= 30) as better")
+    rows, fit = [], ranking._fit
+    monkeypatch.setattr(ranking, "_fit", lambda parts, n: rows.extend(parts(lambda x, better: len(x))) or fit(parts, n))
+    scored = ranking.score_quality(docs, ranking.fit_ranking(docs, labels))
+    assert sum(rows) == 24_000
+    assert scored.where("predicted != int(doc_id % 40 >= 30)").count() == 0
+
+
 def test_neighbours_recall_and_ties(spark):
     x = np.random.default_rng(0).normal(size=(600, 16))
     x[300:330] = x[0]
