@@ -271,9 +271,11 @@ def symbol_correlations(prepared: DataFrame) -> DataFrame:
         "*", F.explode(F.sequence(F.lit(0).cast("long"), "other_block")).alias("block")
     )
     pair = ["block", "other_block"]
-    return first.groupBy(*pair).cogroup(second.groupBy(*pair)).applyInPandas(
+    found = first.groupBy(*pair).cogroup(second.groupBy(*pair)).applyInPandas(
         correlate_blocks, "symbol_id long, other_id long, days long, correlation double"
     )
+    # Stored, as a mere count of the rows would leave out columns that the comparison reads.
+    return materialized(found, "correlations")
 
 
 def resample_candles(candles: DataFrame, source: str = "OneDay", target: str = "OneWeek") -> DataFrame:
