@@ -7,8 +7,9 @@ shingles come back, which most documents fail, so the comparison proper runs on
 
 Equal sets become one representative. Representatives meet where their rarest shingles agree (two
 sets above the threshold always share one among those). In every list of such representatives one
-is the hub that the others are compared with, so a list costs one comparison per member, not one per
-pair; members already known to be connected are not compared again. After a few rounds the pairs of
+is the hub that the others are compared with, at first the text that the others resemble most, so a
+list costs one comparison per member, not one per pair; members already known to be connected are
+not compared again, and lists without others are dropped. After a few rounds the pairs of
 different groups that no hub has settled are compared one by one, but for those whose parity bits
 already differ in too many places. Overlaps are counted per fragment and summed per pair.
 """
@@ -20,23 +21,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.plan import materialized
-from ledgerloom.llm.hashing import mixed, word_hashes
+from ledgerloom.llm.hashing import mixed, pack, pack_keys, unpack, unpack_keys, word_hashes
 from ledgerloom.llm.tokens import slices
 
 #: Rounds of comparisons with hubs before the rest is compared pair by pair.
 HUB_ROUNDS = 3
 #: Lists in which a set meets a hub in one round.
 HUB_LISTS = 4
-#: Vertical cuts of one representative's set when overlaps are counted.
+#: Vertical cuts of one set when overlaps are counted.
 CUTS = 8
 #: Shingles that a task gathers before it sends them.
 CHUNK = 1_000_000
 LOW = np.uint64((1 << 48) - 1)
-PACKED = "fragment int, chunk long, tokens binary, owners binary, ids binary, sizes binary"
+PACKED = "fragment int, chunk long, tokens binary, levels binary, owners binary, ids binary, sizes binary"
 
 
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,29 +62,21 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     return h[new], owner[new]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    raw = values.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, dtype) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", dtype)
-
-
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 _PACKED = pa.schema(
-    [("fragment", pa.int32()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in ("tokens", "owners", "ids", "sizes")]]
+    [("fragment", pa.int32()), ("chunk", pa.int64())]
+    + [(c, pa.binary()) for c in ("tokens", "levels", "owners", "ids", "sizes")]
 )
 
 
 def shared_shingles(docs: DataFrame, key: str, text: str, words: int, least: float) -> DataFrame:
-    """Per document: ``key``, n_shingles, and ``tokens``: its shingles that other documents have too,
-    as sorted numbers; null if they are fewer than the share ``least`` of its set."""
+    """Per document: ``key``, n_shingles, ``tokens``: its shingles that other documents have too, as
+    numbers from rare to frequent, null if they are fewer than the share ``least`` of its set; and
+    ``spread``: how frequent they are on average."""
     fragments = min(1 << 14, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +96,8 @@ def shared_shingles(docs: DataFrame, key: str, text: str, words: int, least: flo
             rows = []
             for f, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a or f == 0:
-                    about = (_pack(ids), _pack(sizes)) if f == 0 else (None, None)
-                    rows.append((f, chunk, _pack(np.diff(low[a:b], prepend=np.uint64(0))), _pack(owner32[a:b]), *about))
+                    about = (pack(ids), pack(sizes)) if f == 0 else (None, None)
+                    rows.append((f, chunk, pack_keys(low[a:b]), None, pack(owner32[a:b]), *about))
             return _batch(rows, _PACKED)
 
         for batch in batches:
@@ -120,45 +113,50 @@ def shared_shingles(docs: DataFrame, key: str, text: str, words: int, least: flo
             yield flush()
 
     def count(table: pa.Table) -> pa.Table:
-        """In one fragment: keeps the shingles that more than one document has."""
-        with np.errstate(over="ignore"):
-            tokens = [np.cumsum(_unpack(t.as_py(), np.uint64), dtype=np.uint64) for t in table["tokens"]]
+        """In one fragment: keeps the shingles that more than one document has, with the level of their
+        number of documents."""
+        tokens = [unpack_keys(t.as_py()) for t in table["tokens"]]
         every = np.concatenate(tokens)
         every.sort()
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
+        begin = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+        found = np.diff(begin, append=len(every))
+        twice, level = every[begin[found > 1]], (8 * np.log2(found[found > 1])).astype(np.uint8)
         rows = []
         for f, chunk, own, owners, ids, sizes in zip(
             table["fragment"].to_pylist(), table["chunk"].to_pylist(), tokens, table["owners"].to_pylist(),
             table["ids"].to_pylist(), table["sizes"].to_pylist(),
         ):
-            at = np.searchsorted(twice, own)
-            kept = twice[np.minimum(at, len(twice) - 1)] == own if len(twice) else np.zeros(len(own), bool)
-            rows.append((f, chunk, _pack(own[kept]), _pack(_unpack(owners, np.uint32)[kept]), ids, sizes))
+            at = np.minimum(np.searchsorted(twice, own), max(len(twice) - 1, 0))
+            kept = twice[at] == own if len(twice) else np.zeros(len(own), bool)
+            rows.append((f, chunk, pack_keys(own[kept]), pack(level[at[kept]]), pack(unpack(owners, np.uint32)[kept]), ids, sizes))
         return pa.Table.from_batches([_batch(rows, _PACKED)])
 
-    result = pa.schema([(key, pa.int64()), ("n_shingles", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+    result = pa.schema([(key, pa.int64()), ("n_shingles", pa.int64()), ("tokens", pa.list_(pa.int64())), ("spread", pa.float64())])
 
     def gather(table: pa.Table) -> pa.Table:
         """For the documents of one chunk: what came back from all fragments."""
         parts, ids, sizes = [], None, None
-        for f, own, owners, i, s in zip(*[table[c].to_pylist() for c in ("fragment", "tokens", "owners", "ids", "sizes")]):
-            parts.append((_unpack(owners, np.uint32), _unpack(own, np.uint64) | np.uint64(f << 48)))
+        for f, own, levels, owners, i, s in zip(
+            *[table[c].to_pylist() for c in ("fragment", "tokens", "levels", "owners", "ids", "sizes")]
+        ):
+            parts.append((unpack(owners, np.uint32), unpack(levels, np.uint8), unpack_keys(own) | np.uint64(f << 48)))
             if i is not None:
-                ids, sizes = _unpack(i, np.int64), _unpack(s, np.int64)
-        owner, token = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).view(np.int64)
-        order = np.lexsort((token, owner))
-        owner, token = owner[order], token[order]
+                ids, sizes = unpack(i, np.int64), unpack(s, np.int64)
+        owner, level, token = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((token, level, owner))
+        owner, level, token = owner[order], level[order], token[order].view(np.int64)
         found = np.bincount(owner, minlength=len(ids))
+        spread = np.bincount(owner, level, minlength=len(ids)) / np.maximum(sizes, 1)
         enough = (found > 0) & (found >= least * sizes - 1e-9)
         offsets = np.concatenate([[0], np.cumsum(np.where(enough, found, 0))]).astype(np.int32)
         lists = pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(token[enough[owner]], pa.int64()), mask=pa.array(~enough)
         )
-        return pa.table([pa.array(ids), pa.array(sizes), lists], schema=result)
+        return pa.table([pa.array(ids), pa.array(sizes), lists, pa.array(spread)], schema=result)
 
     sent = docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull()).mapInArrow(send, PACKED)
     counted = sent.groupBy("fragment").applyInArrow(count, PACKED)
-    return counted.groupBy("chunk").applyInArrow(gather, f"`{key}` long, n_shingles long, tokens array<long>")
+    return counted.groupBy("chunk").applyInArrow(gather, f"`{key}` long, n_shingles long, tokens array<long>, spread double")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -197,11 +195,19 @@ def parity_bits(tokens: str) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
-    """The pairs (a, b) whose sets are similar. ``sets``: id, n, cut, part, one row for each vertical
-    cut of a set; overlaps are counted within cuts and summed per pair."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("na"), "cut", F.col("part").alias("pa"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), "cut", F.col("part").alias("pb"))
-    met = pairs.join(left, "a").join(right, ["b", "cut"])
+    """The pairs (a, b) whose sets (id, n, tokens) are similar. Sets are cut vertically; overlaps are
+    counted within cuts and summed per pair."""
+    cut = F.transform(
+        F.sequence(F.lit(0), F.lit(CUTS - 1)),
+        lambda c: F.struct(c.alias("cut"), F.filter("tokens", lambda t: F.pmod(t, F.lit(CUTS)) == c).alias("part")),
+    )
+
+    def side(name: str) -> DataFrame:
+        # Only sets that have a pair are cut and sent.
+        own = sets.join(pairs.select(F.col(name).alias("id")).distinct(), "id", "left_semi")
+        return own.select("id", "n", F.inline(cut)).toDF(name, f"n{name}", "cut", f"p{name}")
+
+    met = pairs.join(side("a"), "a").join(side("b"), ["b", "cut"])
     overlap = met.select("a", "b", "na", "nb", F.size(F.array_intersect("pa", "pb")).alias("o"))
     return overlap.groupBy("a", "b", "na", "nb").agg(F.sum("o").alias("o")).where(similar).select("a", "b")
 
@@ -217,35 +223,26 @@ def near_duplicates(
     sets and link with nothing; rows without a key are left out. Repeated rows are copies of each
     other. Other columns are ignored.
     """
-    everything = _stored(shared_shingles(docs, key, text, words, percent / 100), "sets")
-    candidates = everything.where(F.col("tokens").isNotNull()).withColumn("h", F.md5(F.array_join("tokens", ",")))
-    whole = F.size("tokens") == F.col("n_shingles")
+    everything = shared_shingles(docs, key, text, words, percent / 100)
+    # Keys can repeat, so rows get numbers of their own; writing them keeps them the same.
+    everything = everything.withColumnRenamed(key, "_key").withColumn("id", F.monotonically_increasing_id())
+    everything = _stored(everything, "sets")
+    tokens = everything.where("tokens is not null").select("id", F.col("n_shingles").alias("n"), "tokens", "spread")
     # Only complete sets can be equal; the others stand for themselves.
-    candidates = candidates.withColumn("h", F.when(whole, F.col("h")).otherwise(F.concat(F.lit("#"), F.col(key))))
-    sets = candidates.groupBy("h").agg(
-        F.min(key).alias("id"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")
-    )
-    sets = _stored(sets, "representatives")
+    whole = F.when(F.size("tokens") == F.col("n"), F.md5(F.array_join("tokens", ",")))
+    prefix = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - (F.col("n") - F.size("tokens")).cast("int")
+    named = _stored(tokens.select("id", F.coalesce(whole, F.concat(F.lit("#"), "id")).alias("h")), "names")
+    named = _stored(named.join(named.groupBy("h").agg(F.min("id").alias("first")), "h").select("id", "first"), "copies")
+    sets = named.where("id = first").select("id")
     groups = sets.select("id", F.col("id").alias("group"))
 
-    # The order of shingles is from rare to frequent among the representatives. Shingles that no other
-    # one has come first; what they leave of the prefix is what has to agree with another set.
-    tokens = sets.select("id", "n", F.explode("tokens").alias("t"))
-    often = tokens.groupBy("t").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    common = tokens.join(often, "t").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "t"))).alias("c"))
-    prefix = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - (F.col("n") - F.size("c")).cast("int")
-    lists = common.where(prefix > 0).select(
-        "id", F.struct("n", F.size("c").alias("c")).alias("size"),
+    # Shingles that no other document has come first in the order; what they leave of the prefix is what
+    # has to agree with another set.
+    lists = tokens.where(prefix > 0).join(sets, "id", "left_semi").select(
+        "id", F.struct("n", F.size("tokens").alias("c")).alias("size"), "spread",
         # Shingles are hashes: in their own order, similar sets begin with the same ones.
-        F.posexplode(F.array_sort(F.slice("c", 1, prefix)["t"])).alias("place", "t"),
-    )
-    lists = _stored(lists, "lists")
-    cut = F.transform(
-        F.sequence(F.lit(0), F.lit(CUTS - 1)),
-        lambda c: F.struct(c.alias("cut"), F.filter("tokens", lambda t: F.pmod(t, F.lit(CUTS)) == c).alias("part")),
+        F.posexplode(F.array_sort(F.slice("tokens", 1, prefix))).alias("place", "t"),
     )
-    cuts = sets.join(lists.select("id").distinct(), "id", "left_semi").select("id", "n", F.inline(cut))
-    cuts = _stored(cuts, "cuts")
     similar = 100 * F.col("o") >= percent * (F.col("na") + F.col("nb") - F.col("o"))
     # Two sets share at most what either has in common with any other: most edited copies of one text
     # fail this against each other, as their own changes occur nowhere else.
@@ -253,35 +250,40 @@ def near_duplicates(
     fits = 100 * most >= percent * (F.col("size.n") + F.col("other_size.n") - most)
     tested = None
     for turn in range(HUB_ROUNDS + 1):
-        here = lists.join(groups, "id")
+        # The hub of a list is first the set whose shingles are most frequent, as those of a text are
+        # that the others were edited from; then another one each time, by hashes of list and set.
+        order = -F.col("spread") if turn == 0 else F.xxhash64(F.lit(turn), "t", "id").cast("double")
+        of_list = Window.partitionBy("t")
+        here = lists.join(groups, "id").select(
+            "*", F.min(F.struct(order.alias("o"), "id", "size", "group")).over(of_list).alias("hub"),
+            F.min("group").over(of_list).alias("g1"), F.max("group").over(of_list).alias("g2"),
+        )
+        # Lists of one group are settled and need not be seen again.
+        here = _stored(here.where("g1 != g2").drop("g1", "g2"), "open_lists")
+        lists = here.drop("hub", "group")
         if turn < HUB_ROUNDS:
-            # Another hub each time: the smallest id first, then by hashes of list and id.
-            order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "t", "id")
-            first = F.min(F.struct(order.alias("o"), "id", "size", "group")).alias("h")
-            hub = here.groupBy("t").agg(first, F.min("group").alias("g1"), F.max("group").alias("g2"))
-            others = hub.where("g1 != g2").select("t", "h.id", "h.size", "h.group").toDF("t", "b", "other_size", "other")
-            here = here.where((F.col("place") % HUB_ROUNDS == turn) & (F.col("place") < HUB_ROUNDS * HUB_LISTS))
+            pairs = here.where((F.col("place") % HUB_ROUNDS == turn) & (F.col("place") < HUB_ROUNDS * HUB_LISTS))
+            pairs = pairs.select("id", "size", "group", "hub.*").toDF("id", "size", "group", "o", "b", "other_size", "other")
             near = fits
         else:
-            mixed = here.groupBy("t").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-            here = _stored(here.join(mixed.select("t"), "t").select("t", "id", "size", "group"), "open_lists")
-            marked = sets.join(here.select("id").distinct(), "id", "left_semi")
+            marked = tokens.join(here.select("id").distinct(), "id", "left_semi")
             marked = marked.select("id", F.size("tokens").alias("m"), parity_bits("tokens").alias("bits"))
             here = here.join(marked, "id").select("t", "id", "size", "group", "m", "bits")
             others = here.toDF("t", "b", "other_size", "other", "other_m", "other_bits")
             differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(4))
             shared = (F.col("m") + F.col("other_m") - differ) / 2
             near = fits & (100 * shared >= percent * (F.col("size.n") + F.col("other_size.n") - shared))
-        pairs = here.join(others, "t").where((F.col("group") != F.col("other")) & near)
+            pairs = here.join(others, "t")
+        pairs = pairs.where((F.col("group") != F.col("other")) & near)
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         pairs = _stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
         tested = pairs if tested is None else tested.union(pairs)
-        links = _stored(_linked(pairs, cuts, similar), "links")
+        links = _stored(_linked(pairs, tokens, similar), "links")
         if not links.isEmpty():
             groups = _stored(connected(groups, links), "groups")
-    named = candidates.select(key, "h").join(sets.join(groups, "id").select("h", "group"), "h")
-    copies = named.select(F.col(key).alias("k"), "group").distinct()
-    found = everything.join(copies, F.col(key) == F.col("k"), "left")
-    return found.select(key, "n_shingles", F.coalesce("group", key).alias("component_id"))
+    member = named.join(groups.toDF("first", "group"), "first").select("id", "group")
+    least = member.join(everything.select("id", "_key"), "id").groupBy("group").agg(F.min("_key").alias("least"))
+    found = everything.select("_key", "n_shingles", "id").join(member.join(least, "group"), "id", "left")
+    return found.select(F.col("_key").alias(key), "n_shingles", F.coalesce("least", "_key").alias("component_id"))

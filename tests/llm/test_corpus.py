@@ -131,6 +131,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_many_edited_copies_are_compared_with_their_original_only(spark, monkeypatch):
+    # Copies edited at some of the same places: each is near the original, which comes last, and far from the others.
+    rng, text, pairs, store = np.random.default_rng(1), [f"w{i}" for i in range(1500)], [], similarity._stored
+    texts = [" ".join(text)] * 61
+    for copy in range(60):
+        own = list(text)
+        for i in rng.choice(np.arange(5, 1500, 10), 26, replace=False):
+            own[i] = f"new{i}"
+        texts[copy] = " ".join(own)
+
+    def stored(df, name):
+        df = store(df, name)
+        pairs.append(df.count() if name == "pairs" else 0)
+        return df
+
+    monkeypatch.setattr(similarity, "_stored", stored)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in similarity.near_duplicates(docs).collect()} == {0}
+    assert sum(pairs) <= 3 * 60
+
+
 def test_one_row_of_each_group_stays(spark):
     near = sentence(3, 200)
     rows = [(7, near), (5, near + " end"), (5, near + " end"), (None, near), (8, sentence(4, 90)), (8, sentence(4, 90))]
