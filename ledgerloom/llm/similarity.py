@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.plan import materialized
+from ledgerloom.functions.plan import bounded_broadcast, materialized
 from ledgerloom.llm.hashing import mixed, pack, pack_keys, unpack, unpack_keys, word_hashes
 from ledgerloom.llm.tokens import slices
 
@@ -203,8 +203,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
     )
 
     def side(name: str) -> DataFrame:
-        # Only sets that have a pair are cut and sent.
-        own = sets.join(pairs.select(F.col(name).alias("id")).distinct(), "id", "left_semi")
+        # Only sets that have a pair are cut and sent; their ids are broadcast, so the others stay where they are.
+        own = sets.join(bounded_broadcast(pairs.select(F.col(name).alias("id")).distinct()), "id", "left_semi")
         return own.select("id", "n", F.inline(cut)).toDF(name, f"n{name}", "cut", f"p{name}")
 
     met = pairs.join(side("a"), "a").join(side("b"), ["b", "cut"])
@@ -237,12 +237,14 @@ def near_duplicates(
     groups = sets.select("id", F.col("id").alias("group"))
 
     # Shingles that no other document has come first in the order; what they leave of the prefix is what
-    # has to agree with another set.
-    lists = tokens.where(prefix > 0).join(sets, "id", "left_semi").select(
+    # has to agree with another set. It is cut off before the join, which then moves no whole sets; a semi
+    # join would be planned below the cut.
+    starts = tokens.where(prefix > 0).select(
         "id", F.struct("n", F.size("tokens").alias("c")).alias("size"), "spread",
         # Shingles are hashes: in their own order, similar sets begin with the same ones.
-        F.posexplode(F.array_sort(F.slice("tokens", 1, prefix))).alias("place", "t"),
+        F.array_sort(F.slice("tokens", 1, prefix)).alias("start"),
     )
+    lists = starts.join(sets, "id").select("id", "size", "spread", F.posexplode("start").alias("place", "t"))
     similar = 100 * F.col("o") >= percent * (F.col("na") + F.col("nb") - F.col("o"))
     # Two sets share at most what either has in common with any other: most edited copies of one text
     # fail this against each other, as their own changes occur nowhere else.
@@ -260,14 +262,14 @@ def near_duplicates(
         )
         # Lists of one group are settled and need not be seen again.
         here = _stored(here.where("g1 != g2").drop("g1", "g2"), "open_lists")
-        lists = here.drop("hub", "group")
+        lists = here.drop("hub", "group", "spread")
         if turn < HUB_ROUNDS:
             pairs = here.where((F.col("place") % HUB_ROUNDS == turn) & (F.col("place") < HUB_ROUNDS * HUB_LISTS))
             pairs = pairs.select("id", "size", "group", "hub.*").toDF("id", "size", "group", "o", "b", "other_size", "other")
             near = fits
         else:
-            marked = tokens.join(here.select("id").distinct(), "id", "left_semi")
-            marked = marked.select("id", F.size("tokens").alias("m"), parity_bits("tokens").alias("bits"))
+            # The bits are taken before the join, which then moves no whole sets.
+            marked = tokens.select("id", F.size("tokens").alias("m"), parity_bits("tokens").alias("bits"))
             here = here.join(marked, "id").select("t", "id", "size", "group", "m", "bits")
             others = here.toDF("t", "b", "other_size", "other", "other_m", "other_bits")
             differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(4))

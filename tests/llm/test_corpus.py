@@ -152,6 +152,23 @@ def test_many_edited_copies_are_compared_with_their_original_only(spark, monkeyp
     assert sum(pairs) <= 3 * 60
 
 
+def test_lists_are_made_without_moving_whole_sets(spark, monkeypatch, capsys):
+    text, plans, store = sentence(3, 300), [], similarity._stored
+
+    def stored(df, name):
+        if name == "open_lists":
+            df.explain("extended")
+            plans.append(capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0])
+        return store(df, name)
+
+    monkeypatch.setattr(similarity, "_stored", stored)
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, text + " other end")], "doc_id long, text string")
+    assert {r.component_id for r in similarity.near_duplicates(docs).collect()} == {1}
+    assert len(plans) == similarity.HUB_ROUNDS + 1
+    # A projection that hands on the column itself would send it through the joins.
+    assert not [plan for plan in plans if re.search(r"Project \[(.*, )?tokens#\d+[,\]]", plan)]
+
+
 def test_one_row_of_each_group_stays(spark):
     near = sentence(3, 200)
     rows = [(7, near), (5, near + " end"), (5, near + " end"), (None, near), (8, sentence(4, 90)), (8, sentence(4, 90))]
