@@ -69,6 +69,7 @@ class PieceCoder(FragmentCoder):
     def _forget(self) -> None:
         self.known = pa.array([""])  # has no pieces
         self.begin, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
+        self.again = np.zeros(1, bool)
 
     def _keeps_seam(self, left: str, right: str) -> bool:
         """Whether merging ``left`` + ``right`` by rank ends in these two pieces."""

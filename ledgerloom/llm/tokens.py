@@ -24,9 +24,9 @@ OTHER = r"\t\v\f\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\
 #: White space that does not part a text at every blank and line end: long runs, runs at the end, other kinds.
 UNUSUAL = rf"[ \n]{{3}}|[ \n]{{2}}\z|[{OTHER}]"
 BEFORE_WORD = re.compile(r" (?=\S)")
-#: Fragments after which a worker forgets what it has tokenized, and how many it tokenizes at once.
-MAX_KNOWN = 2_000_000
-PART = 20_000
+#: Fragments after which a worker forgets the rare ones, and how many it tokenizes at once.
+MAX_KNOWN = 800_000
+PART = 5_000
 
 
 class FragmentCoder:
@@ -51,6 +51,22 @@ class FragmentCoder:
     def _forget(self) -> None:
         self.known = pa.array([], pa.string())
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keeps only the fragments that were met again since they were learned or last kept; none if
+        those are too many to make room."""
+        known, begin, ids, again = self.known, self.begin, self.ids, self.again
+        self._forget()
+        kept = np.flatnonzero(again)
+        kept = kept[kept >= len(self.known)]
+        if len(kept) <= MAX_KNOWN // 2:
+            sizes = np.diff(begin)[kept]
+            ends = np.cumsum(sizes)
+            self.known = pa.concat_arrays([self.known, known.take(pa.array(kept))])
+            self.ids = ids[np.repeat(begin[kept] - ends + sizes, sizes) + np.arange(sizes.sum())]
+            self.begin = np.concatenate([self.begin, ends])
+            self.again = np.zeros(len(self.known), bool)
 
     def _tokenized(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of some fragments in order, and how many each has."""
@@ -63,12 +79,14 @@ class FragmentCoder:
         self.known = pa.concat_arrays([self.known, new])
         self.ids = np.concatenate([self.ids, *ids])
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(sizes))])
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
 
     def _numbers(self, distinct: pa.Array) -> np.ndarray:
         """The place of each fragment among the known ones."""
         if len(self.known) + len(distinct) > MAX_KNOWN:
-            self._forget()
+            self._forget_rare()
         places = pc.index_in(distinct, value_set=self.known)
+        self.again[places.drop_null().to_numpy()] = True
         if places.null_count:
             new = pc.is_null(places)
             first = len(self.known)
@@ -105,11 +123,13 @@ class FragmentCoder:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text; null texts count as empty."""
         _, tokens, ends = self._placed(texts)
+        pa.default_memory_pool().release_unused()  # what the lookup took, for the other workers
         return np.diff(tokens[ends], prepend=0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts in order, and how many each text has."""
         begin, tokens, ends = self._placed(texts)
+        pa.default_memory_pool().release_unused()  # what the lookup took, for the other workers
         ids = self.ids[np.repeat(begin - tokens[:-1], np.diff(tokens)) + np.arange(tokens[-1])]
         return ids, np.diff(tokens[ends], prepend=0)
 

@@ -4,9 +4,10 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import divergence, token_counts, tokens, whitening
+from ledgerloom.llm import divergence, pieces, token_counts, tokens, whitening
 from ledgerloom.llm.queries import tokenizer_file
 
 
@@ -130,3 +131,22 @@ def test_fragments_give_the_ids_of_whole_texts():
     assert sizes.tolist() == list(map(len, want)) and ids.tolist() == [i for own in want for i in own]
     assert coder.count(pa.array(ODD_TEXTS)).tolist() == sizes.tolist()
     assert tokens.slices(pa.array(["aa", None, "a" * 9, "b"]), 4) == [(0, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_full_memory_of_fragments_keeps_those_met_again(monkeypatch, name):
+    content = tokenizer_file(name)
+    coder = tokens.FragmentCoder(content.decode()) if name.endswith("json") else pieces.PieceCoder(content)
+    texts = [pa.array([f"always here {' '.join(f'rare{n}x{i}' for i in range(50))}", None]) for n in range(12)]
+    want = [[x.tolist() for x in coder.encode(t)] for t in texts]
+    monkeypatch.setattr(tokens, "MAX_KNOWN", 180)
+    coder._forget()
+    for text, ids in zip(texts, want):
+        assert [x.tolist() for x in coder.encode(text)] == ids
+        assert len(coder.known) <= 180
+        assert any("always" in known for known in coder.known.to_pylist())
+    learned, learn = [], coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda new: learned.extend(new.to_pylist()) or learn(new))
+    for n in range(12, 20):
+        coder.encode(pa.array([f"always here {' '.join(f'rare{n}x{i}' for i in range(50))}"]))
+    assert len(learned) == 8 * 50 and not any("always" in new for new in learned)
