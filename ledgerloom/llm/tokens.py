@@ -10,6 +10,7 @@ same as the tokenizer's own for the text.
 from __future__ import annotations
 
 import json
+import os
 import re
 from itertools import chain
 
@@ -27,6 +28,8 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 #: Fragments after which a worker forgets the rare ones, and how many it tokenizes at once.
 MAX_KNOWN = 800_000
 PART = 5_000
+#: Fragments whose ids are copied at once.
+COPIED = 50_000
 
 
 class FragmentCoder:
@@ -35,6 +38,8 @@ class FragmentCoder:
     part = PART
 
     def __init__(self, tokenizer_json: str):
+        # Every core has a worker process, so threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -130,7 +135,10 @@ class FragmentCoder:
         """All token ids of the texts in order, and how many each text has."""
         begin, tokens, ends = self._placed(texts)
         pa.default_memory_pool().release_unused()  # what the lookup took, for the other workers
-        ids = self.ids[np.repeat(begin - tokens[:-1], np.diff(tokens)) + np.arange(tokens[-1])]
+        ids = np.empty(tokens[-1], self.ids.dtype)
+        for at in range(0, len(begin), COPIED):
+            to = tokens[at : at + COPIED + 1]
+            ids[to[0] : to[-1]] = self.ids[np.repeat(begin[at : at + COPIED] - to[:-1], np.diff(to)) + np.arange(to[0], to[-1])]
         return ids, np.diff(tokens[ends], prepend=0)
 
 

@@ -37,6 +37,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 LONGEST, STEP = 20, 10
 #: Words whose vectors a worker remembers.
 MAX_CACHE = 300_000
+#: Windows that are scored at once.
+SCORED = 2048
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -216,10 +218,10 @@ def score_texts(net: Network, reader: Reader, texts: list[str]) -> np.ndarray:
     """Highest window probability per text. A text without words scores as an empty window."""
     numbers, owner = reader.windows(texts)
     best = np.full(len(texts), -np.inf, np.float32)
-    for at in range(0, len(owner), 8192):
-        part = numbers[:, at : at + 8192]
+    for at in range(0, len(owner), SCORED):
+        part = numbers[:, at : at + SCORED]
         logit, _ = score_windows(net, reader.inputs[part], _mask(part))
-        np.maximum.at(best, owner[at : at + 8192], logit)
+        np.maximum.at(best, owner[at : at + SCORED], logit)
     return _sigmoid(best.astype(np.float64))
 
 

@@ -2,6 +2,7 @@
 
 import collections
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,21 @@ def test_fragments_give_the_ids_of_whole_texts():
     assert tokens.slices(pa.array(["aa", None, "a" * 9, "b"]), 4) == [(0, 2), (2, 2)]
 
 
+def test_lookup_takes_little_memory_besides_its_result():
+    coder = tokens.FragmentCoder(tokenizer_file("byte_bpe_50k.json").decode())
+    # Made up: words of many tokens, so that ids outweigh what is kept per word.
+    words = pa.array([" q7zx9wk4vj2hq8" * 1000, " 3fxz8qk1vw6jp0" * 1000])
+    want = [coder.tokenizer.encode(t, add_special_tokens=False).ids for t in words.to_pylist()]
+    coder.encode(words)
+    texts = pa.concat_arrays([words] * 100)
+    tracemalloc.start()
+    ids, sizes = coder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == (want[0] + want[1]) * 100 and len(sizes) == 200
+    assert peak < 4 * ids.nbytes
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_full_memory_of_fragments_keeps_those_met_again(monkeypatch, name):
     content = tokenizer_file(name)
